@@ -45,3 +45,30 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).filter(F.col(rank_name) <= k)
+
+
+def grouped_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                 name: str = "rank", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group under ``order``.
+
+    Unlike ``row_number`` over a window partitioned by the group, a group that
+    holds a large share of all rows is spread over several range partitions:
+    rows are range-partitioned and sorted by (keys, order), positions inside a
+    partition come from ``monotonically_increasing_id``, and each (group,
+    partition) piece is offset by the sizes of the group's pieces in earlier
+    partitions (a small table).  ``order`` must be a total order within a group.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kcols = [F.col(k) for k in keys]
+    ocols = [F.col(c) if isinstance(c, str) else c for c in order]
+    parts = (df.repartitionByRange(n, *kcols, *ocols).sortWithinPartitions(*kcols, *ocols)
+             .withColumn("_pid", F.spark_partition_id())
+             .withColumn("_mid", F.monotonically_increasing_id()))
+    pieces = parts.groupBy(*keys, "_pid").agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
+    w = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = pieces.select(*keys, "_pid", "_first",
+                            (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
+    return (parts.join(offsets, [*keys, "_pid"])
+            .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+            .drop("_pid", "_mid", "_first", "_offset"))
