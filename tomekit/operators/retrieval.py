@@ -77,11 +77,11 @@ def bm25_top_k(queries: DataFrame, postings: DataFrame, k: int = 8,
     and ties break on ``chunk_id``; chunks scoring 0 are not returned.
     """
     docs = postings.select("chunk_id", "doc_len").distinct()
-    stats = docs.agg(F.count("*").alias("N"), F.avg("doc_len").alias("avgdl"))
+    n_docs = docs.select(F.count("*")).scalar()
+    avgdl = docs.select(F.avg("doc_len")).scalar()
     df = postings.groupBy("term").agg(F.count("*").alias("df"))
-    idf = (df.join(F.broadcast(stats), how="inner")
-           .select("term", F.log(1 + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"),
-                   "avgdl"))
+    idf = df.select("term", F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"),
+                    avgdl.alias("avgdl"))
     qterms = queries.select("query_id", F.explode(F.array_distinct(word_tokens("text"))).alias("term"))
     scored = (qterms.join(postings, "term").join(idf, "term")
               .select("query_id", "chunk_id",

@@ -17,7 +17,11 @@ from tomekit.functions.ranking import grouped_rank, top_per_group
 
 
 def spans(trace_spans: DataFrame) -> DataFrame:
-    """Distinct spans with ``duration_s``, ``attrs`` (variant) and token counts."""
+    """Distinct spans with ``duration_s``, ``attrs`` (variant) and token counts.
+
+    On a streaming input the deduplication keeps seen keys in state, so a
+    span repeated in a later micro-batch is still counted once.
+    """
     s = trace_spans.dropDuplicates(["trace_id", "span_id"])
     attrs = F.try_parse_json("attributes")
     return s.select(
@@ -53,15 +57,14 @@ def flatten_traces(trace_spans: DataFrame) -> DataFrame:
 def profile_span_types(trace_spans: DataFrame) -> DataFrame:
     """Per span type: count, total/mean/max seconds, tokens, share of traced time."""
     sp = spans(trace_spans)
-    root_total = sp.filter(F.col("parent_span_id").isNull()).agg(F.sum("duration_s").alias("root_s"))
+    root_total = sp.filter(F.col("parent_span_id").isNull()).select(F.sum("duration_s")).scalar()
     per_type = sp.groupBy("span_type").agg(
         F.count("*").alias("n_spans"), F.sum("duration_s").alias("total_s"),
         F.avg("duration_s").alias("mean_s"), F.max("duration_s").alias("max_s"),
         F.coalesce(F.sum("input_tokens"), F.lit(0)).cast("bigint").alias("input_tokens"),
         F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("bigint").alias("output_tokens"))
-    return (per_type.join(F.broadcast(root_total), how="inner")
-            .select("span_type", "n_spans", "total_s", "mean_s", "max_s", "input_tokens", "output_tokens",
-                    (F.col("total_s") / F.col("root_s")).alias("share")))
+    return per_type.select("span_type", "n_spans", "total_s", "mean_s", "max_s", "input_tokens",
+                           "output_tokens", (F.col("total_s") / root_total).alias("share"))
 
 
 def slowest_spans(trace_spans: DataFrame, n: int = 20) -> DataFrame:
