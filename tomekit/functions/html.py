@@ -12,6 +12,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tomekit.functions.text import col, normalize_newlines, strip_ws
 
@@ -20,7 +21,7 @@ OPENING_BLOCK_TAGS = r"(?i)<(br|p|div|tr|li|h[1-6])\b[^>]*>"
 CLOSING_BLOCK_TAGS = r"(?i)</(p|div|tr|li|h[1-6])\s*>"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_entities(s: pd.Series) -> pd.Series:
     """Decode HTML character references once (named, decimal and hex)."""
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)

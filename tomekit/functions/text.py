@@ -76,6 +76,11 @@ def clean_block_text(c) -> Column:
     return strip_ws(t)
 
 
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
+
+
 def sha1_hex(c) -> Column:
     return F.sha1(F.encode(col(c), "UTF-8"))
 

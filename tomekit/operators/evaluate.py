@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tomekit.functions.text import code_alnum, is_blank, md5_hex, strip_ws
+from tomekit.functions.text import code_alnum, empty_strings, is_blank, md5_hex, strip_ws
 from tomekit.sources.tables import require_columns
 
-EMPTY_CODES = F.array().cast(T.ArrayType(T.StringType()))
-
 INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -79,9 +77,9 @@ def _parse_select(outputs: DataFrame, failed: Column, is_icd: Column, is_legal:
     obj = F.col("_obj")
     ok = ~failed & obj.isNotNull()
     codes = normalize_code_list(F.coalesce(
-        F.try_variant_get(obj, "$.predicted_icd_codes", "array<string>"), EMPTY_CODES))
+        F.try_variant_get(obj, "$.predicted_icd_codes", "array<string>"), empty_strings()))
     justs = F.filter(
-        F.transform(F.coalesce(F.try_variant_get(obj, "$.justifications", "array<string>"), EMPTY_CODES),
+        F.transform(F.coalesce(F.try_variant_get(obj, "$.justifications", "array<string>"), empty_strings()),
                     lambda j: strip_ws(j)),
         lambda j: j != "")
     return staged.select(
@@ -106,7 +104,7 @@ def normalize_expected(expected) -> Column:
     split = F.when(e.rlike(r"[,\n\r;|]"),
                    F.split(F.regexp_replace(F.regexp_replace(e, "\r", "\n"), r"[;|\n]", ","), ",", -1))
     raw = F.coalesce(as_list, split, F.array(e))
-    return F.when(is_blank(e), EMPTY_CODES).otherwise(normalize_code_list(raw))
+    return F.when(is_blank(e), empty_strings()).otherwise(normalize_code_list(raw))
 
 
 def score_code_sets(parsed: DataFrame) -> DataFrame:
@@ -116,7 +114,7 @@ def score_code_sets(parsed: DataFrame) -> DataFrame:
     ``expected_count``, ``tp``, ``precision``, ``recall``, ``f1``,
     ``exact_match`` and ``primary_accuracy`` (scores rounded to 6 places).
     """
-    p = F.array_distinct(F.coalesce(F.col("predicted_codes"), EMPTY_CODES))
+    p = F.array_distinct(F.coalesce(F.col("predicted_codes"), empty_strings()))
     e = F.array_distinct(F.col("expected_codes"))
     staged = (parsed.filter(F.col("method").startswith("icd_"))
               .withColumn("expected_codes", normalize_expected("expected"))

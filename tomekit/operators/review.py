@@ -51,9 +51,6 @@ FINAL_COLUMNS = [
 ]
 APPROVAL_COLUMNS = ["approved", "review_decision", "reviewed_at_utc", "approved_by"]
 
-EMPTY_STRINGS = F.array().cast(T.ArrayType(T.StringType()))
-
-
 def version_of(c="review_version") -> Column:
     """A null review version counts as version 0."""
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))
