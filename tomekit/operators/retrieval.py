@@ -95,21 +95,24 @@ def bm25_top_k(queries: DataFrame, postings: DataFrame, k: int = 8,
 
 # --------------------------------------------------------------------------- embeddings
 
-def hashed_vector(tokens: Column, dim: int = DIM) -> Column:
-    """Stand-in embedding: component j counts tokens whose CRC-32 (UTF-8) mod
-    ``dim`` is j, scaled to unit length (all-zero stays zero).
+def hashed_vectors(df: DataFrame, key: str, text: str = "text", dim: int = DIM) -> DataFrame:
+    """``key, vec``: the stand-in embedding of each row's text.
 
-    One ``aggregate`` pass over the token buckets builds the counts, so the
-    tokenizer and hash run once per token.
+    Component j counts tokens whose CRC-32 (UTF-8) mod ``dim`` is j; the
+    vector is scaled to unit length (all-zero stays zero).  Counting is a
+    grouped aggregation on (row, bucket), so it stays in generated JVM code.
     """
-    buckets = F.transform(tokens, lambda t: (F.crc32(F.encode(t, "UTF-8")) % dim).cast("int"))
-    zero = F.array_repeat(F.lit(0.0), dim)
-    counts = F.aggregate(buckets, zero, lambda acc, b: F.transform(
-        acc, lambda x, i: F.when(i == b, x + 1.0).otherwise(x)))
-    return F.aggregate(counts, F.struct(counts.alias("v"), F.lit(0.0).alias("ss")),
-                       lambda st, x: F.struct(st["v"].alias("v"), (st["ss"] + x * x).alias("ss")),
-                       lambda st: F.when(st["ss"] > 0, F.transform(st["v"], lambda x: x / F.sqrt(st["ss"])))
-                       .otherwise(st["v"]))
+    toks = df.select(key, F.explode_outer(word_tokens(text)).alias("t"))
+    bucket = (F.crc32(F.encode("t", "UTF-8")) % dim).cast("int")
+    counts = (toks.groupBy(key, F.when(F.col("t").isNotNull(), bucket).alias("b"))
+              .agg(F.count("t").cast("double").alias("n")))
+    per_row = counts.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("b").isNotNull(), F.struct("b", "n")))).alias("m"),
+        F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
+                        lambda j: F.coalesce(F.try_element_at("m", j), F.lit(0.0)))
+    return per_row.select(key, F.when(F.col("norm") > 0, F.transform(dense, lambda x: x / F.col("norm")))
+                          .otherwise(dense).alias("vec"))
 
 
 def hashed_embedder(texts: Sequence[str], dim: int = DIM) -> list[list[float]]:
@@ -147,19 +150,26 @@ def embed(df: DataFrame, column: str, embedder: Callable[[list[str]], list[list[
     return df.mapInPandas(run, schema)
 
 
-def _top_k_exact(queries: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
-    spark = queries.sparkSession
-    rows = chunks.select("chunk_id", "vec").orderBy("chunk_id").collect()
+def _chunk_matrix(chunks: DataFrame, limit: int):
+    """(ids, matrix) of at most ``limit`` chunk vectors, or None when there are more."""
+    rows = chunks.select("chunk_id", "vec").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    rows.sort(key=lambda r: r.chunk_id)
     ids = np.array([r.chunk_id for r in rows], dtype=object)
     mat = np.array([r.vec for r in rows], dtype=np.float64).reshape(len(rows), -1) if rows else np.zeros((0, DIM))
-    shared = spark.sparkContext.broadcast((ids, mat))
+    return ids, mat
+
+
+def _top_k_exact(queries: DataFrame, ids: np.ndarray, mat: np.ndarray, k: int) -> DataFrame:
+    shared = queries.sparkSession.sparkContext.broadcast((ids, mat))
     schema = "query_id string, rank int, chunk_id string, score double"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cids, m = shared.value
         for pdf in batches:
             out = []
-            if len(m):
+            if len(m) and len(pdf):
                 q = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), -1)
                 scores = np.round(q @ m.T, 6)
                 for qi, qid in enumerate(pdf["query_id"]):
@@ -197,17 +207,20 @@ def vector_top_k(queries: DataFrame, chunks: DataFrame, k: int = 8, method: str
     """Top ``k`` chunks per query by cosine similarity of unit vectors.
 
     ``queries`` has ``query_id, vec``; ``chunks`` has ``chunk_id, vec``.
-    ``exact`` broadcasts the chunk matrix; ``lsh`` joins on hyperplane band
-    keys and scores only candidates; ``auto`` picks exact when the chunk count
-    is within ``MAX_BROADCAST_CHUNKS``.
+    ``exact`` broadcasts the chunk matrix (at most ``MAX_BROADCAST_CHUNKS``
+    rows, checked while collecting it); ``lsh`` joins on hyperplane band keys
+    and scores only candidates; ``auto`` uses exact within the bound and LSH
+    beyond it.
     """
-    if method == "auto":
-        method = "exact" if chunks.count() <= MAX_BROADCAST_CHUNKS else "lsh"
-    if method == "exact":
-        return _top_k_exact(queries, chunks, k)
-    if method == "lsh":
-        return _top_k_lsh(queries, chunks, k)
-    raise ValueError(f"unknown method {method!r}")
+    if method not in ("auto", "exact", "lsh"):
+        raise ValueError(f"unknown method {method!r}")
+    if method != "lsh":
+        matrix = _chunk_matrix(chunks, MAX_BROADCAST_CHUNKS)
+        if matrix is not None:
+            return _top_k_exact(queries, *matrix, k)
+        if method == "exact":
+            raise ValueError(f"more than {MAX_BROADCAST_CHUNKS} chunks: use the lsh method")
+    return _top_k_lsh(queries, chunks, k)
 
 
 # --------------------------------------------------------------------------- fusion and context

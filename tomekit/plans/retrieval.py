@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomekit.functions.text import is_blank, word_tokens
+from tomekit.functions.text import is_blank
+from tomekit.session import checkpoint_dir
 from tomekit.operators import retrieval as RT
 from tomekit.operators.statutes import keyed_sections, segment_statutes
 from tomekit.sources.tables import table
@@ -31,42 +32,59 @@ def _docs(corpus: DataFrame, edition: int | None = None) -> DataFrame:
     return docs if edition is None else docs.filter(F.col("edition") == edition)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Materialize a frame that a job reads several times, in the session's
+    checkpoint folder (so the read-back survives executor loss)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def build_keyword_index(spark: SparkSession, root: str) -> DataFrame:
     """Postings of the statute chunks: term, chunk, term frequency, length."""
     return RT.build_postings(_docs(statute_corpus(spark, root)))
 
 
-def _vectors(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key, RT.hashed_vector(word_tokens("text")).alias("vec"))
+def _keyword(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    return RT.bm25_top_k(queries, _stored(RT.build_postings(docs)), k)
+
+
+def _vector(docs: DataFrame, queries: DataFrame, k: int, method: str) -> DataFrame:
+    return RT.vector_top_k(RT.hashed_vectors(queries, "query_id"), RT.hashed_vectors(docs, "chunk_id"), k, method)
 
 
 def keyword_top_k(spark: SparkSession, root: str, k: int = 8, edition: int | None = None) -> DataFrame:
     """Top statute chunks per case summary by BM25."""
-    postings = RT.build_postings(_docs(statute_corpus(spark, root), edition))
-    return RT.bm25_top_k(case_queries(spark, root), postings, k)
+    docs = _docs(statute_corpus(spark, root), edition)
+    return _keyword(docs, case_queries(spark, root), k)
 
 
 def vector_top_k(spark: SparkSession, root: str, k: int = 8, edition: int | None = None,
                  method: str = "auto") -> DataFrame:
     """Nearest statute chunks per case summary by hashed-embedding cosine."""
-    chunks = _vectors(_docs(statute_corpus(spark, root), edition), "chunk_id")
-    return RT.vector_top_k(_vectors(case_queries(spark, root), "query_id"), chunks, k, method)
+    docs = _docs(statute_corpus(spark, root), edition)
+    return _vector(docs, case_queries(spark, root), k, method)
+
+
+def _hybrid(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    return RT.reciprocal_rank_fusion(_keyword(docs, queries, 8), _vector(docs, queries, 8, "auto"), k=k)
 
 
 def hybrid_top_k(spark: SparkSession, root: str, k: int = 8, edition: int | None = None) -> DataFrame:
     """Reciprocal-rank fusion of the keyword and vector rankings."""
-    return RT.reciprocal_rank_fusion(keyword_top_k(spark, root, 8, edition),
-                                     vector_top_k(spark, root, 8, edition, "exact"), k=k)
+    docs = _stored(_docs(statute_corpus(spark, root), edition))
+    return _hybrid(docs, _stored(case_queries(spark, root)), k)
 
 
 def assemble_context(spark: SparkSession, root: str) -> DataFrame:
     """The numbered context block of retrieved statute chunks per case."""
-    corpus = statute_corpus(spark, root)
+    corpus = _stored(statute_corpus(spark, root))
     chunks = (corpus.groupBy("chunk_id")
               .agg(F.max_by(F.struct("edition", "title_heading", "section_heading", "section_no",
                                      "semantic_path", "body"), F.struct("ordinal", "edition")).alias("c"))
               .select("chunk_id", "c.*"))
-    return RT.assemble_context(case_queries(spark, root), hybrid_top_k(spark, root), chunks)
+    queries = _stored(case_queries(spark, root))
+    hits = _hybrid(_stored(_docs(corpus)), queries, 8)
+    return RT.assemble_context(queries, hits, chunks)
 
 
 def embed_chunks(spark: SparkSession, root: str, batch_size: int = 32) -> DataFrame:
