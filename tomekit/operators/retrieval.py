@@ -181,7 +181,7 @@ def _top_k_exact(queries: DataFrame, ids: np.ndarray, mat: np.ndarray, k: int) -
     return queries.select("query_id", "vec").mapInPandas(run, schema)
 
 
-def _top_k_lsh(queries: DataFrame, chunks: DataFrame, k: int, bands: int = 16, bits: int = 8,
+def _top_k_lsh(queries: DataFrame, chunks: DataFrame, k: int, bands: int = 32, bits: int = 6,
                seed: int = 7) -> DataFrame:
     rng = np.random.default_rng(seed)
     planes = rng.standard_normal((bands * bits, DIM)).tolist()
