@@ -86,12 +86,15 @@ def statute_cross_reference(lines: DataFrame) -> DataFrame:
 
 
 def normalize_citation(c) -> Column:
-    """Section signs removed, lower case, every non-alphanumeric run deleted."""
+    """Section signs and NUL removed, lower case, every run outside ``a-z0-9`` deleted."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(F.regexp_replace(col, "§", "")), "[^\\p{L}\\p{Nd}]+", "")
+    return F.regexp_replace(F.lower(F.regexp_replace(col, "[§\u0000]", "")), "[^a-z0-9]+", "")
 
 
-USC_PATTERN = r"(?i)([0-9]+)\s*U\.?\s*S\.?\s*C\.?\s*§*\s*([0-9][0-9A-Za-z]*)"
+# '<title> USC <section>' with optional dots and section signs, any case.
+USC_PATTERN = r"(?i)([0-9]+)\s*u\.?s\.?c\.?\s*§*\s*([0-9]+[a-zA-Z]*)"
+# A request naming the USC or a section sign is structured: no substring matching.
+STRUCTURED_PATTERN = r"(?i)u\.?s\.?c\.?|§"
 
 
 def citation_variants(request: Column) -> Column:
@@ -121,7 +124,7 @@ def match_citations(requests: DataFrame, index: DataFrame) -> DataFrame:
     req = requests.select("request").distinct()
     variants = req.select("request", F.posexplode(citation_variants(F.col("request"))).alias("pos", "v")) \
         .select("request", (F.col("pos") + 1).cast("int").alias("variant_no"), "v",
-                (~(F.col("request").contains("§") | F.col("request").rlike(r"(?i)u\.?\s*s\.?\s*c"))).alias("sub_ok"))
+                (~F.col("request").rlike(STRUCTURED_PATTERN)).alias("sub_ok"))
     entries = (index.groupBy("edition", "statute_citation")
                .agg(F.array_sort(F.collect_list(F.struct("path", "guideline_sections"))).alias("g"))
                .select("edition", "statute_citation",
