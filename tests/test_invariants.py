@@ -103,3 +103,12 @@ def test_cohort_does_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and len(a) > 0
+
+
+def test_top_per_group_with_large_k_matches_row_number(spark):
+    from tomekit.functions.ranking import top_per_group
+    df = _hot_key_rows(spark)
+    w = Window.partitionBy("k").orderBy("v", "id")
+    want = {(r.k, r.id): r.n for r in df.withColumn("n", F.row_number().over(w)).filter("n <= 1200").collect()}
+    got = {(r.k, r.id): r.n for r in top_per_group(df, ["k"], ["v", "id"], 1200, "n", salt_buckets=7).collect()}
+    assert got == want

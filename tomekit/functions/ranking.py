@@ -36,14 +36,29 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
             .drop("_pid", "_local", "_offset"))
 
 
+# Largest k for which Spark limits each group before the shuffle (its default
+# spark.sql.optimizer.windowGroupLimitThreshold).
+PARTIAL_LIMIT_MAX_K = 1000
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  k: int, rank_name: str = "rank") -> DataFrame:
+                  k: int, rank_name: str = "rank", salt_buckets: int = 32) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered 1..k.
 
     A ``row_number() <= k`` filter lets Spark insert a partial group limit
     before the shuffle, so a hot group ships at most ``k`` rows per partition.
+    For larger ``k`` Spark does not do that, so the rows are first limited to
+    ``k`` per (group, salt) sub-group (a group's top ``k`` lies in the union of
+    its sub-groups' top ``k``) and only then ranked per group.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if k > PARTIAL_LIMIT_MAX_K:
+        hashable = [F.col(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+        salt = F.pmod(F.xxhash64(*hashable), F.lit(salt_buckets))
+        sw = Window.partitionBy(*keys, "_salt").orderBy(*cols)
+        df = (df.withColumn("_salt", salt).withColumn("_sr", F.row_number().over(sw))
+              .filter(F.col("_sr") <= k).drop("_salt", "_sr"))
+    w = Window.partitionBy(*keys).orderBy(*cols)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).filter(F.col(rank_name) <= k)
 
 
