@@ -112,3 +112,11 @@ def test_top_per_group_with_large_k_matches_row_number(spark):
     want = {(r.k, r.id): r.n for r in df.withColumn("n", F.row_number().over(w)).filter("n <= 1200").collect()}
     got = {(r.k, r.id): r.n for r in top_per_group(df, ["k"], ["v", "id"], 1200, "n", salt_buckets=7).collect()}
     assert got == want
+
+
+def test_ranks_with_null_order_values(spark):
+    df = _hot_key_rows(spark).withColumn("v", F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("v")))
+    want = {(r.k, r.id): r.n for r in df.withColumn(
+        "n", F.row_number().over(Window.partitionBy("k").orderBy("v", "id"))).collect()}
+    got = {(r.k, r.id): r.n for r in grouped_rank(df, ["k"], ["v", "id"], "n", num_partitions=6).collect()}
+    assert got == want

@@ -14,26 +14,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _sort_key(values: tuple) -> tuple:
+    """Python sort key matching Spark's ascending order with nulls first."""
+    return tuple((0,) if v is None else (1, v) for v in values)
+
+
+def _range_buckets(df: DataFrame, keys: Sequence[Column], n: int, seed: int = 17) -> Column:
+    """A bucket number 0..n-1 per row from sampled range bounds on ``keys``.
+
+    The bounds become literals, so a row's bucket is a pure function of its
+    values and stays the same in every branch and every recomputation.
+    """
+    names = [f"k{i}" for i in range(len(keys))]
+    row = F.struct(*[k.alias(nm) for k, nm in zip(keys, names)])
+    total = df.count()
+    if total == 0 or n <= 1:
+        return F.lit(0)
+    fraction = min(1.0, 200.0 * n / total)
+    sample = sorted((tuple(r[0]) for r in df.select(row).sample(fraction=fraction, seed=seed).collect()),
+                    key=_sort_key)
+    if not sample:
+        return F.lit(0)
+    cuts = []
+    for i in range(1, n):
+        b = sample[min(len(sample) - 1, i * len(sample) // n)]
+        if not cuts or _sort_key(b) > _sort_key(cuts[-1]):
+            cuts.append(b)
+    types = df.select(row).schema.fields[0].dataType.fields
+    bounds = F.array(*[F.struct(*[F.lit(v).cast(t.dataType).alias(t.name) for v, t in zip(b, types)])
+                       for b in cuts])
+    return F.size(F.filter(bounds, lambda bound: bound <= row))
+
+
 def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row under ``order``.
+    """Add ``name``: the 1-based position of each row under ``order``
+    (ascending, nulls first).
 
-    ``order`` must be a total order (end it with a unique key) for the
+    Rows get a range bucket from sampled bounds (a pure function of the row),
+    are numbered inside their bucket with ``row_number``, and each bucket is
+    offset by the sizes of the buckets before it (a table of at most
+    ``num_partitions`` rows).  ``order`` must be a total order for the
     numbering to be deterministic.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    parts = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_local", F.monotonically_increasing_id()
-                         - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    counts = parts.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    return (parts.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-            .drop("_pid", "_local", "_offset"))
+    return grouped_rank(df, [], order, name, num_partitions)
 
 
 # Largest k for which Spark limits each group before the shuffle (its default
@@ -64,26 +88,28 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def grouped_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  name: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group under ``order``.
+    """Add ``name``: the 1-based position of each row within its group under
+    ``order`` (ascending, nulls first).
 
     Unlike ``row_number`` over a window partitioned by the group, a group that
-    holds a large share of all rows is spread over several range partitions:
-    rows are range-partitioned and sorted by (keys, order), positions inside a
-    partition come from ``monotonically_increasing_id``, and each (group,
-    partition) piece is offset by the sizes of the group's pieces in earlier
-    partitions (a small table).  ``order`` must be a total order within a group.
+    holds a large share of all rows is spread over several range buckets of
+    (keys, order): rows are numbered inside their (group, bucket) piece, and
+    each piece is offset by the sizes of the group's pieces in earlier buckets
+    (a small table).  Buckets come from sampled bounds turned into literals,
+    so a row's bucket never differs between the two sides of the final join.
+    ``order`` must be a total order within a group.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kcols = [F.col(k) for k in keys]
     ocols = [F.col(c) if isinstance(c, str) else c for c in order]
-    parts = (df.repartitionByRange(n, *kcols, *ocols).sortWithinPartitions(*kcols, *ocols)
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_mid", F.monotonically_increasing_id()))
-    pieces = parts.groupBy(*keys, "_pid").agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("_pid")
-    offsets = pieces.select(*keys, "_pid", "_first",
-                            (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
-    return (parts.join(offsets, [*keys, "_pid"])
-            .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int"))
-            .drop("_pid", "_mid", "_first", "_offset"))
+    staged = df.withColumn("_bucket", _range_buckets(df, [*kcols, *ocols], n))
+    local = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*ocols))
+    numbered = staged.withColumn("_local", local)
+    pieces = staged.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
+    offsets = pieces.select(*keys, "_bucket",
+                            (F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_n"))
+                            .alias("_offset"))
+    return (numbered.join(offsets, [*keys, "_bucket"])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_bucket", "_local", "_offset"))
