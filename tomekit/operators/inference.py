@@ -154,15 +154,18 @@ def annotate_two_stage(bundles: DataFrame, stored: DataFrame | None, stage_one:
     Stage one runs only where no stored first-stage artifact is attached
     (``stored``: ``docket_id, artifact_json``); stage two runs on stage-one
     successes and supplies the case facts.  A record needs both stages; the
-    first error is reported.  Returns ``docket_id, status, error, artifact_json``.
+    first error is reported.  Each stage's answers are checkpointed as soon as
+    they exist, because a recomputed model call may answer differently.
+    Returns ``docket_id, status, error, artifact_json``.
     """
     b = bundles.withColumn("request_id", F.col("docket_id"))
     if stored is not None:
         b = b.join(stored.select("docket_id", F.col("artifact_json").alias("stored_json")), "docket_id", "left")
     else:
         b = b.withColumn("stored_json", F.lit(None).cast("string"))
+    checkpoint_dir(bundles.sparkSession)
     fresh = predict(b.filter(F.col("stored_json").isNull()).withColumn("prompt", F.col("summary")),
-                    stage_one, attempts, ("docket_id", "summary"))
+                    stage_one, attempts, ("docket_id", "summary")).checkpoint(eager=True)
     first = (b.select("docket_id", "stored_json", "summary")
              .join(fresh.withColumnRenamed("request_id", "docket_id"), "docket_id", "left")
              .select("docket_id", "summary",
@@ -170,7 +173,7 @@ def annotate_two_stage(bundles: DataFrame, stored: DataFrame | None, stage_one:
                      F.when(F.col("stored_json").isNull() & (F.col("status") == "error"), F.col("error"))
                      .alias("error1")))
     second_in = first.filter(F.col("stage1").isNotNull()).withColumn("request_id", F.col("docket_id"))
-    second = predict(second_in, stage_two, attempts, ("docket_id", "summary", "stage1"))
+    second = predict(second_in, stage_two, attempts, ("docket_id", "summary", "stage1")).checkpoint(eager=True)
     both = first.join(second.withColumnRenamed("request_id", "docket_id"), "docket_id", "left")
     ok = F.col("stage1").isNotNull() & (F.col("status") == "ok")
     return both.select(

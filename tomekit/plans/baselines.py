@@ -4,7 +4,8 @@ Each pipeline selects cases, retrieves manual chunks for all of them with
 joins, renders one prompt per case and variant, calls the supplied model in
 batches with retries, parses and scores the answers, and summarizes per
 method and variant.  The model (or agent policy) is a parameter; nothing here
-calls a service.
+calls a service.  Answers are checkpointed right after the calls, since a
+recomputed call may answer differently.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def icd_single_pass(spark: SparkSession, root: str, model: Callable[[dict], str]
     staged = cases.join(ctx, "query_id", "left")
     requests = I.render_requests(staged, "query_id", A.CODING_TEMPLATE, A.PROMPT_VARIANTS,
                                  {"summary": F.col("text"), "context": F.col("context")})
-    preds = I.predict(requests, model, attempts=4, pass_columns=("prompt",))
+    preds = _stored(I.predict(requests, model, attempts=4, pass_columns=("prompt",)))
     rows = (requests.join(preds, "request_id").join(cases.select("query_id", "output_icd_codes"), "query_id")
             .select(F.lit(method).alias("method"), "variant", F.col("query_id").alias("case_id"), "status",
                     "raw_output", F.to_json("output_icd_codes").alias("expected")))
@@ -89,7 +90,7 @@ def legal_single_pass(spark: SparkSession, root: str, model: Callable[[dict], st
     staged = cases.join(ctx, "query_id", "left")
     requests = I.render_requests(staged, "query_id", A.SENTENCING_TEMPLATE, A.PROMPT_VARIANTS,
                                  {"summary": F.col("text"), "context": F.col("context"), "year": F.col("year")})
-    preds = I.predict(requests, model, attempts=4, pass_columns=("prompt",))
+    preds = _stored(I.predict(requests, model, attempts=4, pass_columns=("prompt",)))
     rows = (requests.join(preds, "request_id").join(cases.select("query_id", "output"), "query_id")
             .select(F.lit(method).alias("method"), "variant", F.col("query_id").alias("case_id"), "status",
                     "raw_output", F.col("output").cast("string").alias("expected")))
@@ -114,8 +115,8 @@ def agentic(spark: SparkSession, root: str, policy_factory: Callable[[DataFrame]
     outcome = I.retrieve_in_rounds(cases.select("case_id", "text"), policy_factory(cases),
                                    A.manual_tools(spark, root), max_steps)
     answered = outcome.join(cases, "case_id").withColumn("request_id", F.col("case_id"))
-    preds = I.predict(answered.withColumn("prompt", F.col("answer")), answer_model, attempts=1,
-                      pass_columns=("prompt", "method"))
+    preds = _stored(I.predict(answered.withColumn("prompt", F.col("answer")), answer_model, attempts=1,
+                              pass_columns=("prompt", "method")))
     rows = (answered.join(preds.withColumnRenamed("status", "call_status"), "request_id")
             .select("method", F.lit("v1").alias("variant"), "case_id", "expected", "raw_output",
                     F.when((F.col("status") == "ok") & (F.col("call_status") == "ok"), "ok").otherwise("error")
