@@ -34,7 +34,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dict):
@@ -46,18 +46,35 @@ def norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    def coarse(v):
+        if isinstance(v, float):
+            return round(v, 4)
+        if isinstance(v, tuple):
+            return tuple(coarse(x) for x in v)
+        return v
+    return repr(tuple(coarse(v) for v in row))
+
+
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
+    return df.columns, sorted((tuple(norm(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, sorted((tuple(norm(v) for v in r) for r in cur.fetchall()), key=repr)
+    return cols, sorted((tuple(norm(v) for v in r) for r in cur.fetchall()), key=_sort_key)
+
+
+def same(a, b) -> bool:
+    """Equal values, with floats equal within 1e-9 relative or 1e-12 absolute."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 3) -> str:
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
-    return f"spark only: {only_a}\nsql only: {only_b}"
+    pairs = [(x, y) for x, y in zip(a, b) if not same(x, y)][:limit]
+    return f"first differing rows (spark, sql): {pairs}"

@@ -17,7 +17,7 @@ from tomekit.plans import cohort, retrieval
 from tomekit.sources.tables import table
 from tomekit.streaming import jobs as S
 
-from .helpers import norm
+from .helpers import _sort_key, norm, same
 
 
 def _hot_key_rows(spark):
@@ -57,9 +57,9 @@ def test_review_state_stream_equals_batch(spark, sf001):
     out = tempfile.mkdtemp(prefix="state-")
     _write_parts(events, src, "review_events", 3)
     S.run_review_state_stream(spark, src, out, file_glob="review_events-*.parquet").awaitTermination()
-    streamed = sorted(tuple(norm(v) for v in r) for r in S.review_state_result(spark, out).collect())
-    batch = sorted(tuple(norm(v) for v in r) for r in R.replay_events(events).collect())
-    assert streamed == batch
+    streamed = sorted((tuple(norm(v) for v in r) for r in S.review_state_result(spark, out).collect()), key=_sort_key)
+    batch = sorted((tuple(norm(v) for v in r) for r in R.replay_events(events).collect()), key=_sort_key)
+    assert same(tuple(streamed), tuple(batch))
 
 
 def test_span_profile_stream_equals_batch(spark, sf001):
@@ -68,9 +68,9 @@ def test_span_profile_stream_equals_batch(spark, sf001):
     out = tempfile.mkdtemp(prefix="profile-")
     _write_parts(spans.unionByName(spans.limit(50)), src, "trace_spans", 3)
     S.run_span_profile_stream(spark, src, out, file_glob="trace_spans-*.parquet").awaitTermination()
-    streamed = sorted(tuple(norm(v) for v in r) for r in S.span_profile_result(spark, out).collect())
-    batch = sorted(tuple(norm(v) for v in r) for r in TR.profile_span_types(spans).collect())
-    assert streamed == batch
+    streamed = sorted((tuple(norm(v) for v in r) for r in S.span_profile_result(spark, out).collect()), key=_sort_key)
+    batch = sorted((tuple(norm(v) for v in r) for r in TR.profile_span_types(spans).collect()), key=_sort_key)
+    assert same(tuple(streamed), tuple(batch))
 
 
 def test_lsh_recall_against_exact(spark, sf001):
@@ -97,9 +97,9 @@ def test_cohort_does_not_depend_on_partitioning(spark, sf001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        a = sorted(tuple(norm(v) for v in r) for r in cohort.build_icd10_cohort(spark, sf001).collect())
+        a = sorted((tuple(norm(v) for v in r) for r in cohort.build_icd10_cohort(spark, sf001).collect()), key=_sort_key)
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        b = sorted(tuple(norm(v) for v in r) for r in cohort.build_icd10_cohort(spark, sf001).collect())
+        b = sorted((tuple(norm(v) for v in r) for r in cohort.build_icd10_cohort(spark, sf001).collect()), key=_sort_key)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and len(a) > 0

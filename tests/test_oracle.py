@@ -6,7 +6,7 @@ import pytest
 
 from tomekit.plans.sql import ORACLE_SQL
 
-from .helpers import diff, duck, plan_function, rows_of_spark, rows_of_sql
+from .helpers import diff, duck, plan_function, rows_of_spark, rows_of_sql, same
 
 
 @pytest.fixture(scope="module")
@@ -20,4 +20,4 @@ def test_matches_sql(name, spark, sf001, con):
     cols_sql, sql_rows = rows_of_sql(con, ORACLE_SQL[name])
     assert cols_spark == cols_sql
     assert len(spark_rows) == len(sql_rows), diff(spark_rows, sql_rows)
-    assert spark_rows == sql_rows, diff(spark_rows, sql_rows)
+    assert same(tuple(spark_rows), tuple(sql_rows)), diff(spark_rows, sql_rows)
