@@ -435,7 +435,8 @@ def upsert_final_preserving(target: DataFrame, source: DataFrame) -> DataFrame:
 
 def copy_approvals(reviews: DataFrame, final: DataFrame, src: int, dst: int) -> DataFrame:
     """Review rows at version ``dst`` copied from completed approvals at ``src``
-    for dockets with a final row at ``dst``; provenance goes into the JSON."""
+    for dockets with a final row at ``dst``; provenance goes into the JSON.
+    Missing claim and update times and notes are copied as empty text."""
     if src == dst:
         raise ValueError("source and target review versions must differ")
     targets = final.filter(F.col("review_version") == dst).select("docket_id").distinct()
@@ -451,7 +452,8 @@ def copy_approvals(reviews: DataFrame, final: DataFrame, src: int, dst: int) ->
     return best.select(
         "docket_id", F.lit(dst).cast("int").alias("review_version"), reviewer.alias("reviewer_name"),
         F.lit("completed").alias("claim_status"), F.lit("copied_approval").alias("claim_token"),
-        r["claimed_at_utc"].alias("claimed_at_utc"), r["updated_at_utc"].alias("updated_at_utc"),
+        F.coalesce(r["claimed_at_utc"], F.lit("")).alias("claimed_at_utc"),
+        F.coalesce(r["updated_at_utc"], F.lit("")).alias("updated_at_utc"),
         F.lit("approved").alias("review_decision"),
         F.coalesce(r["review_notes"], F.lit("")).alias("review_notes"),
         provenance_json(r["verification_json"], src, dst).alias("verification_json"))
