@@ -13,13 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tomekit.session import checkpoint_dir
+
 
 def _sort_key(values: tuple) -> tuple:
     """Python sort key matching Spark's ascending order with nulls first."""
     return tuple((0,) if v is None else (1, v) for v in values)
 
 
-def _range_buckets(df: DataFrame, keys: Sequence[Column], n: int, seed: int = 17) -> Column:
+# Inputs up to this many rows are numbered with one plain window; the count
+# that checks the bound also sizes the sample for larger inputs.
+SMALL_INPUT_ROWS = 200_000
+
+
+def _range_buckets(df: DataFrame, keys: Sequence[Column], n: int, total: int, seed: int = 17) -> Column:
     """A bucket number 0..n-1 per row from sampled range bounds on ``keys``.
 
     The bounds become literals, so a row's bucket is a pure function of its
@@ -27,7 +34,6 @@ def _range_buckets(df: DataFrame, keys: Sequence[Column], n: int, seed: int = 17
     """
     names = [f"k{i}" for i in range(len(keys))]
     row = F.struct(*[k.alias(nm) for k, nm in zip(keys, names)])
-    total = df.count()
     if total == 0 or n <= 1:
         return F.lit(0)
     fraction = min(1.0, 200.0 * n / total)
@@ -97,13 +103,21 @@ def grouped_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     each piece is offset by the sizes of the group's pieces in earlier buckets
     (a small table).  Buckets come from sampled bounds turned into literals,
     so a row's bucket never differs between the two sides of the final join.
-    ``order`` must be a total order within a group.
+    The input is materialized once (checkpoint) since numbering reads it
+    twice; inputs of at most ``SMALL_INPUT_ROWS`` rows (checked by a count)
+    are numbered with one plain window instead.  ``order`` must be a total order
+    within a group.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kcols = [F.col(k) for k in keys]
     ocols = [F.col(c) if isinstance(c, str) else c for c in order]
-    staged = df.withColumn("_bucket", _range_buckets(df, [*kcols, *ocols], n))
+    checkpoint_dir(spark)
+    df = df.checkpoint(eager=True)
+    total = df.count()
+    if total <= SMALL_INPUT_ROWS and num_partitions is None:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*kcols).orderBy(*ocols)).cast("int"))
+    staged = df.withColumn("_bucket", _range_buckets(df, [*kcols, *ocols], n, total))
     local = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*ocols))
     numbered = staged.withColumn("_local", local)
     pieces = staged.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
