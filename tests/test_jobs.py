@@ -63,3 +63,20 @@ def test_generation_resumes_after_finished_batches(spark, sf001):
     assert len(reports) >= 1
     again = jobs.generation_job(spark, sf001, store, _stage_one, _stage_two, batch_size=4, limit=8)
     assert len(again) <= len(reports)
+
+
+def test_predictions_resume_without_redoing_stored_answers(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    requests = spark.createDataFrame([(f"r{i}", f"prompt {i}") for i in range(6)], "request_id string, prompt string")
+
+    def flaky(rec):
+        # made-up model for the test: fails on odd prompts
+        if int(rec["prompt"].split()[-1]) % 2:
+            raise RuntimeError("timeout")
+        return "{}"
+
+    first = jobs.prediction_job(spark, store, requests, flaky, attempts=2)
+    second = jobs.prediction_job(spark, store, requests, lambda rec: "{}", attempts=1)
+    final = {r.request_id: r.status for r in latest_snapshot(spark, f"{store}/predictions").collect()}
+    assert first["requested"] == 6 and second["requested"] == 3
+    assert set(final.values()) == {"ok"} and len(final) == 6
