@@ -249,3 +249,32 @@ def test_html_to_text(spark):
     html = "<h1 class='t'>A&amp;B</h1><!-- c --><p>x&#167;<b>y</b>&nbsp;z</p>\r\n\n\n<div>w</div>"
     df = spark.createDataFrame([(html,)], "h string")
     assert one(df.select(html_to_text("h").alias("t"))).t == "A&B\n \nx§ y \xa0z\n\nw"
+
+
+def test_conform_casts_drops_and_keeps_one_row_per_key(spark):
+    rel = spark.createDataFrame([("1", "b", "12"), ("1", "a", "13"), ("2", "c", "x"), (None, "d", "1")],
+                                "docket_id string, input string, output string")
+    got = sorted(tuple(r) for r in K.conform(rel, {"docket_id": "string", "input": "string", "output": "int"},
+                                             ["docket_id", "output"], ["docket_id"], ["input"]).collect())
+    assert got == [("1", "a", 13)]
+
+
+def test_line_cleaning(spark):
+    from tomekit.functions.text import clean_line
+    df = spark.createDataFrame([("  “Quoted”\r\nnext\tline  ",)], "t string")
+    assert one(df.select(clean_line("t").alias("c"))).c == '"Quoted" next line'
+
+
+def test_corpus_listing_reads_metadata_only(spark):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="corpus-")
+    for key, name in [("101", "a.pdf"), ("101", "b.pdf"), ("202", "c.pdf"), ("x", "d.pdf")]:
+        os.makedirs(os.path.join(root, key), exist_ok=True)
+        with open(os.path.join(root, key, name), "wb") as fh:
+            fh.write(b"%PDF made up for the test")
+    from tomekit.sources.tables import list_corpus_files
+    files = list_corpus_files(spark, root, "*.pdf")
+    assert sorted(r.group_key for r in files.collect() if r.group_key is not None) == [101, 101, 202]
+    keys = spark.createDataFrame([(202,)], "group_key long")
+    assert [r.group_key for r in list_corpus_files(spark, root, "*.pdf", keys=keys).collect()] == [202]

@@ -99,3 +99,10 @@ def _sql(c) -> str:
     if isinstance(c, str):
         return f"`{c}`"
     raise TypeError("word_tokens takes a column name")
+
+
+def clean_line(c) -> Column:
+    """One-line form: curly quotes straightened, line breaks flattened to
+    spaces, white space collapsed and trimmed."""
+    straight = F.translate(col(c), "‘’“”", "''\"\"")
+    return collapse_ws(F.regexp_replace(straight, r"\r\n|\r|\n", " "))

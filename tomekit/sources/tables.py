@@ -90,3 +90,20 @@ def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFram
     from pyspark.sql import Window
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def list_corpus_files(spark: SparkSession, root: str, glob: str = "*", key_pattern: str = r"/([0-9]+)/",
+                      keys: DataFrame | None = None) -> DataFrame:
+    """Files under ``root`` (recursively) matching ``glob``: ``path, size_bytes,
+    modified, group_key``.
+
+    ``group_key`` is the first numeric directory of the path (as a long);
+    ``keys`` (a ``group_key`` column) keeps only those groups.  Only file
+    metadata is read: the ``content`` column is pruned from the scan.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", glob).load(root)
+             .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified"),
+                     F.regexp_extract("path", key_pattern, 1).try_cast("bigint").alias("group_key"))
+             .dropDuplicates(["path"]))
+    return files if keys is None else files.join(keys.select("group_key").distinct(), "group_key", "left_semi")
