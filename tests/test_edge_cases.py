@@ -5,9 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tomekit.functions.html import html_to_text
 from tomekit.operators import cases as K

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tomekit.functions.text import code_alnum, empty_strings, is_blank, md5_hex, strip_ws
 from tomekit.sources.tables import require_columns
