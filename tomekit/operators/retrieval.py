@@ -30,8 +30,9 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
 DIM = 64
-# Largest chunk matrix (rows) that is broadcast to every task for exact vector search.
-MAX_BROADCAST_CHUNKS = 2_000_000
+# Largest chunk matrix (rows) that is broadcast to every task for exact vector
+# search: 200,000 x 64 float64 values is about 100 MB.
+MAX_BROADCAST_CHUNKS = 200_000
 
 
 # --------------------------------------------------------------------------- keyword index
@@ -151,13 +152,18 @@ def embed(df: DataFrame, column: str, embedder: Callable[[list[str]], list[list[
 
 
 def _chunk_matrix(chunks: DataFrame, limit: int):
-    """(ids, matrix) of at most ``limit`` chunk vectors, or None when there are more."""
-    rows = chunks.select("chunk_id", "vec").limit(limit + 1).collect()
-    if len(rows) > limit:
+    """(ids, matrix) of at most ``limit`` chunk vectors, or None when there are more.
+
+    The rows travel as one Arrow table, not as Python rows.
+    """
+    arrow = chunks.select("chunk_id", "vec").limit(limit + 1).toArrow()
+    if arrow.num_rows > limit:
         return None
-    rows.sort(key=lambda r: r.chunk_id)
-    ids = np.array([r.chunk_id for r in rows], dtype=object)
-    mat = np.array([r.vec for r in rows], dtype=np.float64).reshape(len(rows), -1) if rows else np.zeros((0, DIM))
+    arrow = arrow.sort_by("chunk_id")
+    ids = np.array(arrow.column("chunk_id").to_pylist(), dtype=object)
+    flat = arrow.column("vec").combine_chunks()
+    values = flat.values.to_numpy(zero_copy_only=False) if arrow.num_rows else np.zeros(0)
+    mat = values.astype(np.float64).reshape(arrow.num_rows, -1) if arrow.num_rows else np.zeros((0, DIM))
     return ids, mat
 
 
