@@ -80,3 +80,22 @@ def test_predictions_resume_without_redoing_stored_answers(spark):
     final = {r.request_id: r.status for r in latest_snapshot(spark, f"{store}/predictions").collect()}
     assert first["requested"] == 6 and second["requested"] == 3
     assert set(final.values()) == {"ok"} and len(final) == 6
+
+
+def test_derived_tables_build_once_per_source_version(spark):
+    from tomekit.sources.stored import derived_table
+    folder = tempfile.mkdtemp(prefix="src-")
+    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(f"{folder}/v1")
+    calls = []
+
+    def build(df):
+        calls.append(1)
+        return df.withColumn("y", F.col("x") * 2)
+
+    src = spark.read.parquet(f"{folder}/v1")
+    a = derived_table(spark, "doubled", src, build)
+    b = derived_table(spark, "doubled", src, build)
+    assert len(calls) == 1 and sorted(r.y for r in b.collect()) == [2, 4] == sorted(r.y for r in a.collect())
+    spark.createDataFrame([(3,)], "x int").write.parquet(f"{folder}/v2")
+    c = derived_table(spark, "doubled", spark.read.parquet(f"{folder}/v2"), build)
+    assert len(calls) == 2 and [r.y for r in c.collect()] == [6]

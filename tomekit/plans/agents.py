@@ -15,7 +15,7 @@ from tomekit.operators.retrieval import bm25_top_k, build_postings
 from tomekit.operators.segment import extract_section_items
 from tomekit.sources.manuals import paged_json_lines
 from tomekit.sources.tables import table
-from tomekit.sources.trees import code_tree_nodes, term_index_nodes
+from tomekit.plans import manual_tables as MT
 from tomekit.session import checkpoint_dir
 
 # Prompt variants of the evaluation runs and the instruction each appends.
@@ -67,8 +67,8 @@ def manual_tools(spark: SparkSession, root: str, edition: int = 2019) -> dict:
     """Lookup jobs the agents call, each mapping request rows to result rows."""
     checkpoint_dir(spark)
     files = table(spark, root, "manual_files")
-    nodes = code_tree_nodes(files).checkpoint(eager=True)
-    terms = term_index_nodes(files).checkpoint(eager=True)
+    nodes = MT.code_nodes(files)
+    terms = MT.term_nodes(files)
     lines = G.drop_page_furniture(paged_json_lines(files))
     sections = O.guideline_sections(lines).filter(F.col("edition") == edition).checkpoint(eager=True)
     docs = sections.select(F.concat_ws(":", "path", "citation").alias("chunk_id"), "edition",

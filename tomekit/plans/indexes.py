@@ -9,10 +9,10 @@ from tomekit.operators import chunks as CH
 from tomekit.operators import guidelines as G
 from tomekit.operators import outline as O
 from tomekit.operators.retrieval import build_postings
-from tomekit.operators.statutes import keyed_sections, segment_statutes
+from tomekit.operators.statutes import keyed_sections
 from tomekit.sources.manuals import paged_json_lines
 from tomekit.sources.tables import table
-from tomekit.sources.trees import code_tree_nodes, term_index_nodes
+from tomekit.plans import manual_tables as MT
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +27,8 @@ def _body_lines(files: DataFrame) -> DataFrame:
 
 def code_manual_chunks(files: DataFrame) -> list[DataFrame]:
     """Chunks of the tabular code manual, the term index and the coding guidelines."""
-    tabular = CH.code_tree_chunks(code_tree_nodes(files))
-    index = CH.term_index_chunks(term_index_nodes(files))
+    tabular = CH.code_tree_chunks(MT.code_nodes(files))
+    index = CH.term_index_chunks(MT.term_nodes(files))
     lines = _body_lines(files).filter(F.col("path").rlike(r"^icd/[0-9]+/guidelines\.json$"))
     segs = O.heading_segments(lines, O.CODING_HEADINGS).select(
         F.col("path").alias("source_path"), F.col("edition").alias("source_year"),
@@ -41,7 +41,7 @@ def code_manual_chunks(files: DataFrame) -> list[DataFrame]:
 
 def legal_manual_chunks(files: DataFrame) -> list[DataFrame]:
     """Chunks of the statute manuals and the guideline manuals of every edition."""
-    statutes = keyed_sections(segment_statutes(files)).select(
+    statutes = keyed_sections(MT.statute_sections(files)).select(
         F.col("path").alias("source_path"), F.col("edition").alias("source_year"), F.col("ordinal").alias("order"),
         F.col("section_heading").alias("chunk_title"), "semantic_path", F.lit(None).cast("string").alias("code"),
         F.col("section_no").alias("citation"), F.col("body").alias("text"))
@@ -65,7 +65,7 @@ def build_chunk_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def chunk_code_tree(spark: SparkSession, root: str) -> DataFrame:
     """Context-headed chunks of each chapter subtree of the code manual."""
-    return CH.code_tree_chunks(code_tree_nodes(_files(spark, root)))
+    return CH.code_tree_chunks(MT.code_nodes(_files(spark, root)))
 
 
 def _indexed(chunks: DataFrame) -> DataFrame:

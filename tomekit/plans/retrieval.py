@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tomekit.functions.text import is_blank
 from tomekit.session import checkpoint_dir
 from tomekit.operators import retrieval as RT
-from tomekit.operators.statutes import keyed_sections, segment_statutes
+from tomekit.operators.statutes import keyed_sections
+from tomekit.plans import manual_tables as MT
 from tomekit.sources.tables import table
 
 SEARCH_FIELDS = ["section_heading", "chapter_heading", "part_heading", "title_heading", "body"]
@@ -16,7 +17,7 @@ SEARCH_FIELDS = ["section_heading", "chapter_heading", "part_heading", "title_he
 
 def statute_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Keyed statute section chunks with every column used by the retrieval jobs."""
-    return keyed_sections(segment_statutes(table(spark, root, "manual_files")))
+    return keyed_sections(MT.statute_sections(table(spark, root, "manual_files")))
 
 
 def case_queries(spark: SparkSession, root: str) -> DataFrame:

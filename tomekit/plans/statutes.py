@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tomekit.operators import statutes as S
+from tomekit.plans import manual_tables as MT
 from tomekit.sources.tables import table
 
 
@@ -19,12 +20,12 @@ def clean_statute_html(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_statute_html(spark: SparkSession, root: str) -> DataFrame:
     """Statute sections with their heading context and plain-text bodies."""
-    return S.segment_statutes(_files(spark, root)).drop("path")
+    return MT.statute_sections(_files(spark, root)).drop("path")
 
 
 def statute_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Keyed statute section chunks (the statute part of the search corpus)."""
-    return S.keyed_sections(S.segment_statutes(_files(spark, root)))
+    return S.keyed_sections(MT.statute_sections(_files(spark, root)))
 
 
 def key_chunks(spark: SparkSession, root: str) -> DataFrame:

@@ -9,15 +9,15 @@ from tomekit.functions.text import code_without_dots, strip_ws
 from tomekit.operators import hierarchy as H
 from tomekit.operators.evaluate import parse_predictions
 from tomekit.sources.tables import table
-from tomekit.sources.trees import code_tree_nodes, term_index_nodes
+from tomekit.plans import manual_tables as MT
 
 
 def _code_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return code_tree_nodes(table(spark, root, "manual_files"))
+    return MT.code_nodes(table(spark, root, "manual_files"))
 
 
 def _term_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return term_index_nodes(table(spark, root, "manual_files"))
+    return MT.term_nodes(table(spark, root, "manual_files"))
 
 
 def read_code_tree(spark: SparkSession, root: str) -> DataFrame:
