@@ -160,5 +160,5 @@ def list_children(nodes: DataFrame) -> DataFrame:
     return heads.join(kids, ["path", "preorder"], "left").select(
         "path", "code", "kind", "title",
         F.coalesce(F.transform("k", lambda x: x["code"]), F.array().cast("array<string>")).alias("children"),
-        F.coalesce(F.size("k"), F.lit(0)).cast("int").alias("n_children"),
+        F.when(F.col("k").isNotNull(), F.size("k")).otherwise(F.lit(0)).cast("int").alias("n_children"),
         F.array_sort(F.map_keys("notes")).alias("note_kinds"))

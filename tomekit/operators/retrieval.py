@@ -261,4 +261,4 @@ def assemble_context(queries: DataFrame, hits: DataFrame, chunks: DataFrame) ->
             .select("query_id",
                     F.coalesce(F.array_join(F.transform("bs", lambda x: x["block"]), "\n\n"), F.lit(""))
                     .alias("context"),
-                    F.coalesce(F.size("bs"), F.lit(0)).cast("int").alias("n_hits")))
+                    F.when(F.col("bs").isNotNull(), F.size("bs")).otherwise(F.lit(0)).cast("int").alias("n_hits")))
