@@ -35,6 +35,15 @@ def segment_by_headings(spark: SparkSession, root: str) -> DataFrame:
                                 O.CODING_HEADINGS)
     manuals = O.heading_segments(lines.filter(F.col("path").rlike(r"^guidelines/[0-9]+/[^/]*\.json$")),
                                  O.MANUAL_HEADINGS)
+    # Manual bodies carry only section headings; chapter and part come from the citation (2A1.1: 2, A).
+    cite = F.regexp_extract("heading", r"^§([0-9])([A-Z])", 0)
+    derived = F.when(cite != "", F.array(
+        F.concat(F.lit("Chapter "), F.regexp_extract("heading", r"^§([0-9])", 1)),
+        F.concat(F.lit("Part "), F.regexp_extract("heading", r"^§[0-9]([A-Z])", 1))))
+    path = F.when(derived.isNotNull() & (F.size("heading_path") == 1),
+                  F.concat(derived, F.col("heading_path"))).otherwise(F.col("heading_path"))
+    manuals = (manuals.withColumn("heading_path", path)
+               .withColumn("context_header", F.array_join("heading_path", " > ")))
     return coding.unionByName(manuals)
 
 
