@@ -99,3 +99,15 @@ def test_derived_tables_build_once_per_source_version(spark):
     spark.createDataFrame([(3,)], "x int").write.parquet(f"{folder}/v2")
     c = derived_table(spark, "doubled", spark.read.parquet(f"{folder}/v2"), build)
     assert len(calls) == 2 and [r.y for r in c.collect()] == [6]
+
+
+def test_cohort_build_writes_dataset_and_summary(spark, sf001):
+    from tomekit.plans import cohort
+    out = tempfile.mkdtemp(prefix="cohort-")
+    dry = cohort.run_cohort_build(spark, sf001, f"{out}/data", f"{out}/dry.json", dry_run=True)
+    assert dry["output_path"] is None and dry["final_rows"] >= 0
+    real = cohort.run_cohort_build(spark, sf001, f"{out}/data", f"{out}/summary.json", mode="overwrite")
+    written = spark.read.parquet(f"{out}/data")
+    assert written.count() == real["final_rows"] == real["unique_hadm_ids"]
+    with open(f"{out}/summary.json", encoding="utf-8") as fh:
+        assert json.load(fh)["output_path"] == f"{out}/data"
