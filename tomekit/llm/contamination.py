@@ -86,10 +86,7 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10,
             F.array().cast("array<int>"))
         whole = _once(grams, lambda found: F.filter(places, lambda i: F.arrays_overlap(F.slice(found, i, run), F.col("met"))))
         parts = [F.transform(whole, lambda i: _span(words, i, window))]
-        for n in short:
-            parts.append(F.when(F.size(words) >= n, F.transform(F.sequence(F.lit(1), F.size(words) - n + 1),
-                                                                lambda i, n=n: _span(words, i, n)))
-                         .otherwise(F.array().cast("array<struct<place:int,length:int,span:bigint>>")))
+        parts += [_placed(words, n) for n in short]
         return F.concat(*parts)
 
     spans = (docs.join(_small(met), "doc_id")
@@ -107,6 +104,13 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
+def _placed(words: Column, length: int) -> Column:
+    """All runs of ``length`` words with their places."""
+    places = F.sequence(F.lit(1), F.size(words) - length + 1)
+    return F.when(F.size(words) >= length, F.transform(places, lambda i: _span(words, i, length))).otherwise(
+        F.array().cast("array<struct<place:int,length:int,span:bigint>>"))
+
+
 def _span(words: Column, place: Column, length: int) -> Column:
     return F.struct(place.alias("place"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, place, length)).alias("span"))
 

@@ -57,7 +57,7 @@ def _features(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(docs), (np.concatenate(found) & np.uint64(FEATURES - 1)).astype(np.int64)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000, size: int = 32 << 20, alpha: float = 3.0,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 8_000, size: int = 20 << 20, alpha: float = 3.0,
                  beta: float = 1.0, l1: float = 3.0, l2: float = 0.0, id_col: str = "doc_id",
                  text_col: str = "text") -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents (``labels``: ``id_col``, ``label`` 0 or 1).
@@ -70,7 +70,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000, size: i
         doc, feature = _features(*word_hashes(data, offsets, _WORDS))
         pairs = np.unique(doc * FEATURES + feature)
         cuts = np.searchsorted(pairs, np.arange(1, end - first) * FEATURES)
-        examples += list(zip(np.split(pairs % FEATURES, cuts), label[first:end]))
+        examples += list(zip(np.split((pairs % FEATURES).astype(np.int32), cuts), label[first:end]))
     z, n = np.zeros(FEATURES), np.zeros(FEATURES)
     bias_z = bias_n = bias = 0.0
     order = np.random.default_rng(7)
