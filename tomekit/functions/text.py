@@ -81,6 +81,15 @@ def empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
+def parse_json(c) -> Column:
+    """The text as one JSON value (a variant), null if anything else stands before or behind it.
+
+    ``try_parse_json`` stops after the first value; as a member of an object the whole text has to be one.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), col(c), F.lit(',"whole":true}')))
+    return F.when(F.try_variant_get(whole, "$.whole", "boolean"), F.try_variant_get(whole, "$.value", "variant"))
+
+
 def sha1_hex(c) -> Column:
     return F.sha1(F.encode(col(c), "UTF-8"))
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomekit.functions.text import code_alnum, empty_strings, is_blank, md5_hex, strip_ws
+from tomekit.functions.text import code_alnum, empty_strings, is_blank, md5_hex, parse_json, strip_ws
 from tomekit.sources.tables import require_columns
 
 INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -35,11 +35,11 @@ def parse_json_object(text) -> Column:
     """The text as a JSON object (variant), else the span from the first ``{``
     to the last ``}`` as an object, else null."""
     t = F.col(text) if isinstance(text, str) else text
-    whole = F.try_parse_json(t)
+    whole = parse_json(t)
     first = F.instr(t, "{")
     last = F.length(t) - F.instr(F.reverse(t), "}") + 1
     span = F.when((first > 0) & (F.instr(t, "}") > 0) & (last >= first),
-                  F.try_parse_json(t.substr(first, last - first + 1)))
+                  parse_json(t.substr(first, last - first + 1)))
     return F.when(_is_object(whole), whole).when(_is_object(span), span)
 
 
@@ -97,7 +97,7 @@ def normalize_expected(expected) -> Column:
     comma, line break, semicolon or bar is split on them; otherwise one code.
     """
     e = F.col(expected) if isinstance(expected, str) else expected
-    parsed = F.try_parse_json(e)
+    parsed = parse_json(e)
     as_list = F.when(F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False)),
                      F.try_variant_get(parsed, "$", "array<string>"))
     split = F.when(e.rlike(r"[,\n\r;|]"),

@@ -11,10 +11,12 @@ index entries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomekit.functions.text import strip_ws
+from tomekit.functions.text import parse_json, strip_ws
 
 CODING_GUIDELINES = "icd/2019/guidelines.json"
 GUIDELINE_MANUALS = r"^guidelines/[0-9]+/[^/]*\.json$"
@@ -84,78 +86,69 @@ def statute_cross_reference(lines: DataFrame) -> DataFrame:
     return kept.select("path", "edition", "statute_citation", "guideline_sections").distinct()
 
 
-def normalize_citation(c) -> Column:
-    """Section signs and NUL removed, lower case, every run outside ``a-z0-9`` deleted."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(F.regexp_replace(col, "[§\u0000]", "")), "[^a-z0-9]+", "")
+def citation_key(citation: Column) -> Column:
+    """Lower-case ASCII letters and digits of a citation, nothing else."""
+    return F.regexp_replace(F.lower(citation), "[^a-z0-9]", "")
 
 
-# '<title> USC <section>' with optional dots and section signs, any case.
-USC_PATTERN = r"(?i)([0-9]+)\s*u\.?s\.?c\.?\s*§*\s*([0-9]+[a-zA-Z]*)"
-# A request naming the USC or a section sign is structured: no substring matching.
-STRUCTURED_PATTERN = r"(?i)u\.?s\.?c\.?|§"
+def _marked(request: Column) -> Column:
+    """The request in lower case, with ``<usc>`` for the code's name and one space for spaces and section signs."""
+    named = F.regexp_replace(F.lower(request), "u[.]?s[.]?c[.]?", " <usc> ")
+    return F.regexp_replace(F.translate(named, "§", " "), "(?U)\\s+", " ")
 
 
 def citation_variants(request: Column) -> Column:
-    """Lookup variants of a request in order: as given, without parenthesized
-    parts, and for a ``<title> USC <section>`` request the canonical citation
-    and the section alone.  Empty and repeated (normalized) variants drop."""
-    no_parens = strip_ws(F.regexp_replace(F.regexp_replace(request, r"\([^)]*\)", ""), r"\s+", " "))
-    has_usc = request.rlike(USC_PATTERN)
-    title = F.regexp_extract(request, USC_PATTERN, 1)
-    section = F.regexp_extract(request, USC_PATTERN, 2)
-    canonical = F.when(has_usc, F.concat(title, F.lit(" U.S.C. § "), section))
-    alone = F.when(has_usc, section)
-    raw = F.array(request, no_parens, canonical, alone)
-    normed = F.transform(raw, lambda v: normalize_citation(v))
-    kept = F.filter(normed, lambda v, i: v.isNotNull() & (v != "")
-                    & (F.array_position(normed, v) == i + 1))
-    return kept
+    """Keys under which a request is looked up, best first: all of it, without what stands in parentheses, and for a
+    numbered title of the United States Code the title with its section, then the section alone."""
+    parts = F.split(_marked(request), "<usc>")
+    title = F.regexp_extract(F.get(parts, 0), "([0-9]+) $", 1)
+    section = F.regexp_extract(F.get(parts, 1), "^ ([0-9]+[a-z]*)", 1)
+    cited = (title != "") & (section != "")
+    keys = F.array(citation_key(request), citation_key(F.regexp_replace(request, "[(][^)]*[)]", "")),
+                   F.when(cited, F.concat(title, F.lit("usc"), section)), F.when(cited, section))
+    return F.array_distinct(F.filter(keys, lambda key: key != ""))
+
+
+def _part_of(text: str, length: int) -> Callable[[Column], Column]:
+    return lambda start: F.substring(F.col(text), start, F.lit(length))
 
 
 def match_citations(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Best matches of each request in each edition's statutory index.
 
-    Tiers: 1 exact, 2 prefix not followed by a digit, 3 substring (only for
-    requests without a USC or section sign).  For each (request, edition) the
-    first tier, then first variant, with any hit wins, with all its entries.
+    Tiers: 1 the whole entry, 2 its beginning if no digit follows, 3 any part of
+    it (only for requests that name neither the code nor a section sign).  For
+    each (request, edition) the first tier, then the first variant, with any
+    match wins, with all its entries.
     """
-    req = requests.select("request").distinct()
-    variants = req.select("request", F.posexplode(citation_variants(F.col("request"))).alias("pos", "v")) \
-        .select("request", (F.col("pos") + 1).cast("int").alias("variant_no"), "v",
-                (~F.col("request").rlike(STRUCTURED_PATTERN)).alias("sub_ok"))
+    wanted = requests.select("request").distinct().select(
+        "request", (~_marked(F.col("request")).contains("<usc>") & ~F.col("request").contains("§")).alias("loose"),
+        F.posexplode(citation_variants(F.col("request"))).alias("place", "key"))
     entries = (index.groupBy("edition", "statute_citation")
-               .agg(F.array_sort(F.collect_list(F.struct("path", "guideline_sections"))).alias("g"))
-               .select("edition", "statute_citation",
-                       F.array_distinct(F.flatten(F.transform("g", lambda x: x["guideline_sections"])))
-                       .alias("guideline_sections"),
-                       normalize_citation("statute_citation").alias("e")))
-    n = F.length("e")
-    prefixes = entries.select("*", F.explode(F.sequence(F.lit(1), n)).alias("k")).select(
-        "*", F.substring("e", 1, F.col("k")).alias("key"),
-        F.substring("e", F.col("k") + 1, 1).alias("next"))
-    exact = prefixes.filter(F.col("k") == n).select("edition", "statute_citation", "guideline_sections", "key",
-                                                    F.lit(1).alias("tier"))
-    prefix = prefixes.filter((F.col("k") < n) & ~F.col("next").rlike("[0-9]")).select(
-        "edition", "statute_citation", "guideline_sections", "key", F.lit(2).alias("tier"))
-    subs = (entries.select("*", F.explode(F.sequence(F.lit(1), n)).alias("i"))
-            .select("*", F.explode(F.sequence(F.lit(1), n - F.col("i") + 1)).alias("len"))
-            .select("edition", "statute_citation", "guideline_sections",
-                    F.substring("e", F.col("i"), F.col("len")).alias("key"), F.lit(3).alias("tier"))
-            .distinct())
-    keyed = exact.unionByName(prefix).unionByName(subs)
-    hits = variants.join(keyed, variants["v"] == keyed["key"]).filter(
-        (F.col("tier") < 3) | F.col("sub_ok"))
-    best = hits.groupBy("request", "edition").agg(F.min(F.struct("tier", "variant_no")).alias("b"))
-    chosen = (hits.join(best, ["request", "edition"])
-              .filter((F.col("tier") == F.col("b.tier")) & (F.col("variant_no") == F.col("b.variant_no"))))
-    return chosen.select("request", "edition", "statute_citation", "tier", "variant_no",
-                         "guideline_sections").distinct()
+               .agg(F.array_sort(F.collect_list(F.struct("path", "guideline_sections"))).alias("by_path"))
+               .select("edition", "statute_citation", citation_key(F.col("statute_citation")).alias("entry"), F.array_distinct(
+                   F.flatten(F.transform("by_path", lambda g: g["guideline_sections"]))).alias("guideline_sections")))
+    # Keys meet the beginnings of entries; only keys that may stand anywhere meet parts, and only parts of their lengths.
+    lengths = [r[0] for r in wanted.filter("loose").select(F.length("key")).distinct().collect()]
+    size = F.length("entry")
+    met_on = F.transform(F.sequence(F.lit(1), size), lambda n: F.left("entry", n))
+    for length in lengths:
+        met_on = F.concat(met_on, F.when(size >= length, F.transform(
+            F.sequence(F.lit(1), size - length + 1), _part_of("entry", length))).otherwise(F.array().cast("array<string>")))
+    met = wanted.join(entries.withColumn("key", F.explode(F.array_distinct(met_on))), "key")
+    after = F.substring(F.col("entry"), F.length("key") + 1, F.lit(1))
+    tier = (F.when(F.col("entry") == F.col("key"), 1)
+            .when(F.col("entry").startswith(F.col("key")) & ~after.between("0", "9"), 2)
+            .when(F.col("loose") & F.col("entry").contains(F.col("key")), 3))
+    hits = met.withColumn("tier", tier).filter("tier is not null").withColumn("variant_no", F.col("place") + 1)
+    best = hits.groupBy("request", "edition").agg(F.min(F.struct("tier", "variant_no")).alias("best"))
+    return (hits.join(best, ["request", "edition"]).filter(F.struct("tier", "variant_no") == F.col("best"))
+            .select("request", "edition", "statute_citation", "tier", "variant_no", "guideline_sections"))
 
 
 def charged_statutes(sources: DataFrame) -> DataFrame:
     """Distinct statute strings of the charge lists (invalid JSON ignored)."""
-    items = F.try_variant_get(F.try_parse_json("charges_or_offense_json"), "$", "array<variant>")
+    items = F.try_variant_get(parse_json("charges_or_offense_json"), "$", "array<variant>")
     text = F.coalesce(F.try_variant_get(F.col("item"), "$.statute", "string"),
                       F.when(F.schema_of_variant(F.col("item")) == "STRING",
                              F.try_variant_get(F.col("item"), "$", "string")))

@@ -131,19 +131,21 @@ def expand_terms(terms: DataFrame, max_children: int = 40, max_coded: int = 80)
 
 
 def browse_terms(requests: DataFrame, terms: DataFrame, offset: int = 0, limit: int = 50,
-                 max_prefix: int = 3) -> DataFrame:
+                 key_length: int = 3) -> DataFrame:
     """Main terms of a letter whose lower-case title starts with the request
     prefix, ranked in document order and paged by ``offset``/``limit``.
 
-    ``requests`` has ``letter`` and ``prefix`` (at most ``max_prefix`` chars).
+    ``requests`` has ``letter`` and ``prefix`` of any length; terms and requests
+    meet on the prefix's first ``key_length`` characters.
     """
     mains = valid(terms).filter(F.col("level") == 0).select(
         F.upper("letter").alias("L"), "path", "preorder", "title", "code", "child_count")
     keyed = mains.select(
-        "*", F.explode(F.transform(F.sequence(F.lit(0), F.least(F.length("title"), F.lit(max_prefix))),
-                                   lambda n: F.substring(F.lower("title"), 1, n))).alias("prefix"))
-    req = requests.select("letter", "prefix", F.upper("letter").alias("L")).distinct()
-    cands = req.join(keyed, ["L", "prefix"])
+        "*", F.explode(F.transform(F.sequence(F.lit(0), F.least(F.length("title"), F.lit(key_length))),
+                                   lambda n: F.substring(F.lower("title"), 1, n))).alias("key"))
+    req = requests.select("letter", "prefix", F.upper("letter").alias("L"),
+                          F.substring(F.lower("prefix"), 1, key_length).alias("key")).distinct()
+    cands = req.join(keyed, ["L", "key"]).filter(F.lower("title").startswith(F.lower("prefix")))
     totals = cands.groupBy("letter", "prefix").agg(F.count("*").cast("int").alias("total"))
     ranked = top_per_group(cands, ["letter", "prefix"], [F.col("path"), F.col("preorder")], offset + limit, "rank")
     return (ranked.filter(F.col("rank") > offset).join(totals, ["letter", "prefix"])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tomekit.functions.text import is_blank
+from tomekit.functions.text import is_blank, parse_json
 from tomekit.session import checkpoint_dir
 
 PREDICTION_SCHEMA = T.StructType([
@@ -141,8 +141,8 @@ def pending_requests(requests: DataFrame, stored: DataFrame | None) -> DataFrame
 
 def replace_case_facts(artifact_json: Column, facts_json: Column) -> Column:
     """Artifact JSON with its ``case_facts`` replaced by a second-stage list."""
-    doc = F.try_variant_get(F.try_parse_json(artifact_json), "$", "map<string,variant>")
-    facts = F.try_variant_get(F.try_parse_json(facts_json), "$.case_facts", "variant")
+    doc = F.try_variant_get(parse_json(artifact_json), "$", "map<string,variant>")
+    facts = F.try_variant_get(parse_json(facts_json), "$.case_facts", "variant")
     kept = F.map_filter(doc, lambda k, v: k != "case_facts")
     return F.to_json(F.map_concat(kept, F.create_map(F.lit("case_facts"), facts)))
 

@@ -33,16 +33,24 @@ CHAPTER_WORDS = ["ONE", "TWO", "THREE", "FOUR", "FIVE", "SIX", "SEVEN", "EIGHT",
 
 # A guideline citation: section such as 2B1.1 and optional subsections such as (b)(1).
 CITATION = r"§?\s*([0-9][A-Z][0-9]+\.[0-9]+)((?:\([A-Za-z0-9]+\))*)"
+GUIDELINE_MANUALS = r"^guidelines/[0-9]+/[^/]*\.json$"
 SECTION_LINE = r"^§([0-9][A-Z][0-9]+\.[0-9]+)\.?(\s+(.*))?$"
 
-CONTENTS_MARKER = r"^(Section [IVXL]+\.|[A-Z]\.|[0-9]+\.|[a-z]\.|\([0-9]+\)|\([a-z]\))"
+CONTENTS_MARKER = r"^(Section [IVXL]+\.|Appendix [A-Z0-9]+\.?|[A-Z]\.|[0-9]+\.|[a-z]\.|\(?[0-9]+\)|\(?[a-z]\))"
+
+
+def one_manual_per_edition(lines: DataFrame) -> DataFrame:
+    """Lines of one guideline manual of each edition: ``manual.json`` if there is one, else the first path."""
+    manual = lines.filter(F.col("path").rlike(GUIDELINE_MANUALS))
+    chosen = manual.groupBy("edition").agg(F.min_by("path", F.struct(~F.col("path").endswith("/manual.json"), "path")).alias("path"))
+    return manual.join(chosen.select("path"), "path", "left_semi")
 
 
 def marker_level(marker: Column) -> Column:
     """Outline level 1-6 from a marker's shape."""
-    return (F.when(marker.rlike(r"^Section [IVXL]+\.$"), 1).when(marker.rlike(r"^[A-Z]\.$"), 2)
+    return (F.when(marker.rlike(r"^(Section|Appendix) "), 1).when(marker.rlike(r"^[A-Z]\.$"), 2)
             .when(marker.rlike(r"^[0-9]+\.$"), 3).when(marker.rlike(r"^[a-z]\.$"), 4)
-            .when(marker.rlike(r"^\([0-9]+\)$"), 5).when(marker.rlike(r"^\([a-z]\)$"), 6))
+            .when(marker.rlike(r"^\(?[0-9]+\)$"), 5).when(marker.rlike(r"^\(?[a-z]\)$"), 6))
 
 
 def _level_of(text: Column, rules: Sequence[tuple[int, str]]) -> Column:
@@ -121,7 +129,7 @@ def guideline_sections(lines: DataFrame, max_title_lines: int = 2) -> DataFrame:
     citation (a continuation on another page) merges into the same section as
     a new block.
     """
-    manual = lines.filter(F.col("path").rlike(r"^guidelines/[0-9]+/[^/]*\.json$"))
+    manual = one_manual_per_edition(lines)
     staged = manual.withColumn("t", strip_ws("line")).filter(F.col("t") != "")
     rest = F.regexp_extract("t", SECTION_LINE, 3)
     is_cite = F.col("t").rlike(SECTION_LINE) & ((rest == "") | rest.rlike(r"^[A-Z\[]"))
@@ -234,43 +242,41 @@ def outline_aliases(entries: DataFrame, levels: int = 6) -> DataFrame:
                           .alias("entry_id"))
 
 
-def slice_by_contents(lines: DataFrame, entries: DataFrame, max_lines: int = 4) -> DataFrame:
-    """Body text of each contents entry.
+def slice_by_contents(lines: DataFrame, entries: DataFrame, numbers: DataFrame, max_lines: int = 4) -> DataFrame:
+    """Body text of each contents entry; ``status`` is ``found``, or ``not_found`` with null text.
 
     A title is found as 1 to ``max_lines`` consecutive non-blank lines of one
-    page at or after the entry's target page (white space collapsed, case
-    kept); the first such place wins.  The text runs until the next found
-    entry of the same or a higher level.
+    page whose printed number (``numbers``: ``path, page_no, page_number``; the
+    position if none is printed) is at least the entry's target page (white
+    space collapsed, case ignored); the first such place wins.  The text runs
+    until the next entry of the same or a higher level, and to the end if that
+    one isn't found.
     """
     key = lambda c: F.lower(collapse_ws(c))
     body = (lines.join(entries.select("path").distinct(), "path", "left_semi")
             .withColumn("t", strip_ws("line")).filter(F.col("t") != ""))
     w = Window.partitionBy("path", "page_no").orderBy("line_no")
-    grams = body.select("path", "page_no", "line_no", "t",
-                        *[F.lead("t", i).over(w).alias(f"n{i}") for i in range(1, max_lines)])
-    unmarked = lambda c: F.regexp_replace(c, CONTENTS_MARKER + r"\s+", "")
-    ngram_rows = grams.select("path", "page_no", "line_no", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("n"), key(f(F.concat_ws(" ", "t", *[f"n{i}" for i in range(1, n)]))).alias("k"),
-                 F.lit(n).alias("len"))
-        for n in range(1, max_lines + 1) for f in (lambda c: c, unmarked)])).alias("g")).filter(F.col("g.k").isNotNull())
-    ngram_rows = ngram_rows.select("path", "page_no", "line_no", F.col("g.k").alias("k"), F.col("g.len").alias("len"))
-    ent = entries.withColumn("k", key(F.col("title")))
-    found = (ent.join(ngram_rows, ["path", "k"]).filter(F.col("page_no") >= F.col("target_page"))
-             .groupBy("path", "entry_no", "level", "title")
-             .agg(F.min(F.struct("line_no", "len")).alias("at"))
-             .select("path", "entry_no", "level", "title", F.col("at.line_no").alias("start_line"),
-                     F.col("at.len").alias("title_lines")))
-    starts = body.join(found.select("path", F.col("start_line").alias("line_no"), "entry_no", "level"),
-                       ["path", "line_no"], "left")
-    levels = 6
-    carried = _carry(starts.withColumn("ent", F.col("entry_no").cast("string")), "level", "ent", levels, prefix="e")
-    owned = carried.select("path", "line_no", "t", F.explode(F.array(*[F.col(f"e{i}") for i in range(1, levels + 1)]))
-                           .alias("entry")).filter(F.col("entry").isNotNull())
-    texts = owned.groupBy("path", F.col("entry").cast("int").alias("entry_no")).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "t"))).alias("ls"))
-    return (found.join(texts, ["path", "entry_no"])
-            .select("path", "entry_no", "level", "title", "start_line",
-                    F.array_join(F.transform(F.slice("ls", 1, 1 << 20), lambda x: x["t"]), "\n").alias("text")))
+    following = body.select("path", "page_no", "line_no", "t",
+                            *[F.lead("t", i).over(w).alias(f"n{i}") for i in range(1, max_lines)])
+    joined = [F.concat_ws(" ", "t", *[f"n{i}" for i in range(1, n)]) for n in range(1, max_lines + 1)]
+    plain = [F.regexp_replace(text, CONTENTS_MARKER + r"\s+", "") for text in joined]
+    titles = (following.select("path", "page_no", "line_no", F.explode(F.array(*map(key, joined + plain))).alias("k"))
+              .join(numbers, ["path", "page_no"], "left").withColumn("page", F.coalesce("page_number", "page_no")))
+    ent = entries.select("path", "entry_no", F.coalesce("level", F.lit(7)).alias("depth"), "level", "title", "target_page")
+    starts = (ent.withColumn("k", key(F.col("title"))).join(titles, ["path", "k"]).filter(F.col("page") >= F.col("target_page"))
+              .groupBy("path", "entry_no").agg(F.min("line_no").alias("start_line")))
+    later = ent.select("path", F.col("entry_no").alias("next_no"), F.col("depth").alias("next_depth"))
+    bounds = (ent.join(later, "path").filter("next_no > entry_no and next_depth <= depth")
+              .groupBy("path", "entry_no").agg(F.min("next_no").alias("next_no"))
+              .join(starts.select("path", F.col("entry_no").alias("next_no"), F.col("start_line").alias("end_line")), ["path", "next_no"]))
+    spans = ent.join(starts, ["path", "entry_no"], "left").join(bounds.drop("next_no"), ["path", "entry_no"], "left")
+    inside = (F.col("line_no") >= F.col("start_line")) & (F.col("end_line").isNull() | (F.col("end_line") <= F.col("start_line"))
+                                                         | (F.col("line_no") < F.col("end_line")))
+    texts = (spans.join(body.select("path", "line_no", "t"), "path").filter(inside).groupBy("path", "entry_no")
+             .agg(F.array_sort(F.collect_list(F.struct("line_no", "t"))).alias("ls")))
+    return spans.join(texts, ["path", "entry_no"], "left").select(
+        "path", "entry_no", "level", "title", F.when(F.col("ls").isNull(), "not_found").otherwise("found").alias("status"),
+        "start_line", F.array_join(F.transform("ls", lambda x: x["t"]), "\n").alias("text"))
 
 
 def contents_tree(lines: DataFrame) -> DataFrame:
@@ -280,7 +286,7 @@ def contents_tree(lines: DataFrame) -> DataFrame:
     section citation.  Chapter numbers may be written as words (ONE to TEN).
     Wrapped subheading titles are joined; page numbers are stripped.
     """
-    manual = lines.filter(F.col("path").rlike(r"^guidelines/[0-9]+/[^/]*\.json$")).withColumn("t", strip_ws("line"))
+    manual = one_manual_per_edition(lines).withColumn("t", strip_ws("line"))
     first_body = (manual.filter(F.col("t").rlike(SECTION_LINE)).groupBy("path")
                   .agg(F.min("page_no").alias("body_page")))
     toc = manual.join(first_body, "path").filter((F.col("page_no") < F.col("body_page")) & (F.col("t") != ""))
@@ -391,18 +397,17 @@ def link_citations(texts: DataFrame, sections: DataFrame, before: int = 80, afte
     ``after`` characters); without one, the whole section.  A text without a
     citation is ``unsupported_query``; an unknown section ``section_not_found``.
     """
-    sec = F.regexp_extract("text", CITATION, 1)
-    sub = F.regexp_extract("text", CITATION, 2)
+    sec = F.upper(F.regexp_extract("text", "(?i)" + CITATION, 1))
+    sub = F.regexp_extract("text", "(?i)" + CITATION, 2)
     parsed = texts.select("text_id", "edition", "text", F.when(sec != "", sec).alias("section"),
                           F.when(sub != "", sub).alias("subsection"))
     first_sub = F.regexp_extract(F.col("subsection"), r"^(\([A-Za-z0-9]+\))", 1)
     j = parsed.join(sections.select("edition", F.col("citation").alias("section"), F.col("text").alias("section_text")),
                     ["edition", "section"], "left")
     pos = F.instr(F.col("section_text"), first_sub)
+    begin = F.greatest(F.lit(1), pos - before)
     excerpt = (F.when(F.col("subsection").isNull(), F.col("section_text"))
-               .when(pos > 0, F.expr(f"substring(section_text, greatest(1, instr(section_text, "
-                                     f"regexp_extract(subsection, '^(\\\\([A-Za-z0-9]+\\\\))', 1)) - {before}), "
-                                     f"{before} + {after})"))
+               .when(pos > 0, F.substring(F.col("section_text"), begin, pos + after - begin))
                .otherwise(F.substring("section_text", 1, after)))
     status = (F.when(F.col("section").isNull(), "unsupported_query")
               .when(F.col("section_text").isNull(), "section_not_found").otherwise("ok"))

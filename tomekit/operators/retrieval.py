@@ -47,6 +47,13 @@ def searchable_chunks(chunks: DataFrame, text_cols: Sequence[str]) -> DataFrame:
             .select("chunk_id", F.col("c.edition").alias("edition"), F.col("c.text").alias("text")))
 
 
+def newest_per_id(chunks: DataFrame) -> DataFrame:
+    """One chunk per ``chunk_id``: the one with the highest ordinal, then the highest edition."""
+    order = [F.col(c) for c in ("ordinal", "edition", "source_year") if c in chunks.columns]
+    return (chunks.groupBy("chunk_id").agg(F.max_by(F.struct(*chunks.columns), F.struct(*order, "text")).alias("c"))
+            .select("c.*"))
+
+
 def build_postings(docs: DataFrame) -> DataFrame:
     """Postings ``term, chunk_id, tf, doc_len, edition`` of tokenized chunks."""
     toks = docs.select("chunk_id", "edition", word_tokens("text").alias("toks"))

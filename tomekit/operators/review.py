@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tomekit.functions.text import collapse_ws, is_blank, strip_ws
+from tomekit.functions.text import collapse_ws, is_blank, parse_json, strip_ws
 from tomekit.sources.tables import require_columns
 
 # Phrases whose presence in a case fact leaks the label (the offense level
@@ -66,7 +66,7 @@ def parsed_artifacts(artifacts: DataFrame) -> DataFrame:
     """Distinct artifact rows whose JSON is an object, with ``doc`` (variant),
     ``docket`` (trimmed id) and ``version`` (null as 0)."""
     require_columns(artifacts, ARTIFACT_COLUMNS, "review_artifacts")
-    doc = F.try_parse_json("artifact_json")
+    doc = parse_json("artifact_json")
     return (artifacts.distinct()
             .withColumn("doc", doc)
             .filter(F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)))
@@ -136,7 +136,7 @@ def artifact_records(artifacts: DataFrame) -> DataFrame:
     """Artifact JSON projected to table columns, flagging stored values that
     disagree with it."""
     require_columns(artifacts, ARTIFACT_COLUMNS, "review_artifacts")
-    doc = F.try_parse_json("artifact_json")
+    doc = parse_json("artifact_json")
     rows = artifacts.distinct().withColumn("doc", doc).withColumn(
         "json_ok", F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)))
 
@@ -467,7 +467,7 @@ def provenance_json(existing: Column, src: int, dst: int) -> Column:
     ``review_version`` are set (replacing earlier values of those keys).
     """
     variant_map = T.MapType(T.StringType(), T.VariantType())
-    parsed = F.try_parse_json(existing)
+    parsed = parse_json(existing)
     is_obj = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     base = (F.when(is_blank(existing), F.create_map().cast(variant_map))
             .when(is_obj, F.try_variant_get(parsed, "$", "map<string,variant>"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekit.functions.ranking import grouped_rank, top_per_group
+from tomekit.functions.text import parse_json
 
 
 
@@ -23,7 +24,7 @@ def spans(trace_spans: DataFrame) -> DataFrame:
     span repeated in a later micro-batch is still counted once.
     """
     s = trace_spans.dropDuplicates(["trace_id", "span_id"])
-    attrs = F.try_parse_json("attributes")
+    attrs = parse_json("attributes")
     return s.select(
         "*",
         ((F.col("end_time_unix_nano") - F.col("start_time_unix_nano")) / 1e9).alias("duration_s"),

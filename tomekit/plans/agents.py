@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomekit.functions.text import clean_block_text, code_alnum, strip_ws
+from tomekit.functions.text import clean_block_text, code_alnum, parse_json, strip_ws
 from tomekit.operators import guidelines as G
 from tomekit.operators import hierarchy as H
 from tomekit.operators import inference as I
@@ -96,7 +96,7 @@ def manual_tools(spark: SparkSession, root: str, edition: int = 2019) -> dict:
 
     def browse(req: DataFrame) -> DataFrame:
         r = keyed(req).withColumn("letter", F.upper(F.substring(strip_ws("query"), 1, 1))) \
-            .withColumn("prefix", F.lower(F.substring(strip_ws("query"), 1, 3)))
+            .withColumn("prefix", F.lower(strip_ws("query")))
         hits = H.browse_terms(r.select("letter", "prefix").distinct(), terms, 0, 50)
         agg = hits.groupBy("letter", "prefix").agg(F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "title"))), lambda x: x["title"]), "; ").alias("result"))
@@ -132,22 +132,23 @@ def manual_tools(spark: SparkSession, root: str, edition: int = 2019) -> dict:
 
 def recorded_actions(trace_spans: DataFrame) -> DataFrame:
     """Every recorded round of the agent traces as policy actions: round k
-    holds the tool calls of the trace's k-th model turn; a turn without calls
-    answers with its text."""
+    holds the tool calls of the trace's k-th model turn, and a trace's last turn
+    answers with its text if it calls nothing.  Earlier turns of text alone are
+    rounds without an action."""
     turns = TR.flatten_messages(trace_spans)
     sp = TR.spans(trace_spans).filter(F.col("span_type") == "CHAT_MODEL").select(
         "trace_id", "span_id",
         F.transform(F.coalesce(F.try_variant_get("attrs", "$.outputs.tool_calls", "array<variant>"),
                                F.array().cast("array<variant>")),
                     lambda c: F.struct(F.try_variant_get(c, "$.name", "string").alias("tool"),
-                                       F.try_variant_get(F.try_parse_json(F.try_variant_get(c, "$.args", "string")),
+                                       F.try_variant_get(parse_json(F.try_variant_get(c, "$.args", "string")),
                                                          "$.query", "string").alias("query"))).alias("calls"))
     recorded = turns.join(sp, ["trace_id", "span_id"]).select(
-        F.col("trace_id").alias("case_id"), F.col("turn_no").alias("step"), "text", "calls")
+        F.col("trace_id").alias("case_id"), F.col("turn_no").alias("step"), "text", "calls", "is_answer")
     tool_rows = recorded.select("case_id", "step", F.explode("calls").alias("c")).select(
         "case_id", "step", F.lit("tool").alias("action"), F.col("c.tool").alias("tool"),
         F.col("c.query").alias("query"), F.lit(None).cast("string").alias("answer"))
-    answer_rows = recorded.filter(F.size("calls") == 0).select(
+    answer_rows = recorded.filter(F.col("is_answer") & (F.size("calls") == 0)).select(
         "case_id", "step", F.lit("answer").alias("action"), F.lit(None).cast("string").alias("tool"),
         F.lit(None).cast("string").alias("query"), F.coalesce("text", F.lit("")).alias("answer"))
     return tool_rows.unionByName(answer_rows)

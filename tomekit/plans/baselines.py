@@ -38,13 +38,13 @@ def _context(queries: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
     and the numbered context block per query."""
     docs = chunks.select("chunk_id", F.col("source_year").alias("edition"), F.col("ordinal"),
                          F.concat_ws(" ", "chunk_title", "text").alias("text"))
-    docs = _stored(docs.dropDuplicates(["chunk_id"]))
+    docs = _stored(RT.newest_per_id(docs))
     keyword = RT.bm25_top_k(queries, _stored(RT.build_postings(docs)), k)
     vector = RT.vector_top_k(RT.hashed_vectors(queries, "query_id"), RT.hashed_vectors(docs, "chunk_id"), k)
     hits = RT.reciprocal_rank_fusion(keyword, vector, k=k)
     block = F.concat(F.lit("["), F.col("rank").cast("string"), F.lit("] "), F.col("chunk_title"), F.lit("\n"),
                      F.col("text"))
-    ctx = (hits.join(chunks.select("chunk_id", "chunk_title", "text").dropDuplicates(["chunk_id"]), "chunk_id")
+    ctx = (hits.join(RT.newest_per_id(chunks).select("chunk_id", "chunk_title", "text"), "chunk_id")
            .groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", block.alias("b")))).alias("bs")))
     return (queries.select("query_id").join(ctx, "query_id", "left")
             .select("query_id", F.coalesce(F.array_join(F.transform("bs", lambda x: x["b"]), "\n\n"), F.lit(""))
@@ -104,7 +104,7 @@ def agentic(spark: SparkSession, root: str, policy_factory: Callable[[DataFrame]
     """Search-agent baselines of both domains: every open case advances one tool
     round at a time (``policy_factory(cases)`` builds the policy), then the
     answer is parsed and scored; one summary row per method."""
-    notes = C.sample_cases(spark, root, n=50).select(
+    notes = C.sample_cases(spark, root).select(
         F.concat(F.lit("icd:"), F.col("hadm_id").cast("string")).alias("case_id"),
         F.col("input_text").alias("text"), F.to_json("output_icd_codes").alias("expected"),
         F.lit("icd_agentic_rag").alias("method"))

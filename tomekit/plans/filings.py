@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tomekit.operators import filings as FL
+from tomekit.session import checkpoint_dir
 from tomekit.sources.tables import table
 
 
@@ -32,7 +35,7 @@ def pack_blocks(spark: SparkSession, root: str, max_chars: int = 12000) -> DataF
     return FL.pack_texts(bundle_filings(spark, root), "docket_key", "summary", max_chars)
 
 
-def export_filing_text(spark: SparkSession, root: str,
-                       output_root: str = "/exports/dockets") -> DataFrame:
-    """Manifest of re-extracting every filing from its stored page export."""
-    return FL.export_corpus(_filings(spark, root), None, FL.stored_pages_extractor, output_root)
+def export_filing_text(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Extract every filing from its page export into ``store`` (a new folder by default) and report on each."""
+    store = store or f"{checkpoint_dir(spark)}/filing-text-{uuid.uuid4().hex}"
+    return FL.export_corpus(_filings(spark, root), FL.stored_pages_extractor, store)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tomekit.operators import chunks as CH
 from tomekit.operators import guidelines as G
 from tomekit.operators import outline as O
-from tomekit.operators.retrieval import build_postings
+from tomekit.operators.retrieval import build_postings, newest_per_id
 from tomekit.operators.statutes import keyed_sections
 from tomekit.sources.manuals import paged_json_lines
 from tomekit.sources.tables import table
@@ -71,7 +71,7 @@ def chunk_code_tree(spark: SparkSession, root: str) -> DataFrame:
 def _indexed(chunks: DataFrame) -> DataFrame:
     docs = chunks.select("chunk_id", F.col("source_year").alias("edition"), F.col("ordinal"),
                          F.concat_ws(" ", "chunk_title", "text").alias("text"))
-    postings = build_postings(docs.dropDuplicates(["chunk_id"]))
+    postings = build_postings(newest_per_id(docs))
     terms = postings.groupBy("chunk_id").agg(F.count("*").cast("int").alias("n_terms"),
                                              F.first("doc_len").alias("doc_len"))
     return chunks.join(terms, "chunk_id", "left").select(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomekit.functions.text import strip_ws
+from tomekit.functions.text import parse_json, strip_ws
 from tomekit.operators import guidelines as G
 from tomekit.operators import outline as O
-from tomekit.sources.manuals import paged_json_lines
+from tomekit.sources.manuals import page_numbers, paged_json_lines
 from tomekit.sources.tables import table
 
 
@@ -33,7 +33,7 @@ def segment_by_headings(spark: SparkSession, root: str) -> DataFrame:
     lines = _body_lines(spark, root)
     coding = O.heading_segments(lines.filter(F.col("path").rlike(r"^icd/[0-9]+/guidelines\.json$")),
                                 O.CODING_HEADINGS)
-    manuals = O.heading_segments(lines.filter(F.col("path").rlike(r"^guidelines/[0-9]+/[^/]*\.json$")),
+    manuals = O.heading_segments(O.one_manual_per_edition(lines),
                                  O.MANUAL_HEADINGS)
     # Manual bodies carry only section headings; chapter and part come from the citation (2A1.1: 2, A).
     cite = F.regexp_extract("heading", r"^§([0-9])([A-Z])", 0)
@@ -64,7 +64,8 @@ def outline_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 def slice_by_contents(spark: SparkSession, root: str) -> DataFrame:
     """Body text of each coding-guidelines contents entry, located by its title."""
-    return O.slice_by_contents(_body_lines(spark, root), O.contents_entries(_raw_lines(spark, root)))
+    return O.slice_by_contents(_body_lines(spark, root), O.contents_entries(_raw_lines(spark, root)),
+                               page_numbers(table(spark, root, "manual_files")))
 
 
 def toc_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +96,7 @@ def link_citations(spark: SparkSession, root: str) -> DataFrame:
     steps = arts.select(
         strip_ws("docket_id").alias("docket_id"), F.coalesce("review_version", F.lit(0)).alias("version"),
         F.col("guideline_year").alias("edition"),
-        F.posexplode(F.try_variant_get(F.try_parse_json("artifact_json"), "$.offense_level_steps", "array<variant>"))
+        F.posexplode(F.try_variant_get(parse_json("artifact_json"), "$.offense_level_steps", "array<variant>"))
         .alias("step_no", "step"))
     texts = steps.select(
         F.concat_ws(":", "docket_id", F.col("version").cast("string"), F.col("step_no").cast("string")).alias("text_id"),

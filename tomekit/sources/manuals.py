@@ -74,7 +74,7 @@ def change_list_violations(files: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     revise = (change_list_entries(files)
-              .filter(F.col("label").isin("Revise from", "Revise to") & F.col("code").isNotNull()))
+              .filter((F.col("label") == "Revise to") | (F.col("label") == "Revise from") & F.col("code").isNotNull()))
     w = Window.partitionBy("path").orderBy("line_no")
     seq = revise.select(
         "path", "line_no", "label", "code",
@@ -94,6 +94,13 @@ def change_list_violations(files: DataFrame) -> DataFrame:
     return mismatched.unionByName(unclosed)
 
 
+def page_numbers(files: DataFrame) -> DataFrame:
+    """The printed number of each page of the paged exports: ``path, page_no, page_number`` (null if none)."""
+    pages = F.try_variant_get(F.try_parse_json("content"), "$.pages", "array<variant>")
+    return (files.filter(F.col("media_type") == "application/json").select("path", F.posexplode(pages).alias("pos", "page"))
+            .select("path", (F.col("pos") + 1).alias("page_no"), F.try_variant_get("page", "$.page_number", "int").alias("page_number")))
+
+
 def paged_json_lines(files: DataFrame) -> DataFrame:
     """Explode paged JSON exports into ``path, edition, page_no, line_no, line``.
 
