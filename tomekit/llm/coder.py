@@ -18,18 +18,20 @@ import numpy as np
 
 MAGIC = 0x31584D54
 BLOCK_IDS = 2048
-#: Slots per block for what followed an id and a pair of ids.
-CONTEXTS = 4096
+#: Slots per block for what followed an id and a pair of ids: few enough that those of a whole frame stay in the cache.
+CONTEXT_BITS = 8
+#: Least and greatest trust in a guess, in parts of 2**16.
+DOUBT, FAITH = 256, (1 << 16) - 4096
 ONE = 1 << 16
 _U = np.uint64
 
 
 class _Model:
-    """What all blocks expect next; coding and decoding make the same calls in the same order."""
+    """What all blocks expect next, as places among the distinct ids; coding and decoding make the same calls in the same order."""
 
     def __init__(self, blocks: int):
-        self.base = np.arange(blocks) * CONTEXTS
-        self.after_one, self.after_two = (np.zeros(blocks * CONTEXTS, np.uint32) for _ in range(2))
+        self.base = np.arange(blocks) << CONTEXT_BITS
+        self.after_one, self.after_two = (np.zeros(blocks << CONTEXT_BITS, np.uint32) for _ in range(2))
         self.last = self.before = np.zeros(blocks, np.uint32)
         #: By block and by whether both orders agree: share of right guesses of order 2, and of order 1 among the rest.
         self.trust = np.full((2, blocks * 2), ONE // 4, np.int64)
@@ -38,29 +40,39 @@ class _Model:
     def expect(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(guess of order 2, guess of order 1, and the share of the range that each gets)"""
         one = self.last * np.uint32(2654435761)
-        self.at_one = self.base + (one >> np.uint32(20))
-        self.at_two = self.base + (((one ^ self.before) * np.uint32(2246822519)) >> np.uint32(20))
+        self.at_one = self.base + (one >> np.uint32(32 - CONTEXT_BITS))
+        self.at_two = self.base + (((one ^ self.before) * np.uint32(2246822519)) >> np.uint32(32 - CONTEXT_BITS))
         first, second = self.after_two[self.at_two], self.after_one[self.at_one]
         self.agree = first == second
         self.state = self.row + self.agree
-        high = np.clip(self.trust[0, self.state], 64, ONE - 4096)
-        low = np.where(self.agree, 0, np.clip(self.trust[1, self.state], 64, ONE - 4096) * (ONE - high) >> 16)
+        high = self.trust[0, self.state]
+        low = self.trust[1, self.state] * (ONE - high) >> 16
+        low[self.agree] = 0
         return first, second, high.astype(_U), low.astype(_U)
 
     def learn(self, ids: np.ndarray, hit_two: np.ndarray, hit_one: np.ndarray) -> None:
-        self.trust[0, self.state] += (hit_two * ONE - self.trust[0, self.state]) >> 5
-        self.trust[1, self.state] += np.where(hit_two | self.agree, 0, (hit_one * ONE - self.trust[1, self.state]) >> 5)
+        now = self.trust[0, self.state]
+        self.trust[0, self.state] = now + ((hit_two * (FAITH - DOUBT) + DOUBT - now) >> 5)
+        open_to_one = np.flatnonzero(~(hit_two | self.agree))
+        state = self.state[open_to_one]
+        now = self.trust[1, state]
+        self.trust[1, state] = now + ((hit_one[open_to_one] * (FAITH - DOUBT) + DOUBT - now) >> 5)
         self.after_one[self.at_one] = self.after_two[self.at_two] = ids
         self.before, self.last = self.last, ids
 
 
-def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and their frequencies, at least 1 each, scaled to a total of 2**16 (2**24 for many ids)."""
-    known, count = np.unique(ids, return_counts=True)
+def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids, their frequencies (1 at least, ``_total`` together), and the place of each id among them."""
+    if ids.max() < 1 << 22:  # counting is faster than sorting where ids are as small as those of tokenizers
+        count = np.bincount(ids)
+        known = np.flatnonzero(count)
+        place, count = (np.cumsum(count > 0) - 1)[ids], count[known]
+    else:
+        known, place, count = np.unique(ids, return_inverse=True, return_counts=True)
     total = _total(len(known))
     share = 1 + (count * (total - len(known)) // count.sum())
     share[np.argmax(share)] += total - share.sum()
-    return known.astype("<u4"), share.astype("<u4")
+    return known.astype("<u4"), share.astype("<u4"), place.astype(np.uint32)
 
 
 def _total(distinct: int) -> int:
@@ -72,12 +84,12 @@ def encode(ids: np.ndarray) -> bytes:
     ids = np.ascontiguousarray(ids, np.uint32)
     if not len(ids):
         return np.array([MAGIC, 0, 0], "<u4").tobytes()
-    known, share = _shares(ids)
+    known, share, places = _shares(ids)
     bits = _U(_total(len(known)).bit_length() - 1)
     begin = (np.cumsum(share, dtype=np.uint64) - share)
     blocks = -(-len(ids) // BLOCK_IDS)
-    padded = np.full(blocks * BLOCK_IDS, ids[-1], np.uint32)
-    padded[:len(ids)] = ids
+    padded = np.full(blocks * BLOCK_IDS, places[-1], np.uint32)
+    padded[:len(ids)] = places
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS)[:, :len(ids)].T)
     model, low, width = _Model(blocks), np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
     words = np.zeros((blocks, len(steps) * 3 + 8), "<u2")
@@ -92,7 +104,7 @@ def encode(ids: np.ndarray) -> bytes:
         low += unit * np.where(hit_two, _U(0), np.where(hit_one, high, guessed))
         width = unit * np.where(hit_two, high, np.where(hit_one, next_high, _U(ONE) - guessed))
         rest = np.flatnonzero(~(hit_two | hit_one))
-        place = np.searchsorted(known, now[rest])
+        place = now[rest]
         unit = width[rest] >> bits
         low[rest] += unit * begin[place]
         width[rest] = unit * share[place]
@@ -172,7 +184,7 @@ def decode(frame: bytes) -> np.ndarray:
         place = slots[np.minimum((code[rest] - low[rest]) // unit, _U(len(slots) - 1))]
         low[rest] += unit * begin[place]
         width[rest] = unit * share[place]
-        now[rest] = known[place]
+        now[rest] = place
         model.learn(now, hit_two, hit_one)
         ready = np.flatnonzero(_settled(low, width))
         while len(ready):
@@ -182,4 +194,4 @@ def decode(frame: bytes) -> np.ndarray:
             more = _settled(own_low, own_width)
             low[ready], width[ready] = own_low, own_width
             ready = ready[more]
-    return steps.T.reshape(-1)[:total]
+    return known[steps.T.reshape(-1)[:total]]
