@@ -253,3 +253,20 @@ def pending_predictions(sample: DataFrame, outputs: DataFrame,
     done = (outputs.filter((F.col("status") == "ok") & F.col("method").startswith("icd_"))
             .select("method", "variant", "case_id").distinct())
     return wanted.join(done, ["method", "variant", "case_id"], "left_anti")
+
+
+def compare_methods(code_scores: DataFrame, offense_scores: DataFrame) -> DataFrame:
+    """Every two methods of a domain on the cases that both answered: means, wins and ties.
+
+    A case's score for a method is the mean over all its runs and variants.
+    Sentencing rows without a target don't count.
+    """
+    scores = code_scores.select(F.lit("icd").alias("domain"), "method", "case_id", F.col("f1").alias("score")).unionByName(
+        offense_scores.filter("target is not null").select(F.lit("legal").alias("domain"), "method", "case_id",
+                                                          F.col("match").cast("double").alias("score")))
+    cases = scores.groupBy("domain", "case_id", "method").agg(F.avg("score").alias("score"))
+    a, b = (cases.select("domain", "case_id", F.col("method").alias(f"method_{side}"), F.col("score").alias(side)) for side in "ab")
+    lead = F.col("a") - F.col("b")
+    return (a.join(b, ["domain", "case_id"]).filter("method_a < method_b").groupBy("domain", "method_a", "method_b")
+            .agg(F.count("*").alias("n_cases"), F.avg("a").alias("mean_a"), F.avg("b").alias("mean_b"), F.count_if(lead > 1e-9).alias("wins_a"),
+                 F.count_if(lead < -1e-9).alias("wins_b"), F.count_if(F.abs(lead) <= 1e-9).alias("ties")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tomekit.functions.ranking import top_per_group
-from tomekit.functions.text import is_blank, strip_ws
+from tomekit.functions.text import collapse_ws, is_blank, strip_ws
 
 CORPUS_ROOT = "/corpus/dockets/"
 
@@ -203,3 +203,26 @@ def stored_pages_extractor(rec: dict) -> list[str]:
         raise ValueError("no pages in stored export")
     ordered = sorted(pages, key=lambda p: (p["page_number"] is None, p["page_number"]))
     return [p["text"] or "" for p in ordered]
+
+
+def verify_evidence(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """Where each fact's quote stands among the filings of its docket: ``fact_id, docket_id, status, source_pdf_path, page_no``.
+
+    Case and white space don't matter.  ``found`` is in the named document,
+    ``other_document`` in another one of the docket, ``not_found`` in none;
+    ``no_evidence`` has no quote.  ``page_no`` is null if the quote runs across pages.
+    """
+    plain = lambda text: F.lower(collapse_ws(text))
+    quoted = facts.select("fact_id", strip_ws("docket_id").alias("docket_id"), "source_document", plain(F.col("evidence_excerpt")).alias("quote"))
+    pages = F.transform(F.array_sort(F.transform("pages", lambda p: F.struct(p["page_number"].alias("number"), F.coalesce(p["text"], F.lit("")).alias("text")))),
+                        lambda p: F.struct(p["number"].alias("number"), plain(p["text"]).alias("text")))
+    texts = (filings.dropDuplicates(["source_pdf_path"]).select(strip_ws("docket_id").alias("docket_id"), "source_pdf_path", "source_file_name", pages.alias("pages"))
+             .withColumn("whole", plain(F.array_join(F.transform("pages", lambda p: p["text"]), " "))))
+    met = quoted.filter("quote <> ''").join(texts, "docket_id").filter(F.col("whole").contains(F.col("quote")))
+    page = F.get(F.filter("pages", lambda p: p["text"].contains(F.col("quote"))), F.lit(0))["number"]
+    other = ~F.coalesce(F.col("source_file_name") == F.col("source_document"), F.lit(False))
+    best = met.groupBy("fact_id").agg(F.min(F.struct(other.alias("other"), "source_pdf_path", page.alias("page_no"))).alias("best"))
+    status = (F.when(F.coalesce("quote", F.lit("")) == "", "no_evidence").when(F.col("best").isNull(), "not_found")
+              .when(F.col("best.other"), "other_document").otherwise("found"))
+    return quoted.join(best, "fact_id", "left").select("fact_id", "docket_id", status.alias("status"), "best.source_pdf_path",
+                                                       F.col("best.page_no").cast("int").alias("page_no"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tomekit.functions.html import html_to_text
 from tomekit.functions.ranking import top_per_group
-from tomekit.functions.text import sha1_hex, strip_ws
+from tomekit.functions.text import collapse_ws, sha1_hex, strip_ws
 
 # A classed h1-h4 heading: group 1 is the level, group 3 the class value, group 4 the inner HTML.
 CLASSED_HEADING = (r"(?is)<h([1-4])\b([^>]*?\bclass\s*=\s*[\"']([^\"']*)[\"'][^>]*)>(.*?)</h\1\s*>")
@@ -154,3 +154,26 @@ def pick_editions(files: DataFrame, patterns: list[str] = EDITION_FILE_PATTERNS)
     return (cand.withColumn("pattern_rank", rank).filter(F.col("pattern_rank").isNotNull())
             .groupBy("year").agg(F.min(F.struct("pattern_rank", "path")).alias("m"))
             .select("year", F.col("m.path").alias("chosen_path"), F.col("m.pattern_rank").alias("pattern_rank")))
+
+
+def compare_editions(sections: DataFrame) -> DataFrame:
+    """Sections that were added, removed, changed or left unchanged from each edition to the next.
+
+    ``sections`` has ``source_type, edition, section, place, text``; parts of one
+    section are read in order of ``place``, and white space alone is no change.
+    """
+    parts = F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda part: part["text"])
+    whole = (sections.filter("section is not null").groupBy("source_type", "edition", "section")
+             .agg(F.sha2(collapse_ws(F.array_join(parts, " ")), 256).alias("digest")))
+    editions = whole.select("source_type", "edition").distinct()
+    later = F.lead("edition").over(Window.partitionBy("source_type").orderBy("edition"))
+    steps = editions.select("source_type", F.col("edition").alias("from_edition"), later.alias("to_edition")).filter("to_edition is not null")
+    none = F.lit(None).cast("string")
+    old = whole.withColumnRenamed("edition", "from_edition").join(steps, ["source_type", "from_edition"])
+    new = whole.withColumnRenamed("edition", "to_edition").join(steps, ["source_type", "to_edition"])
+    both = (old.withColumn("new", none).withColumnRenamed("digest", "old")
+            .unionByName(new.withColumn("old", none).withColumnRenamed("digest", "new"))
+            .groupBy("source_type", "from_edition", "to_edition", "section").agg(F.max("old").alias("old"), F.max("new").alias("new")))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.col("old") == F.col("new"), "unchanged").otherwise("changed"))
+    return both.select("source_type", "from_edition", "to_edition", "section", change.alias("change"))

@@ -159,3 +159,22 @@ def flatten_messages(trace_spans: DataFrame) -> DataFrame:
     return (numbered.join(last, "trace_id")
             .select("trace_id", "span_id", "turn_no", "text", "tool_names",
                     (F.col("turn_no") == F.col("_last")).alias("is_answer")))
+
+
+_ASSESSMENT = ("assessment_id string, name string, value string, source struct<source_type: string, source_id: string>, span_id string, "
+               "rationale string, valid boolean, error struct<error_code: string>")
+
+
+def flatten_assessments(trace_infos: DataFrame, trace_spans: DataFrame) -> DataFrame:
+    """One row per assessment stored with a trace, with the name of the span that it judges.
+
+    Numbers stand in their shortest form. Null, invalid and empty lists give no rows; an assessment of the whole trace
+    or of an unknown span has no span name.
+    """
+    listed = F.when(parse_json("assessments").isNotNull(), F.from_json("assessments", f"array<struct<{_ASSESSMENT}>>"))
+    rows = (trace_infos.select("trace_id", F.posexplode(listed).alias("place", "a")).filter("a is not null")
+            .select("trace_id", (F.col("place") + 1).cast("int").alias("assessment_no"), "a.*"))
+    names = trace_spans.groupBy("trace_id", "span_id").agg(F.min("name").alias("span_name"))
+    return rows.join(names, ["trace_id", "span_id"], "left").select(
+        "trace_id", "assessment_no", "assessment_id", "name", "value", "source.source_type", "source.source_id", "span_id",
+        "span_name", "rationale", "valid", "error.error_code")

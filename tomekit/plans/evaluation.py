@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekit.operators import evaluate as E
-from tomekit.plans.cohort import sample_cases
+from tomekit.operators.cohort import select_by_partial_key
+from tomekit.plans.cohort import build_icd10_cohort, sample_cases
 from tomekit.sources.tables import table
 
 # Coding methods and prompt variants of the evaluation runs.
@@ -76,3 +77,19 @@ def resume_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Sampled cases still lacking an ok prediction per coding method and variant."""
     return E.pending_predictions(sample_cases(spark, root), table(spark, root, "model_outputs"),
                                  CODING_METHODS, PROMPT_VARIANTS)
+
+
+def compare_methods(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise comparison of the evaluated methods on the cases that both answered."""
+    parsed = _parsed(spark, root)
+    return E.compare_methods(E.score_code_sets(parsed), E.score_offense_exact(parsed))
+
+
+def select_coding_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort cases that recorded coding runs name by stay id alone, and the ids that the cohort lacks."""
+    named = F.trim("case_id")
+    asked = (table(spark, root, "model_outputs").filter(F.col("method").startswith("icd_") & (named != ""))
+             .select(named.alias("case_id")).distinct())
+    requests = asked.withColumn("hadm_id", F.when(F.col("case_id").rlike("^[0-9]+$"), F.col("case_id").try_cast("bigint")))
+    return select_by_partial_key(build_icd10_cohort(spark, root), requests, "case_id").select(
+        "case_id", "status", "subject_id", "hadm_id", "note_id", "input_text", "output_icd_codes")

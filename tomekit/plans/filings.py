@@ -39,3 +39,8 @@ def export_filing_text(spark: SparkSession, root: str, store: str | None = None)
     """Extract every filing from its page export into ``store`` (a new folder by default) and report on each."""
     store = store or f"{checkpoint_dir(spark)}/filing-text-{uuid.uuid4().hex}"
     return FL.export_corpus(_filings(spark, root), FL.stored_pages_extractor, store)
+
+
+def verify_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Check every quote that backs a case fact against the filings of its docket."""
+    return FL.verify_evidence(table(spark, root, "fact_evidence"), _filings(spark, root))

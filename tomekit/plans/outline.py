@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tomekit.functions.text import parse_json, strip_ws
 from tomekit.operators import guidelines as G
 from tomekit.operators import outline as O
+from tomekit.operators import statutes as S
 from tomekit.sources.manuals import page_numbers, paged_json_lines
 from tomekit.sources.tables import table
 
@@ -102,3 +103,16 @@ def link_citations(spark: SparkSession, root: str) -> DataFrame:
         F.concat_ws(":", "docket_id", F.col("version").cast("string"), F.col("step_no").cast("string")).alias("text_id"),
         "edition", F.coalesce(F.try_variant_get("step", "$.guideline_reference", "string"), F.lit("")).alias("text"))
     return O.link_citations(texts, O.guideline_sections(_clean_lines(spark, root)))
+
+
+def compare_editions(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the statute and guideline manuals from one edition to the next, by section."""
+    files = table(spark, root, "manual_files")
+    chosen = S.pick_editions(files).select(F.col("chosen_path").alias("path"))
+    statutes = S.segment_statutes(files.join(chosen, "path", "left_semi")).select(
+        F.lit("usc_title18").alias("source_type"), "edition", F.col("section_no").alias("section"), F.col("ordinal").alias("place"),
+        F.concat_ws(" ", "section_heading", "body").alias("text"))
+    manuals = O.guideline_sections(_clean_lines(spark, root)).select(
+        F.lit("ussg").alias("source_type"), "edition", F.col("citation").alias("section"), F.lit(1).alias("place"),
+        F.concat_ws(" ", "title", "text").alias("text"))
+    return S.compare_editions(statutes.unionByName(manuals).filter("section <> ''"))

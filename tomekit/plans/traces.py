@@ -40,3 +40,8 @@ def tool_usage(spark: SparkSession, root: str) -> DataFrame:
 def flatten_messages(spark: SparkSession, root: str) -> DataFrame:
     """Model turns as plain text with tool calls, and the answer turn marked."""
     return TR.flatten_messages(_spans(spark, root))
+
+
+def flatten_assessments(spark: SparkSession, root: str) -> DataFrame:
+    """Assessments stored with agent traces, tied to the spans that they judge."""
+    return TR.flatten_assessments(table(spark, root, "trace_infos"), _spans(spark, root))
