@@ -341,44 +341,64 @@ def contents_tree(lines: DataFrame) -> DataFrame:
 
 
 def sections_under(requests: DataFrame, sections: DataFrame) -> DataFrame:
-    """Sections whose citation starts with each request's prefix (``2A1.``).
+    """Sections whose citation starts with each request's prefix: a subheading (``2A1.``) or a whole part (``2A``).
 
     ``requests`` has ``edition`` and ``prefix``; the dot is respected, so
     ``2A1.`` does not match ``2A10.1``.
     """
-    secs = sections.select("edition", "prefix", "citation", "title", "page_start")
+    part = F.concat(F.col("chapter").cast("string"), F.col("part"))
+    secs = sections.select("edition", F.explode(F.array("prefix", part)).alias("prefix"), "citation", "title", "page_start")
     return (requests.join(secs, ["edition", "prefix"], "left")
             .select("edition", "prefix", "citation", "title", "page_start"))
 
 
 def prefix_from_parts(chapter: Column, part: Column, subheading: Column) -> Column:
-    """``<chapter><PART><subheading>.``; the chapter may be a number or a word ONE-TEN."""
+    """``<chapter><PART><subheading>.``, or ``<chapter><PART>`` for a null subheading.
+
+    Each may be given alone or as its whole heading (``CHAPTER TWO``,
+    ``PART B - TITLE``, ``1. TITLE``); chapters are numbers or words ONE-TEN.
+    Anything else gives null.
+    """
     words = F.create_map(*[x for i, word in enumerate(CHAPTER_WORDS, 1) for x in (F.lit(word), F.lit(str(i)))])
-    ch = F.upper(strip_ws(chapter.cast("string")))
-    num = F.coalesce(F.try_element_at(words, ch), F.when(ch.rlike(r"^[0-9]+$"), ch))
-    return F.concat(num, F.upper(strip_ws(part)), strip_ws(subheading.cast("string")), F.lit("."))
+    named = F.regexp_replace(F.upper(strip_ws(chapter.cast("string"))), r"^CHAPTER\s+", "")
+    number = F.coalesce(F.try_element_at(words, named), F.when(named.rlike(r"^[0-9]+$"), named))
+    letter = F.regexp_extract(F.upper(strip_ws(part)), r"^(?:PART\s+)?([A-Z])(?:\s*-.*)?$", 1)
+    place = F.regexp_extract(strip_ws(subheading.cast("string")), r"^([0-9]+)(?:\..*)?$", 1)
+    ending = F.when(subheading.isNull(), F.lit("")).when(place != "", F.concat(place, F.lit(".")))
+    return F.concat(number, F.when(letter != "", letter), ending)
+
+
+def citation_key(c: Column) -> Column:
+    """A citation without section sign, spaces, case and closing dots."""
+    return F.regexp_replace(F.lower(F.regexp_replace(c, r"[^A-Za-z0-9.]", "")), r"\.+$", "")
 
 
-def normalize_citation_key(c: Column) -> Column:
-    return F.lower(F.regexp_replace(F.regexp_replace(c, "§", ""), r"[^A-Za-z0-9.]", ""))
+def section_id(edition: Column, citation: Column) -> Column:
+    """The stable id of a guideline section, such as ``ussg|2019|2b1-1``."""
+    return F.concat_ws("|", F.lit("ussg"), edition.cast("string"), F.lower(F.replace(citation, F.lit("."), F.lit("-"))))
 
 
 def open_sections(requests: DataFrame, sections: DataFrame) -> DataFrame:
-    """The first section of an edition matching each request by id (citation),
-    normalized citation or heading; ``not_found`` otherwise.
+    """The first section of an edition matching each request by id, citation
+    or heading (the title with or without its citation); ``not_found`` otherwise.
 
     ``requests`` has ``request`` and ``edition``.
     """
-    secs = sections.select("edition", "citation", "title", "text", "page_start")
-    keys = secs.select("edition", "citation", "title", "text", "page_start", F.explode(F.array(
-        F.struct(F.lit(1).alias("how"), normalize_citation_key(F.col("citation")).alias("k")),
-        F.struct(F.lit(2).alias("how"), F.lower(collapse_ws(F.col("title"))).alias("k")))).alias("key"))
-    keyed = keys.select("edition", "citation", "title", "text", "page_start",
-                        F.col("key.how").alias("how"), F.col("key.k").alias("k"))
-    req = requests.select("request", "edition",
-                          F.explode(F.array(normalize_citation_key(F.col("request")),
-                                            F.lower(collapse_ws(F.col("request"))))).alias("k")).distinct()
-    hits = (req.join(keyed, ["edition", "k"])
+    def heading(c: Column) -> Column:
+        return F.regexp_replace(F.lower(c), r"[^\p{L}\p{Nd}]", "")
+
+    def keys(*ways: Column) -> Column:
+        return F.explode(F.filter(F.array(*[F.struct(F.lit(i).alias("how"), w.alias("k")) for i, w in enumerate(ways)]),
+                                  lambda way: way["k"] != "")).alias("key")
+
+    title = heading(F.col("title"))
+    keyed = sections.select("edition", "citation", "title", "text", "page_start", keys(
+        section_id(F.col("edition"), F.col("citation")), citation_key(F.col("citation")), title,
+        F.concat(heading(F.col("citation")), title))).select("*", "key.*").drop("key")
+    asked = F.col("request")
+    req = requests.select("request", "edition", keys(F.lower(strip_ws(asked)), citation_key(asked), heading(asked), heading(asked))
+                          ).distinct().select("request", "edition", "key.*")
+    hits = (req.join(keyed, ["edition", "how", "k"])
             .groupBy("request", "edition")
             .agg(F.min_by(F.struct("citation", "title", "text"), F.struct("how", "page_start", "citation")).alias("s")))
     return (requests.select("request", "edition").distinct().join(hits, ["request", "edition"], "left")

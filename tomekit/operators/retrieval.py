@@ -4,12 +4,15 @@
   the term (an equi-join; AQE splits partitions of very common terms), scores
   are a partial aggregate per (query, chunk), and the top k per query comes
   from a ``row_number`` filter that Spark limits before the shuffle.
-* Vector search scores every query against the chunk matrix.  The chunk
-  corpus comes from fixed reference manuals, so its matrix is broadcast after
-  its size is checked, and each task scores its queries with one numpy matrix
-  product.  Beyond the size bound, candidates come from random-hyperplane LSH
-  buckets (an equi-join) and only candidates are scored.
+* Vector search scores every query against every chunk in blocks: each task
+  holds one block of queries and one block of chunks and keeps the best k of
+  its scores.  An approximate search by random-hyperplane LSH buckets can be
+  asked for.
 * Hybrid search fuses the two ranked lists by reciprocal rank.
+
+A query can be limited to a part of the corpus: it names one ``scope``, and
+chunks list the ``scopes`` they belong to (``scope_of`` and ``scopes_of`` make
+them from edition and source).
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +34,21 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
 DIM = 64
-# Largest chunk matrix (rows) that is broadcast to every task for exact vector
-# search: 200,000 x 64 float64 values is about 100 MB.
-MAX_BROADCAST_CHUNKS = 200_000
+# Queries and chunks that one task scores against each other in vector search.
+QUERY_BLOCK, CHUNK_BLOCK = 32_768, 16_384
+# Queries scored at once within a task: bounds its score matrix to 128 MB.
+SCORED_AT_ONCE = 1024
+
+
+def scope_of(edition: Column, source: Column) -> Column:
+    """The part of the corpus that a query searches; a null edition or source admits all."""
+    return F.concat_ws("|", F.coalesce(edition.cast("string"), F.lit("*")), F.coalesce(source, F.lit("*")))
+
+
+def scopes_of(edition: Column, source: Column) -> Column:
+    """Every scope that admits a chunk."""
+    none = F.lit(None).cast("string")
+    return F.array_distinct(F.array(*[scope_of(e, s) for e in (edition, none) for s in (source, none)]))
 
 
 # --------------------------------------------------------------------------- keyword index
@@ -55,13 +71,14 @@ def newest_per_id(chunks: DataFrame) -> DataFrame:
 
 
 def build_postings(docs: DataFrame) -> DataFrame:
-    """Postings ``term, chunk_id, tf, doc_len, edition`` of tokenized chunks."""
-    toks = docs.select("chunk_id", "edition", word_tokens("text").alias("toks"))
-    return (toks.select("chunk_id", "edition", F.size("toks").cast("int").alias("doc_len"),
+    """Postings ``term, chunk_id, tf, doc_len, edition`` of tokenized chunks, with their ``scopes`` if they have any."""
+    kept = ["edition", *(["scopes"] if "scopes" in docs.columns else [])]
+    toks = docs.select("chunk_id", *kept, word_tokens("text").alias("toks"))
+    return (toks.select("chunk_id", *kept, F.size("toks").cast("int").alias("doc_len"),
                         F.explode("toks").alias("term"))
-            .groupBy("term", "chunk_id", "doc_len", "edition")
+            .groupBy("term", "chunk_id", "doc_len", *kept)
             .agg(F.count("*").cast("int").alias("tf"))
-            .select("term", "chunk_id", "tf", "doc_len", "edition"))
+            .select("term", "chunk_id", "tf", "doc_len", *kept))
 
 
 def collision_report(chunks: DataFrame) -> DataFrame:
@@ -82,7 +99,9 @@ def bm25_top_k(queries: DataFrame, postings: DataFrame, k: int = 8,
     """Top ``k`` chunks per query by BM25: ``query_id, rank, chunk_id, score``.
 
     ``queries`` has ``query_id`` and ``text``; scores are rounded to 6 places
-    and ties break on ``chunk_id``; chunks scoring 0 are not returned.
+    and ties break on ``chunk_id``; chunks scoring 0 are not returned.  If
+    queries have a ``scope``, only postings whose ``scopes`` hold it count as
+    hits; term statistics always cover all postings.
     """
     docs = postings.select("chunk_id", "doc_len").distinct()
     n_docs = docs.select(F.count("*")).scalar()
@@ -90,8 +109,12 @@ def bm25_top_k(queries: DataFrame, postings: DataFrame, k: int = 8,
     df = postings.groupBy("term").agg(F.count("*").alias("df"))
     idf = df.select("term", F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"),
                     avgdl.alias("avgdl"))
-    qterms = queries.select("query_id", F.explode(F.array_distinct(word_tokens("text"))).alias("term"))
-    scored = (qterms.join(postings, "term").join(idf, "term")
+    scoped = ["scope"] if "scope" in queries.columns else []
+    qterms = queries.select("query_id", *scoped, F.explode(F.array_distinct(word_tokens("text"))).alias("term"))
+    hits = qterms.join(postings, "term")
+    if scoped:
+        hits = hits.filter(F.array_contains("scopes", F.col("scope")))
+    scored = (hits.join(idf, "term")
               .select("query_id", "chunk_id",
                       (F.col("idf") * F.col("tf") * (k1 + 1)
                        / (F.col("tf") + k1 * (1 - b + b * F.col("doc_len") / F.col("avgdl")))).alias("w"))
@@ -158,40 +181,49 @@ def embed(df: DataFrame, column: str, embedder: Callable[[list[str]], list[list[
     return df.mapInPandas(run, schema)
 
 
-def _chunk_matrix(chunks: DataFrame, limit: int):
-    """(ids, matrix) of at most ``limit`` chunk vectors, or None when there are more.
-
-    The rows travel as one Arrow table, not as Python rows.
-    """
-    arrow = chunks.select("chunk_id", "vec").limit(limit + 1).toArrow()
-    if arrow.num_rows > limit:
-        return None
-    arrow = arrow.sort_by("chunk_id")
-    ids = np.array(arrow.column("chunk_id").to_pylist(), dtype=object)
-    flat = arrow.column("vec").combine_chunks()
-    values = flat.values.to_numpy(zero_copy_only=False) if arrow.num_rows else np.zeros(0)
-    mat = values.astype(np.float64).reshape(arrow.num_rows, -1) if arrow.num_rows else np.zeros((0, DIM))
-    return ids, mat
-
-
-def _top_k_exact(queries: DataFrame, ids: np.ndarray, mat: np.ndarray, k: int) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast((ids, mat))
-    schema = "query_id string, rank int, chunk_id string, score double"
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cids, m = shared.value
-        for pdf in batches:
-            out = []
-            if len(m) and len(pdf):
-                q = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), -1)
-                scores = np.round(q @ m.T, 6)
-                for qi, qid in enumerate(pdf["query_id"]):
-                    s = scores[qi]
-                    order = np.lexsort((cids, -s))[:k]
-                    out.extend((qid, r + 1, cids[j], float(s[j])) for r, j in enumerate(order))
-            yield pd.DataFrame(out, columns=["query_id", "rank", "chunk_id", "score"])
-
-    return queries.select("query_id", "vec").mapInPandas(run, schema)
+def _best_of_block(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Score one block of queries against one block of chunks; ``k`` rows per query, ties by chunk id."""
+
+    def matrix(block: pa.Table) -> np.ndarray:
+        values = block["vec"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return values.astype(np.float64).reshape(block.num_rows, -1)
+
+    def score(queries: pa.Table, chunks: pa.Table) -> pa.Table:
+        asked, named, best = [], [], []
+        if queries.num_rows and chunks.num_rows:
+            chunks = chunks.take(np.argsort(np.array(chunks["chunk_id"].to_pylist(), dtype=object), kind="stable"))
+            held, vectors = matrix(chunks), matrix(queries)
+            for at in range(0, len(vectors), SCORED_AT_ONCE):
+                scores = np.round(vectors[at:at + SCORED_AT_ONCE] @ held.T, 6)
+                least = np.partition(scores, -k, axis=1)[:, -k] if k < len(held) else np.full(len(scores), -np.inf)
+                for row, (found, bound) in enumerate(zip(scores, least)):
+                    near = np.flatnonzero(found >= bound)
+                    near = near[np.argsort(-found[near], kind="stable")][:k]
+                    asked.append(np.full(len(near), at + row))
+                    named.append(near)
+                    best.append(found[near])
+        rows = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (asked, named)]
+        return pa.table({"query_id": queries["query_id"].take(rows[0]), "chunk_id": chunks["chunk_id"].take(rows[1]),
+                         "score": pa.array(np.concatenate(best) if best else [], pa.float64())})
+
+    return score
+
+
+def _top_k_exact(queries: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
+    """Every query meets every chunk of its scope in exactly one (query block, chunk block) cell."""
+    scope = ["scope"] if "scope" in queries.columns else []
+    queries = queries.select(F.col("query_id").cast("string").alias("query_id"), "vec", *scope)
+    chunks = chunks.select("chunk_id", "vec", *([F.explode("scopes").alias("scope")] if scope else []))
+    rows, columns = (max(1, -(-df.count() // size)) for df, size in ((queries, QUERY_BLOCK), (chunks, CHUNK_BLOCK)))
+    own = F.pmod(F.xxhash64("query_id"), F.lit(rows)).cast("int")
+    held = F.pmod(F.xxhash64("chunk_id"), F.lit(columns)).cast("int")
+    left = queries.withColumn("row", own).withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))))
+    right = chunks.withColumn("column", held).withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))))
+    cell = [*scope, "row", "column"]
+    scored = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
+        _best_of_block(k), "query_id string, chunk_id string, score double")
+    return top_per_group(scored, ["query_id"], [F.desc("score"), F.asc("chunk_id")], k, "rank").select(
+        "query_id", "rank", "chunk_id", "score")
 
 
 def _top_k_lsh(queries: DataFrame, chunks: DataFrame, k: int, bands: int = 32, bits: int = 6,
@@ -216,23 +248,18 @@ def _top_k_lsh(queries: DataFrame, chunks: DataFrame, k: int, bands: int = 32, b
         "query_id", "rank", "chunk_id", "score")
 
 
-def vector_top_k(queries: DataFrame, chunks: DataFrame, k: int = 8, method: str = "auto") -> DataFrame:
+def vector_top_k(queries: DataFrame, chunks: DataFrame, k: int = 8, method: str = "exact") -> DataFrame:
     """Top ``k`` chunks per query by cosine similarity of unit vectors.
 
-    ``queries`` has ``query_id, vec``; ``chunks`` has ``chunk_id, vec``.
-    ``exact`` broadcasts the chunk matrix (at most ``MAX_BROADCAST_CHUNKS``
-    rows, checked while collecting it); ``lsh`` joins on hyperplane band keys
-    and scores only candidates; ``auto`` uses exact within the bound and LSH
-    beyond it.
+    ``queries`` has ``query_id, vec``; ``chunks`` has ``chunk_id, vec``.  If
+    queries have a ``scope``, they meet only chunks whose ``scopes`` hold it.
+    ``exact`` scores all of them in blocks; ``lsh`` joins on hyperplane band
+    keys and scores only candidates, which can miss some, and knows no scopes.
     """
-    if method not in ("auto", "exact", "lsh"):
-        raise ValueError(f"unknown method {method!r}")
-    if method != "lsh":
-        matrix = _chunk_matrix(chunks, MAX_BROADCAST_CHUNKS)
-        if matrix is not None:
-            return _top_k_exact(queries, *matrix, k)
-        if method == "exact":
-            raise ValueError(f"more than {MAX_BROADCAST_CHUNKS} chunks: use the lsh method")
+    if method == "exact":
+        return _top_k_exact(queries, chunks, k)
+    if method != "lsh" or "scope" in queries.columns:
+        raise ValueError(f"unknown method {method!r}, or one without scopes")
     return _top_k_lsh(queries, chunks, k)
 
 

@@ -408,6 +408,36 @@ def audit_release(final: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def decide_final_rows(final: DataFrame, state: DataFrame) -> DataFrame:
+    """Distinct final rows with the decision of their own docket and version: ``approved, approved_by, reviewed_at``.
+
+    ``state`` is the review state that ``replay_events`` gives.  Only completed
+    reviews with a decision count; other rows have nulls.
+    """
+    decided = state.filter((lower_trim("claim_status") == "completed") & ~is_blank("review_decision")).select(
+        "docket_id", "review_version", (lower_trim("review_decision") == "approved").alias("approved"),
+        F.when(is_blank("reviewer_name"), F.lit(ANONYMOUS_REVIEWER)).otherwise(strip_ws("reviewer_name")).alias("approved_by"),
+        F.col("updated_at").alias("reviewed_at"))
+    kept = [c for c in final.columns if c not in (*APPROVAL_COLUMNS, "reviewed_at")]
+    return final.select(*kept).distinct().join(decided, ["docket_id", "review_version"], "left")
+
+
+def release_of_reviewed(final: DataFrame, state: DataFrame) -> DataFrame:
+    """One row per docket approved at any version: its newest final row, or nulls for a docket without one.
+
+    ``final`` comes from ``decide_final_rows``.  Newest: review version, time of
+    the review, updated and generated times, run id, all with nulls last.
+    """
+    approved = state.filter((lower_trim("claim_status") == "completed") & (lower_trim("review_decision") == "approved")
+                            ).select("docket_id").distinct()
+    row = F.struct("review_version", F.col("input_case_facts_text").alias("input"),
+                   F.col("ground_truth_offense_level").alias("output"), "approved", "approved_by", "reviewed_at")
+    order = F.struct("review_version", "reviewed_at", "updated_at_utc", "generated_at_utc", "source_run_id",
+                     "input_case_facts_text", "ground_truth_offense_level")
+    newest = final.groupBy("docket_id").agg(F.max_by(row, order).alias("newest"))
+    return approved.join(newest, "docket_id", "left").select("docket_id", "newest.*")
+
+
 def upsert_final_preserving(target: DataFrame, source: DataFrame) -> DataFrame:
     """Refresh final rows from newer gated rows, keeping each row's first
     generation time and its approval columns."""

@@ -35,12 +35,23 @@ def _stored(df: DataFrame) -> DataFrame:
 
 def _context(queries: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
     """Hybrid top-k over ``chunks`` (``chunk_id, chunk_title, text, source_year``)
-    and the numbered context block per query."""
+    and the numbered context block per query.  Queries with a ``year`` search
+    that edition alone; a null year searches all."""
     docs = chunks.select("chunk_id", F.col("source_year").alias("edition"), F.col("ordinal"),
                          F.concat_ws(" ", "chunk_title", "text").alias("text"))
-    docs = _stored(RT.newest_per_id(docs))
+    docs = RT.newest_per_id(docs)
+    asked = RT.hashed_vectors(queries, "query_id")
+    if "year" in queries.columns:
+        anywhere = F.lit(None).cast("string")
+        queries = queries.withColumn("scope", RT.scope_of(F.col("year"), anywhere))
+        docs = docs.withColumn("scopes", RT.scopes_of(F.col("edition"), anywhere))
+        asked = asked.join(queries.select("query_id", "scope"), "query_id")
+    docs = _stored(docs)
+    held = RT.hashed_vectors(docs, "chunk_id")
+    if "scopes" in docs.columns:
+        held = held.join(docs.select("chunk_id", "scopes"), "chunk_id")
     keyword = RT.bm25_top_k(queries, _stored(RT.build_postings(docs)), k)
-    vector = RT.vector_top_k(RT.hashed_vectors(queries, "query_id"), RT.hashed_vectors(docs, "chunk_id"), k)
+    vector = RT.vector_top_k(asked, held, k)
     hits = RT.reciprocal_rank_fusion(keyword, vector, k=k)
     block = F.concat(F.lit("["), F.col("rank").cast("string"), F.lit("] "), F.col("chunk_title"), F.lit("\n"),
                      F.col("text"))
@@ -86,7 +97,7 @@ def legal_single_pass(spark: SparkSession, root: str, model: Callable[[dict], st
     cases = _stored(release.select(F.col("docket_id").alias("query_id"), F.col("input").alias("text"),
                                    "output", "year"))
     chunks = CH.chunk_corpus(X.legal_manual_chunks(table(spark, root, "manual_files")))
-    ctx = _context(cases.select("query_id", "text"), chunks, k)
+    ctx = _context(cases.select("query_id", "text", "year"), chunks, k)
     staged = cases.join(ctx, "query_id", "left")
     requests = I.render_requests(staged, "query_id", A.SENTENCING_TEMPLATE, A.PROMPT_VARIANTS,
                                  {"summary": F.col("text"), "context": F.col("context"), "year": F.col("year")})

@@ -60,14 +60,14 @@ def keyword_top_k(spark: SparkSession, root: str, k: int = 8, edition: int | Non
 
 
 def vector_top_k(spark: SparkSession, root: str, k: int = 8, edition: int | None = None,
-                 method: str = "auto") -> DataFrame:
+                 method: str = "exact") -> DataFrame:
     """Nearest statute chunks per case summary by hashed-embedding cosine."""
     docs = _docs(statute_corpus(spark, root), edition)
     return _vector(docs, case_queries(spark, root), k, method)
 
 
 def _hybrid(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    return RT.reciprocal_rank_fusion(_keyword(docs, queries, 8), _vector(docs, queries, 8, "auto"), k=k)
+    return RT.reciprocal_rank_fusion(_keyword(docs, queries, 8), _vector(docs, queries, 8, "exact"), k=k)
 
 
 def hybrid_top_k(spark: SparkSession, root: str, k: int = 8, edition: int | None = None) -> DataFrame:
