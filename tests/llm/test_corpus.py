@@ -218,6 +218,21 @@ def test_main_text_follows_the_host(spark):
     assert (found[5], found[6], found[7], found[8]) == ("", "plain text", "", "")
 
 
+def test_main_text_keeps_what_stands_around_the_largest_part(spark):
+    body = "<p>{n} " + "long text " * 40 + "</p>"
+    menu = "<div class=top><a href=x>Home</a> <a href=y>News</a></div>"
+    page = ("<html><head><meta name=x><body>" + menu + "<form><main class='layout with-sidebar'><h1><a href=x>Title {n}</a></h1><p>Lead {n}</p>"
+            "<div id=post-with-comments><section class=a>" + body + "</section><section class=b><p>End {n}</p></section></div></main></form>"
+            "<div class=end><p>Some company</p></div><div class=site-footer>Imprint {n}</div></body></html>")
+    extra = page.format(n=4).replace("<form>", "<form><div class=intro><p>Only here</p></div>")
+    rows = [(i, "https://a.example/x", page.format(n=i)) for i in range(4)] + [(4, "https://a.example/y", extra)]
+    rows += [(i, "https://copies.example/", page.format(n=0)) for i in (5, 6)]
+    found = {r.page_id: r.text for r in mainpage.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = lambda n: f"Title {n}\n\nLead {n}\n\n{n} " + ("long text " * 40).strip() + f"\n\nEnd {n}"
+    assert [found[i] for i in range(5)] == [*map(text, range(4)), "Only here\n\n" + text(4)]
+    assert text(0) in found[5] and found[5] == found[6]
+
+
 def test_held_out_accuracy(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "labels.parquet"))
