@@ -248,6 +248,20 @@ def test_held_out_accuracy(spark):
     assert named.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.99
 
 
+@pytest.mark.parametrize("wrong", [0, 5])
+def test_unknown_languages_are_rejected_and_known_ones_kept(spark, wrong):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).filter("length(text) > 100")
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    labelled = docs.filter(~held).withColumn("lang", F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 100 < wrong,
+                                                            F.when(F.col("lang") == "en", "fr").otherwise("en")).otherwise(F.col("lang")))
+    model = language.fit_language(labelled)
+    assert language.identify_language(docs.filter(held), model).select(F.avg(F.col("rejected").cast("int"))).first()[0] < 0.01
+    draw = random.Random(4)  # made-up gibberish, and two languages that no document has
+    odd = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(500)) for _ in range(20)]
+    odd += ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "Все люди рождаются свободными и равными."]
+    assert [(r.text, r.score, model.accepted) for r in language.identify_language(documents(spark, odd), model).filter("not rejected").collect()] == []
+
+
 def test_digest_is_of_the_canonical_form(spark):
     form = spark.range(1).select(licences.canonical(F.lit("A  Licence.\n(c) me\nhttp://x"))).first()[0]
     row = licences.find_licences(documents(spark, ["a license https x"]), licences.known_licences(spark)).first()

@@ -64,13 +64,14 @@ def _subwords(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA6B)) >> np.uint32(17), at
 
 
-def fit_language(docs: DataFrame, rows: int = 6_000, size: int = 12 << 20, rate: float = 20.0, precision: float = 0.98,
-                 id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def fit_language(docs: DataFrame, rows: int = 6_000, size: int = 12 << 20, rate: float = 20.0, id_col: str = "doc_id",
+                 text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit on a bounded sample of the documents that name a language.
 
-    The least accepted score is the lowest at which the held-back texts above it are right in ``precision`` of the
-    cases, so nothing is rejected while the model is that good throughout.  Without labelled text nothing is known and
-    every text is ``und``.
+    The least accepted score lies halfway, in log odds and so at any scale, between that of a blind guess and one that
+    99 % of the rightly named held-back texts reach.  Gibberish and languages not learned score near a guess, and wrong labels hardly move either end.  Of
+    fewer than 50 texts none is held back, and no score is too low.  Without labelled text nothing is known and every
+    text is ``und``.
     """
     texts, label = labelled_texts(docs, docs.select(id_col, F.col(lang_col).alias("label")), rows, size, id_col, text_col)
     languages = sorted(set(label.tolist()))
@@ -111,11 +112,10 @@ def fit_language(docs: DataFrame, rows: int = 6_000, size: int = 12 << 20, rate:
     scale = min((2.0 ** k for k in np.arange(-3, 6.5, 0.5)), key=lambda s: -np.log(
         _softmax(means * s)[np.arange(len(tested)), wanted[tested]] + 1e-4).mean())
     chances = _softmax(means * scale)
-    order = np.argsort(-chances.max(1))
-    right = np.cumsum(chances.argmax(1)[order] == wanted[tested][order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero(right >= precision)
-    accepted = 0.0 if len(good) and good[-1] == len(order) - 1 else float(chances.max(1)[order][good[-1]]) if len(good) else 1.0
-    return LanguageModel(languages, logits, scale, accepted)
+    right = chances.argmax(1) == wanted[tested]
+    usual = np.quantile(chances.max(1)[right if right.any() else ~right], 0.01)
+    odds = np.sqrt(usual / max(1 - usual, 1e-15))
+    return LanguageModel(languages, logits, scale, float(odds / (odds + np.sqrt(len(languages) - 1))))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
