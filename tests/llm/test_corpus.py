@@ -17,6 +17,7 @@ from tomekit.llm.coder import DamagedBlock, decode, encode
 from tomekit.llm.components import connected_components
 from tomekit.llm.scratch import Scratch
 from tomekit.llm.tokens import encoder, read_tokenizer
+from tomekit.llm.training import labelled_texts
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -262,6 +263,14 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, wrong):
     assert [(r.text, r.score, model.accepted) for r in language.identify_language(documents(spark, odd), model).filter("not rejected").collect()] == []
 
 
+def test_training_samples_pass_over_texts_that_do_not_fit(spark):
+    first = spark.range(20).orderBy(F.xxhash64("id")).first().id
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.when(F.col("id") == first, "x" * 500).otherwise("short text").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("label"))
+    assert labelled_texts(docs, labels, 20, 100)[0].to_pylist() == ["short text"] * 10
+    assert labelled_texts(docs, labels, 20, 5)[0].to_pylist() == ["short text"]
+
+
 def test_digest_is_of_the_canonical_form(spark):
     form = spark.range(1).select(licences.canonical(F.lit("A  Licence.\n(c) me\nhttp://x"))).first()[0]
     row = licences.find_licences(documents(spark, ["a license https x"]), licences.known_licences(spark)).first()
