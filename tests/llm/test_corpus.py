@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -209,6 +210,14 @@ def test_licences_by_canonical_text(spark):
     assert found == {1: "ISC", 4: "MIT", 7: None, 10: None, 13: None, 16: None}
 
 
+def test_wrapped_licences_are_found(spark):
+    known = licences.known_licences(spark)
+    wrapped = [(r.licence, "\n".join(line if re.match(r"\W*(copyright )?\(c\) ", line, re.I) else textwrap.fill(line, width) for line in r.text.split("\n")))
+               for r in known.collect() for width in range(30, 100, 3)]
+    found = {r.doc_id: r.licence for r in licences.find_licences(documents(spark, [text for _, text in wrapped]), known).collect()}
+    assert [name for i, (name, _) in enumerate(wrapped) if found[i * 3 + 1] != name] == []
+
+
 def test_main_text_follows_the_host(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class='post-{n}'><h1>Head {n}</h1><p>First&nbsp;&amp;\n last"
             "<br>line {n}<script>var a='</p>'</script><p>Second <b>bold</b></div><div class=comments><p>{comment}</p></div><footer>(c)</footer></body></html>")

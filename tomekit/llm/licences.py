@@ -19,9 +19,18 @@ SPELLINGS = {
 }
 
 
+#: Start of a line that names who holds the copyright: a sign, a year, a placeholder or a name follows the word.  Licence
+#: texts wrapped before "copyright notice" or "copyright holders" go on in such a line and are kept.
+NOTICE = (r"(?m)^[\s*#/;-]*(?:(?i:copyright|\(c\)|©)[\s:,]*(?:(?i:\(c\)|©|by\b)|[\d<\[{])|©"
+          r"|Copyright:?[ \t]+(?!(?i:holder|owner|notice|licen[cs]e|law|act|and|or|in|statement|interest|treaty)s?\b)\p{Lu}).*$")
+
+
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines, comment marks and punctuation, in one spelling, words one space apart."""
-    kept = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[\s*#/;-]*(copyright\b|\(c\)|©|all rights reserved).*$", " ")
+    kept = F.regexp_replace(F.coalesce(text, F.lit("")), NOTICE, " ")
+    # After a (b), a line that begins with (c) is an item of a list.
+    kept = F.lower(F.when(F.lower(kept).contains("(b)"), kept).otherwise(F.regexp_replace(kept, r"(?mi)^[\s*#/;-]*\(c\).*$", " ")))
+    kept = F.regexp_replace(kept, r"\ball\s+rights\s+reserved\b", " ")
     plain = F.regexp_replace(F.regexp_replace(kept, r"\bhttp://", "https://"), r"[^\p{L}\p{N}]+", " ")
     for spelling, common in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(common))
