@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tomekit.operators import requests as Q
 from tomekit.operators import retrieval as RT
 from tomekit.operators import review as R
-from tomekit.plans import jobs
+from tomekit.plans import agents, jobs
 
 REQUEST = ("request_id long, tool string, edition int, target string, letter string, chapter string, part string, "
            "subheading string, source_type string, top_k int")
@@ -110,3 +113,15 @@ def test_curation_stores_every_step(spark, sf001, tmp_path):
     assert report["published"] == release.select("docket_id").distinct().count() > 0
     assert spark.read.parquet(report["final_rows"]).join(release, ["docket_id", "review_version"], "left_semi").count() >= report["published"]
     assert spark.read.parquet(report["unpublished_dockets"]).join(release, "docket_id").count() == 0
+
+
+def test_agents_look_up_guidelines_of_the_year_of_the_case(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    years = spark.createDataFrame([("old", 2018), ("new", 2020), ("any", None)], "case_id string, year int")
+    tools = agents.manual_tools(spark, root, years)
+    calls = years.select("case_id", F.lit(1).alias("step"), F.lit(1).alias("call_no"), F.lit("search_guidelines").alias("tool"),
+                         F.lit("base offense level").alias("query"))
+    files = {r.case_id: set(re.findall(r"(?:^|; )([^;]*):", r.result or "")) for r in tools["search_guidelines"](calls).collect()}
+    assert files["old"] and files["new"] and files["any"] and not files["old"] & files["new"]
+    opened = tools["open_section"](calls.withColumn("query", F.lit("2B1.1"))).collect()
+    assert {r.case_id: r.status for r in opened} == {"old": "ok", "new": "ok", "any": "ok"}

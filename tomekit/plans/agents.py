@@ -11,7 +11,7 @@ from tomekit.operators import hierarchy as H
 from tomekit.operators import inference as I
 from tomekit.operators import outline as O
 from tomekit.operators import traces as TR
-from tomekit.operators.retrieval import bm25_top_k, build_postings
+from tomekit.operators.retrieval import bm25_top_k, build_postings, scope_of, scopes_of
 from tomekit.operators.segment import extract_section_items
 from tomekit.sources.manuals import paged_json_lines
 from tomekit.sources.tables import table
@@ -63,16 +63,22 @@ def predict_batch(spark: SparkSession, root: str) -> DataFrame:
             .join(preds, "request_id"))
 
 
-def manual_tools(spark: SparkSession, root: str, edition: int = 2019) -> dict:
-    """Lookup jobs the agents call, each mapping request rows to result rows."""
+def manual_tools(spark: SparkSession, root: str, years: DataFrame | None = None) -> dict:
+    """Lookup jobs the agents call, each mapping request rows to result rows.
+
+    ``years`` has one ``case_id, year`` per case: its guideline lookups keep to that edition.  Cases without a year
+    search all editions, and open a section in the newest that has it.
+    """
     checkpoint_dir(spark)
     files = table(spark, root, "manual_files")
     nodes = MT.code_nodes(files)
     terms = MT.term_nodes(files)
     lines = G.drop_page_furniture(paged_json_lines(files))
-    sections = O.guideline_sections(lines).filter(F.col("edition") == edition).checkpoint(eager=True)
+    sections = O.guideline_sections(lines).checkpoint(eager=True)
+    editions = [r.edition for r in sections.select("edition").distinct().collect() if r.edition is not None]
     docs = sections.select(F.concat_ws(":", "path", "citation").alias("chunk_id"), "edition",
-                           F.concat_ws(" ", "citation", "title", "text").alias("text"))
+                           F.concat_ws(" ", "citation", "title", "text").alias("text"),
+                           scopes_of(F.col("edition"), F.lit(None).cast("string")).alias("scopes"))
     postings = build_postings(docs).checkpoint(eager=True)
     index = G.statute_cross_reference(paged_json_lines(files)).checkpoint(eager=True)
 
@@ -80,6 +86,11 @@ def manual_tools(spark: SparkSession, root: str, edition: int = 2019) -> dict:
         return req.withColumn("rid", F.concat_ws(":", "case_id", F.col("step").cast("string"),
                                                  F.col("call_no").cast("string")))
 
+    def dated(req: DataFrame) -> DataFrame:
+        if years is None:
+            return keyed(req).withColumn("year", F.lit(None).cast("int"))
+        return keyed(req).join(years.select("case_id", F.col("year").cast("int").alias("year")), "case_id", "left")
+
     def finish(req: DataFrame, found: DataFrame) -> DataFrame:
         return (req.join(found, "rid", "left")
                 .select("case_id", "step", "call_no", "tool", "query",
@@ -87,8 +98,9 @@ def manual_tools(spark: SparkSession, root: str, edition: int = 2019) -> dict:
                         "result"))
 
     def search(req: DataFrame) -> DataFrame:
-        r = keyed(req)
-        hits = bm25_top_k(r.select(F.col("rid").alias("query_id"), F.col("query").alias("text")), postings, 8)
+        r = dated(req)
+        hits = bm25_top_k(r.select(F.col("rid").alias("query_id"), F.col("query").alias("text"),
+                                   scope_of(F.col("year"), F.lit(None).cast("string")).alias("scope")), postings, 8)
         found = hits.groupBy(F.col("query_id").alias("rid")).agg(
             F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "chunk_id"))),
                                      lambda x: x["chunk_id"]), "; ").alias("result"))
@@ -113,11 +125,12 @@ def manual_tools(spark: SparkSession, root: str, edition: int = 2019) -> dict:
         return finish(r, r.join(kids, "code").select("rid", "result"))
 
     def open_section(req: DataFrame) -> DataFrame:
-        r = keyed(req)
-        opened = O.open_sections(r.select(F.col("query").alias("request"), F.lit(edition).alias("edition")),
-                                 sections).filter(F.col("status") == "found")
-        return finish(r, r.join(opened.select(F.col("request").alias("query"), F.col("text").alias("result")),
-                                "query").select("rid", "result"))
+        r = dated(req)
+        every = F.array(*[F.lit(e) for e in editions]).cast("array<int>")
+        asked = r.select("rid", F.col("query").alias("request"), F.explode(
+            F.when(F.col("year").isNotNull(), F.array("year")).otherwise(every)).alias("edition"))
+        opened = O.open_sections(asked.select("request", "edition"), sections).filter(F.col("status") == "found")
+        return finish(r, asked.join(opened, ["request", "edition"]).groupBy("rid").agg(F.max_by("text", "edition").alias("result")))
 
     def citation(req: DataFrame) -> DataFrame:
         r = keyed(req)

@@ -118,13 +118,14 @@ def agentic(spark: SparkSession, root: str, policy_factory: Callable[[DataFrame]
     notes = C.sample_cases(spark, root).select(
         F.concat(F.lit("icd:"), F.col("hadm_id").cast("string")).alias("case_id"),
         F.col("input_text").alias("text"), F.to_json("output_icd_codes").alias("expected"),
-        F.lit("icd_agentic_rag").alias("method"))
-    legal = R.publish_approved_release(spark, root).select(
+        F.lit("icd_agentic_rag").alias("method"), F.lit(None).cast("int").alias("year"))
+    legal = R.attach_year(spark, root).select(
         F.concat(F.lit("legal:"), F.col("docket_id")).alias("case_id"), F.col("input").alias("text"),
-        F.col("output").cast("string").alias("expected"), F.lit("legal_agentic_rag").alias("method"))
+        F.col("output").cast("string").alias("expected"), F.lit("legal_agentic_rag").alias("method"),
+        F.col("year").cast("int").alias("year"))
     cases = _stored(notes.unionByName(legal))
     outcome = I.retrieve_in_rounds(cases.select("case_id", "text"), policy_factory(cases),
-                                   A.manual_tools(spark, root), max_steps)
+                                   A.manual_tools(spark, root, cases.select("case_id", "year")), max_steps)
     answered = outcome.join(cases, "case_id").withColumn("request_id", F.col("case_id"))
     preds = _stored(I.predict(answered.withColumn("prompt", F.col("answer")), answer_model, attempts=1,
                               pass_columns=("prompt", "method")))
