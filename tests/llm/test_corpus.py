@@ -212,12 +212,24 @@ def test_licences_by_canonical_text(spark):
 
 def test_wrapped_licences_are_found(spark):
     known = licences.known_licences(spark)
-    wrapped = [(r.licence, "\n".join(line if re.match(r"\W*(copyright )?\(c\) ", line, re.I) else textwrap.fill(line, width) for line in r.text.split("\n")))
+    wrapped = [(r.licence, "\n".join(line if re.search(r"\(c\) |copyright \[", line, re.I) else textwrap.fill(line, width, break_long_words=False) for line in r.text.split("\n")))
                for r in known.collect() for width in range(30, 100, 3)]
     found = {r.doc_id: r.licence for r in licences.find_licences(documents(spark, [text for _, text in wrapped]), known).collect()}
     assert [name for i, (name, _) in enumerate(wrapped) if found[i * 3 + 1] != name] == []
 
 
+def test_long_licences_and_titles_are_known(spark):
+    known = licences.known_licences(spark)
+    texts = {}
+    for r in known.collect():
+        texts.setdefault(r.licence, r.text)
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "Artistic-1.0-Perl"} <= set(texts)
+    untitled = texts["MIT"].split("\n\n", 1)[1]
+    docs = documents(spark, [texts["GPL-3.0"], texts["Apache-2.0"].split("APPENDIX")[0], untitled, "The MIT License (MIT)\n\n" + untitled])
+    found = {r.doc_id: r.licence for r in licences.find_licences(docs, known).collect()}
+    assert found == {1: "GPL-3.0", 4: "Apache-2.0", 7: "MIT", 10: "MIT"}
+
+
 def test_main_text_follows_the_host(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class='post-{n}'><h1>Head {n}</h1><p>First&nbsp;&amp;\n last"
             "<br>line {n}<script>var a='</p>'</script><p>Second <b>bold</b></div><div class=comments><p>{comment}</p></div><footer>(c)</footer></body></html>")

@@ -19,6 +19,17 @@ SPELLINGS = {
 }
 
 
+#: Titles that stand above the short licences, whose texts are also found without one.
+TITLES = {
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "Zlib": ("zlib License", "The zlib License", "zlib/libpng License", "The zlib/libpng License"),
+}
+#: Ends the terms of licences that go on with advice on how to apply them, which many copies leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: Start of a line that names who holds the copyright: a sign, a year, a placeholder or a name follows the word.  Licence
 #: texts wrapped before "copyright notice" or "copyright holders" go on in such a line and are kept.
 NOTICE = (r"(?m)^[\s*#/;-]*(?:(?i:copyright|\(c\)|©)[\s:,]*(?:(?i:\(c\)|©|by\b)|[\d<\[{])|©"
@@ -38,9 +49,18 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence, text`` of the short permissive licences that come with the library."""
+    """``licence, text`` of the licences that come with the library, with a row for each usual title and ending."""
     folder = files("tomekit.llm") / "licence_texts"
-    rows = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    rows = []
+    for name, text in [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]:
+        rows.append((name, text))
+        if name in TITLES:
+            first, rest = text.split("\n\n", 1)
+            body = rest if first in TITLES[name] else text
+            rows += [(name, body), *((name, f"{title}\n\n{body}") for title in TITLES[name])]
+        terms, end, _ = text.partition(END_OF_TERMS)
+        if end:
+            rows += [(name, terms), (name, terms + end)]
     return spark.createDataFrame(sorted(rows), "licence string, text string")
 
 
