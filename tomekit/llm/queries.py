@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomekit.llm import contamination, language, licences, mainpage, packing, quality, setjoin, tokenfiles, toxicity
+from tomekit.llm import alignment, bytebpe, contamination, language, licences, mainpage, packing, quality, setjoin, tokenfiles, toxicity
 from tomekit.llm.scratch import Scratch
 from tomekit.llm.tokens import read_tokenizer
 from tomekit.sources.tables import table
@@ -75,3 +75,17 @@ def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
     found = contamination.contaminated_words(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def byte_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of every document by a rank file, and the bytes that they decode to."""
+    tokenizer = bytebpe.tokenizer_of_ranks(bytebpe.read_ranks())
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    found = bytebpe.decode_ids(bytebpe.encode_texts(docs, tokenizer), tokenizer)
+    return found.select("doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, measured by how usual their pairs of ids are."""
+    return alignment.align_documents(table(spark, tables, "documents"), alignment.read_tokenizers())

@@ -11,22 +11,22 @@ from pathlib import Path
 
 #: A run of ASCII white space with the word after it.  Byte-pair tokenizers that split at white space never merge
 #: across the start of such a run, so the ids of a text are the ids of its runs, one after the other.
-_RUNS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
+RUNS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 #: White space that tokenizers and this module might see differently; texts that hold any are encoded whole.
-_ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
+ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 #: A word of Latin letters with at most one mark behind it, which every tokenizer here takes apart at the mark.
 _PLAIN = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]?)")
 _PROBES = ["the", " The", " ontion", "HAND", " \u00e9t\u00e9", "\u00dcbung", " anblewhsttible", "x", " Q", " ciones\u00f1"]
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter by which byte-level tokenizers write each byte: itself if it prints, else one from U+0100 on."""
     prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
     return {b: chr(next(others)) for b in range(256) if b not in prints}
 
 
-_BYTE_LETTERS = _byte_letters()
+_BYTE_LETTERS = byte_letters()
 #: Runs kept per Python worker.
 CACHED_RUNS = 400_000
 LONGEST_CACHED = 64
@@ -99,7 +99,7 @@ class Encoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
-        runs = [[t] if _ODD_SPACE.search(t) else _RUNS.findall(t) for t in (t or "" for t in texts)]
+        runs = [[t] if ODD_SPACE.search(t) else RUNS.findall(t) for t in (t or "" for t in texts)]
         known = self._known
         if len(known) > CACHED_RUNS:
             known.clear()
