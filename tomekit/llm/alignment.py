@@ -202,8 +202,9 @@ def pair_counts(aligned: DataFrame, possible: int) -> np.ndarray:
     return counts
 
 
-def _joined(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _joined(rows: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all rows one after the other, and how many each row has."""
+    rows = [row or b"" for row in rows]
     return np.frombuffer(b"".join(rows), "<u4").astype(np.int64), np.array([len(row) // 4 for row in rows], np.int64)
 
 
@@ -217,7 +218,7 @@ def align_documents(docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     distinct = own.filter("text <> ''").groupBy("text").agg(F.count("*").alias("copies"))
-    aligned = scratch.store(align_texts(distinct, tokenizers).filter("aligned is not null").select(
+    aligned = scratch.store(align_texts(distinct, tokenizers).select(
         F.sha2("text", 256).alias("digest"), "copies", "aligned.n_a", "aligned.n_b", "aligned.links",
         F.sha2("aligned.groups", 256).alias("groups_sha256")), "aligned")
 
