@@ -26,7 +26,6 @@ from tomekit.llm.scratch import Scratch
 
 #: A word: a run of Latin letters, of which only A to Z are lower-cased.
 LETTERS = "[A-Za-zÀ-ÿ]+"
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 500_000
 WORDS_AT_ONCE = 2_000
@@ -34,14 +33,17 @@ _ROOTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344], np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``word, n``: how often each word stands in all texts.  Tasks count first, so a frequent word is few rows."""
+def count_words(docs: DataFrame, text_col: str = "text", least_length: int = 1) -> DataFrame:
+    """``word, n``: how often each word of enough characters stands in all texts.
+
+    Tasks count first, so a frequent word is few rows.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = re.compile(LETTERS).findall
+        find = re.compile(f"{LETTERS[:-1]}{{{least_length},}}").findall
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update(find((text.as_py() or "").translate(_LOWER)))
+                seen.update(find((text.as_py() or "").encode().lower().decode()))  # bytes lower A to Z alone
                 if len(seen) > COUNTED_WORDS:
                     yield _columns(seen)
                     seen.clear()
@@ -108,7 +110,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     pairs = vocabulary.select("word", "number", "n").mapInArrow(
         paired, "prefix long, suffix long, rare long, number long, skips boolean, joins boolean")
-    met = (pairs.groupBy("prefix", "suffix").agg(F.sort_array(F.collect_list(F.struct("rare", "number", "skips", "joins"))).alias("words"))
+    met = (pairs.repartition("prefix", "suffix").groupBy("prefix", "suffix").agg(F.sort_array(F.collect_list(F.struct("rare", "number", "skips", "joins"))).alias("words"))
            .filter(F.size("words") > 1))
     # Two words that both skip a character here are near; one that is whole here is near those that may lose theirs.
     near = F.expr("""inline(transform(words, own -> named_struct('number', own.number, 'near', filter(words, other ->
@@ -127,7 +129,7 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", least_length: int
     Whole texts are read; null texts have no words; other columns don't matter.
     """
     scratch = Scratch(docs.sparkSession)
-    words = count_words(docs, text_col).filter((F.char_length("word") >= least_length) & (F.col("n") >= least_count))
+    words = count_words(docs, text_col, least_length).filter(F.col("n") >= least_count)
     # Ranges of words are numbered one after the other, so numbers are in code-point order.
     words = scratch.store(words.repartitionByRange("word").sortWithinPartitions("word").withColumn("number", F.monotonically_increasing_id()), "words")
     near = near_words(words).withColumnRenamed("number", "own")
