@@ -10,6 +10,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -296,3 +297,13 @@ def test_digest_is_of_the_canonical_form(spark):
     form = spark.range(1).select(licences.canonical(F.lit("A  Licence.\n(c) me\nhttp://x"))).first()[0]
     row = licences.find_licences(documents(spark, ["a license https x"]), licences.known_licences(spark)).first()
     assert row.digest == hashlib.sha256(form.encode()).hexdigest()
+
+
+def test_scores_depend_on_the_text_alone(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet")).select("doc_id", F.col("quality").alias("label"))
+    texts = ["", "a", "né", "the", *(r.text[:n] for r in docs.filter("length(text) > 3000").limit(20).collect() for n in (12, 508, 511, 512, 1024, 3000))]
+    for scores in (quality.fit_quality(docs, labels, steps=30).scores, language.fit_language(docs).chances):
+        alone = np.array([scores(pa.array([t]))[0] for t in texts])
+        assert np.allclose(scores(pa.array(texts)), alone, atol=1e-5)
+        assert np.allclose(scores(pa.array(texts[::-1]))[::-1], alone, atol=1e-5)

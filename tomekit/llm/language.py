@@ -37,7 +37,7 @@ class LanguageModel:
         """Probability of each language for each text."""
         out = np.zeros((len(texts), len(self.languages)))
         for first, end, data, offsets in text_pieces(texts):
-            for found, at in _subwords(data):
+            for found, at in _subwords(data, offsets):
                 inner = np.searchsorted(at, offsets)
                 rows = self.logits[found]
                 filled = np.flatnonzero(np.diff(inner))
@@ -51,15 +51,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def _subwords(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(bucket, place) of each trigram and of each quadrigram that has a letter in its middle."""
+def _subwords(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bucket, place) of each trigram and of each quadrigram that has a letter in its middle and lies in one document."""
     codes = _LETTERS[data]
     for size in (3, 4):
         count = max(0, len(codes) - size + 1)
         mixed = np.zeros(count, np.uint32)
         for i in range(size):
             mixed = (mixed ^ codes[i:i + count]) * np.uint32(0x9E3779B1)
-        at = np.flatnonzero(codes[1:1 + count])
+        inside = codes[1:1 + count] != 0
+        across = (offsets[1:-1, None] - np.arange(1, size)).ravel()
+        inside[across[(across >= 0) & (across < count)]] = False
+        at = np.flatnonzero(inside)
         mixed = mixed[at]
         yield ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA6B)) >> np.uint32(17), at
 
@@ -83,7 +86,7 @@ def fit_language(docs: DataFrame, rows: int = 6_000, size: int = 12 << 20, rate:
     output = draw.normal(0, 0.1, (EMBEDDED, len(languages)))
     examples = []
     for first, end, data, offsets in text_pieces(texts):
-        parts = [(found, np.searchsorted(at, offsets)) for found, at in _subwords(data)]
+        parts = [(found, np.searchsorted(at, offsets)) for found, at in _subwords(data, offsets)]
         for i in range(end - first):
             own = np.zeros(0, np.int64), np.zeros(0)
             for found, inner in parts:

@@ -61,10 +61,13 @@ class QualityModel:
 
 
 def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Documents one after the other, each filled up with zeros to whole half chunks, and their numbers of those."""
+    """Documents one after the other, each filled up with zeros to whole half chunks, and their numbers of those.
+
+    Each begins with as many zeros as a filter reads beyond the document before it.
+    """
     sizes = np.diff(offsets)
-    halves = np.maximum(-(-sizes // HALF), 1)
-    begins = (np.cumsum(halves) - halves) * HALF
+    halves = -(-(sizes + WIDTH - STRIDE) // HALF)
+    begins = (np.cumsum(halves) - halves) * HALF + WIDTH - STRIDE
     padded = np.zeros(halves.sum() * HALF + WIDTH, np.uint8)
     padded[np.arange(len(data)) + np.repeat(begins - offsets[:-1], sizes)] = data
     return padded, halves
