@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import tempfile
+import time
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from tomekit.operators import inference, review
 from tomekit.plans import jobs
 from tomekit.plans import retrieval
 from tomekit.sources.sinks import assert_not_reading, latest_snapshot, write_snapshot
@@ -57,12 +60,71 @@ def _stage_two(rec):
     return json.dumps({"case_facts": [{"fact": "A made-up fact."}]})
 
 
-def test_generation_resumes_after_finished_batches(spark, sf001):
-    store = tempfile.mkdtemp(prefix="store-")
-    reports = jobs.generation_job(spark, sf001, store, _stage_one, _stage_two, batch_size=4, limit=8)
-    assert len(reports) >= 1
-    again = jobs.generation_job(spark, sf001, store, _stage_one, _stage_two, batch_size=4, limit=8)
-    assert len(again) <= len(reports)
+class Stopped(BaseException):
+    """Ends a task as a lost process would; no try catches it."""
+
+
+def test_generation_resumes_and_reaches_the_review_queue(spark, tmp_path):
+    tables, store = str(tmp_path), str(tmp_path / "store")
+    filings = [(str(d), f"/corpus/dockets/{d}/a.pdf", "a.pdf", "m", 1, 9, f"text of {d}", [(1, f"text of {d}")]) for d in range(1, 7)]
+    spark.createDataFrame(filings, "docket_id string, source_pdf_path string, source_file_name string, docintel_model string, page_count int, "
+                                   "content_length int, full_text string, pages array<struct<page_number int, text string>>").write.parquet(f"{tables}/filing_exports.parquet")
+    spark.createDataFrame([(1, 2017), (1, None), (2, 2018), (2, 2019)], "docket_id long, year int").write.parquet(f"{tables}/case_sources.parquet")
+    old = ("9", "t", "t", 2016, "supported", "q", 5, 0, 0, 0, 0, "old", "{}")
+    spark.createDataFrame([old, ("2", *old[1:3], 2020, *old[4:])], "docket_id string, generated_at_utc string, updated_at_utc string, guideline_year int, "
+                          "docket_support_status string, queue_label string, final_total_offense_level int, selected_document_count int, "
+                          "offense_level_step_count int, case_facts_count int, review_version int, source_run_id string, artifact_json string"
+                          ).write.parquet(f"{tables}/review_artifacts.parquet")
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def stage_one(rec, stop=None):
+        if rec["docket_id"] == stop:
+            raise Stopped
+        if rec["docket_id"] == "6":
+            raise ValueError("no level")
+        (calls / f"{rec['docket_id']}-{uuid.uuid4().hex}").touch()
+        return _stage_one(rec)
+
+    with pytest.raises(Exception):  # the run is stopped at docket 5
+        jobs.generation_job(spark, tables, store, lambda rec: time.sleep(3) or stage_one(rec, "5") if rec["docket_id"] == "5" else stage_one(rec, "5"),
+                            _stage_two, dockets_per_task=1)
+    before = {f.name.split("-")[0] for f in calls.iterdir()}
+    assert before
+    report = jobs.generation_job(spark, tables, store, stage_one, _stage_two, dockets_per_task=1, open_calls=2)
+    assert sorted(f.name.split("-")[0] for f in calls.iterdir()) == ["1", "2", "3", "4", "5"]  # none was asked for twice
+    assert report["stored"] == 5 and report["first_error"] == "ValueError: no level"
+    assert [tuple(r) for r in spark.read.parquet(report["failed_dockets"]).collect()] == [("6", "stage_one")]
+    artifacts = spark.read.parquet(report["artifacts"])
+    rows = {r.docket_id: (r.guideline_year, r.docket_support_status, r.final_total_offense_level, r.case_facts_count)
+            for r in artifacts.filter("review_version = 1").collect()}
+    assert rows == {"1": (2017, "supported", 10, 1), "2": (2020, "supported", 10, 1), **{d: (None, "supported", 10, 1) for d in "345"}}
+    reviews = spark.createDataFrame([], "docket_id string, reviewer_name string, claim_status string, claim_token string, claimed_at_utc string, "
+                                        "updated_at_utc string, review_version int, review_decision string, review_notes string, verification_json string")
+    assert {r.docket_id for r in review.review_queue(artifacts, reviews, 1).collect()} == set("12345")
+    final = {r.docket_id: (r.guideline_year, r.input_case_facts_text, r.ground_truth_offense_level) for r in spark.read.parquet(report["final_rows"]).collect()}
+    assert final["1"] == (2017, "- A made-up fact.", 10) and set(final) == set("12345")
+
+
+def test_open_calls_shorten_a_run_and_keep_answers_with_their_requests(spark):
+    requests = spark.createDataFrame([(f"r{i}", f"p{i}") for i in range(16)], "request_id string, prompt string").coalesce(1)
+
+    def slow(rec):
+        # made-up model for the test: answers after a while, and fails at first for some prompts
+        time.sleep(0.25)
+        if rec["prompt"] in ("p3", "p7") and rec["prompt"] not in tried:
+            tried.add(rec["prompt"])
+            raise RuntimeError("busy")
+        return rec["prompt"].upper()
+
+    took = {}
+    for open_calls in (1, 8):
+        tried = set()
+        began = time.perf_counter()
+        rows = inference.predict(requests, slow, open_calls=open_calls, pause=0.01).collect()
+        took[open_calls] = time.perf_counter() - began
+        assert {r.request_id: (r.raw_output, r.attempts) for r in rows} == {f"r{i}": (f"P{i}", 2 if i in (3, 7) else 1) for i in range(16)}
+    assert took[8] < took[1] / 2
 
 
 def test_predictions_resume_without_redoing_stored_answers(spark):

@@ -121,7 +121,9 @@ def test_agents_look_up_guidelines_of_the_year_of_the_case(spark):
     tools = agents.manual_tools(spark, root, years)
     calls = years.select("case_id", F.lit(1).alias("step"), F.lit(1).alias("call_no"), F.lit("search_guidelines").alias("tool"),
                          F.lit("base offense level").alias("query"))
-    files = {r.case_id: set(re.findall(r"(?:^|; )([^;]*):", r.result or "")) for r in tools["search_guidelines"](calls).collect()}
-    assert files["old"] and files["new"] and files["any"] and not files["old"] & files["new"]
+    found = {r.case_id: r.result for r in tools["search_guidelines"](calls).collect()}
+    editions = {case: set(re.findall(r"(?m)^\[[0-9]\] (?:ussg\||usc-usc-)([0-9]+)", text)) for case, text in found.items()}
+    assert editions["old"] == {"2018"} and editions["new"] == {"2020"} and len(editions["any"]) > 1
+    assert "offense level" in found["old"].lower()
     opened = tools["open_section"](calls.withColumn("query", F.lit("2B1.1"))).collect()
     assert {r.case_id: r.status for r in opened} == {"old": "ok", "new": "ok", "any": "ok"}

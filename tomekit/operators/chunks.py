@@ -156,3 +156,37 @@ def collisions(corpus: DataFrame) -> DataFrame:
     w = Window.partitionBy("chunk_id")
     return (corpus.withColumn("n", F.count("*").over(w)).filter(F.col("n") > 1)
             .select("chunk_id", "source_type", "source_path", "ordinal", "n"))
+
+
+def main_term_chunks(terms: DataFrame, max_chars: int = 12000) -> DataFrame:
+    """``path, ordinal, code, text``: each main term of the index with all terms below it, under a header.
+
+    A text over ``max_chars`` with sub-terms is split: each direct sub-term and its own terms make a chunk as if they
+    stood on top.  A chunk without a code takes its main term's.
+    """
+    own = terms.filter(F.col("parse_error").isNull())
+    mains = own.filter("level = 0").select("path", F.col("preorder").alias("root_preorder"), F.col("code").alias("main_code"), F.col("title").alias("main"))
+    labels = [F.when(F.col(name) != "", F.concat(F.lit(f"{name}="), F.col(name))) for name in ("code", "see", "see_also")]
+    about = F.concat_ws(", ", *labels)
+    line = F.concat("title", F.when(about != "", F.concat(F.lit(" ("), about, F.lit(")"))).otherwise(""))
+    # The direct sub-term that each term belongs to: the last one of level 1 up to it.
+    below = Window.partitionBy("path", "root_preorder").orderBy("preorder").rowsBetween(Window.unboundedPreceding, 0)
+    rows = own.withColumn("sub", F.last(F.when(F.col("level") == 1, F.col("preorder")), ignorenulls=True).over(below)).select(
+        "path", "letter", "root_preorder", "sub", "preorder", line.alias("line"), "code")
+
+    def rendered(*keys: str) -> DataFrame:
+        header = F.array_join(F.array(F.lit("Document: ICD-10-CM INDEX TO DISEASES and INJURIES"), F.concat(F.lit("Letter: "), "letter"),
+                                      F.concat(F.lit("Main term: "), "main"), F.lit("")), "\n", "")
+        lines = F.transform("held", lambda x, i: F.when(i == 0, x["line"]).otherwise(F.concat(F.lit(" "), x["line"])))
+        return (rows.filter(" and ".join(f"{key} is not null" for key in keys)).groupBy("path", "letter", *keys)
+                .agg(F.array_sort(F.collect_list(F.struct("preorder", "line", "code"))).alias("held"))
+                .join(mains, ["path", "root_preorder"])
+                .select("path", "root_preorder", F.col("held")[0]["preorder"].alias("at"), F.size("held").alias("n"),
+                        F.coalesce(F.nullif(F.col("held")[0]["code"], F.lit("")), F.nullif("main_code", F.lit(""))).alias("code"),
+                        F.concat_ws("\n", header, F.array_join(lines, "\n")).alias("text")))
+
+    whole = rendered("root_preorder")
+    large = (F.length("text") > max_chars) & (F.col("n") > 1)
+    parts = rendered("root_preorder", "sub").join(whole.filter(large).select("path", "root_preorder"), ["path", "root_preorder"], "left_semi")
+    return whole.filter(~large).unionByName(parts).select(
+        "path", F.row_number().over(Window.partitionBy("path").orderBy("at")).cast("int").alias("ordinal"), "code", "text")

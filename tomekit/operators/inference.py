@@ -7,16 +7,18 @@ calls are not pure, so results are meant to be written out by key before
 reuse; ``pending_requests`` finds the keys still to run.
 
 ``retrieve_in_rounds`` advances all open cases together: each round a policy
-(a function from the open cases' state to requests) emits tool requests or
-answers, the requests are joined to lookup tables, and the round's state is
-checkpointed so lineage stays short.
+(a function from the open cases and the results so far to requests) emits tool
+requests or answers, the requests are joined to lookup tables, and the results
+are appended to one stored table, so lineage stays short.
 """
 
 from __future__ import annotations
 
 import re
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -77,38 +79,40 @@ def render_requests(cases: DataFrame, key: str, template: str, variants: Sequenc
 
 
 def predict(requests: DataFrame, model: Callable[[dict], str], attempts: int = 4,
-            pass_columns: Sequence[str] = ("prompt",)) -> DataFrame:
+            pass_columns: Sequence[str] = ("prompt",), open_calls: int = 1, pause: float = 0.0) -> DataFrame:
     """Call ``model`` on every request row with up to ``attempts`` tries.
 
     The model receives the row's ``pass_columns`` as a dict and returns the raw
-    answer text.  A request whose tries all fail becomes a row with status
-    ``error`` and ``error`` text ``Type: message``.  Returns
-    ``PREDICTION_SCHEMA`` rows keyed by ``request_id``.
+    answer text.  Each task keeps up to ``open_calls`` calls open at once (the
+    model must then allow calls from several threads) and waits ``pause``
+    seconds before the first repeated try, twice as long before each further
+    one.  A request whose tries all fail becomes a row with status ``error``
+    and ``error`` text ``Type: message``.  Returns ``PREDICTION_SCHEMA`` rows
+    keyed by ``request_id``.
     """
     cols = ["request_id", *[c for c in pass_columns if c != "request_id"]]
 
+    def call(rec: dict) -> tuple:
+        began, err = time.perf_counter(), None
+        for tried in range(1, attempts + 1):
+            if tried > 1:
+                time.sleep(pause * 2 ** (tried - 2))
+            try:
+                text = model(rec)
+                return rec["request_id"], "ok", None, text, tried, int((time.perf_counter() - began) * 1000)
+            except StoredError as exc:
+                err = exc.text
+            except Exception as exc:  # reported as an error row after the last try
+                err = f"{type(exc).__name__}: {exc}"
+        return rec["request_id"], "error", err, None, attempts, int((time.perf_counter() - began) * 1000)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                t0 = time.perf_counter()
-                err = None
-                for tried in range(1, attempts + 1):
-                    try:
-                        text = model(rec)
-                        out.append((rec["request_id"], "ok", None, text, tried,
-                                    int((time.perf_counter() - t0) * 1000)))
-                        err = None
-                        break
-                    except StoredError as exc:
-                        err = exc.text
-                    except Exception as exc:  # reported as an error row after the last try
-                        err = f"{type(exc).__name__}: {exc}"
-                if err is not None:
-                    out.append((rec["request_id"], "error", err, None, attempts,
-                                int((time.perf_counter() - t0) * 1000)))
-            yield pd.DataFrame(out, columns=PREDICTION_SCHEMA.fieldNames()).astype(
-                {"attempts": "int32", "runtime_ms": "int64"})
+        with ThreadPoolExecutor(open_calls) as pool:
+            for pdf in batches:
+                records = pdf.to_dict("records")
+                out = list(map(call, records) if open_calls == 1 else pool.map(call, records))
+                yield pd.DataFrame(out, columns=PREDICTION_SCHEMA.fieldNames()).astype(
+                    {"attempts": "int32", "runtime_ms": "int64"})
 
     return requests.select(*cols).mapInPandas(run, PREDICTION_SCHEMA)
 
@@ -147,107 +151,76 @@ def replace_case_facts(artifact_json: Column, facts_json: Column) -> Column:
     return F.to_json(F.map_concat(kept, F.create_map(F.lit("case_facts"), facts)))
 
 
-def annotate_two_stage(bundles: DataFrame, stored: DataFrame | None, stage_one: Callable[[dict], str],
-                       stage_two: Callable[[dict], str], attempts: int = 2) -> DataFrame:
-    """Two model stages per docket bundle.
-
-    Stage one runs only where no stored first-stage artifact is attached
-    (``stored``: ``docket_id, artifact_json``); stage two runs on stage-one
-    successes and supplies the case facts.  A record needs both stages; the
-    first error is reported.  Each stage's answers are checkpointed as soon as
-    they exist, because a recomputed model call may answer differently.
-    Returns ``docket_id, status, error, artifact_json``.
-    """
-    b = bundles.withColumn("request_id", F.col("docket_id"))
-    if stored is not None:
-        b = b.join(stored.select("docket_id", F.col("artifact_json").alias("stored_json")), "docket_id", "left")
-    else:
-        b = b.withColumn("stored_json", F.lit(None).cast("string"))
-    checkpoint_dir(bundles.sparkSession)
-    fresh = predict(b.filter(F.col("stored_json").isNull()).withColumn("prompt", F.col("summary")),
-                    stage_one, attempts, ("docket_id", "summary")).checkpoint(eager=True)
-    first = (b.select("docket_id", "stored_json", "summary")
-             .join(fresh.withColumnRenamed("request_id", "docket_id"), "docket_id", "left")
-             .select("docket_id", "summary",
-                     F.coalesce("stored_json", F.when(F.col("status") == "ok", F.col("raw_output"))).alias("stage1"),
-                     F.when(F.col("stored_json").isNull() & (F.col("status") == "error"), F.col("error"))
-                     .alias("error1")))
-    second_in = first.filter(F.col("stage1").isNotNull()).withColumn("request_id", F.col("docket_id"))
-    second = predict(second_in, stage_two, attempts, ("docket_id", "summary", "stage1")).checkpoint(eager=True)
-    both = first.join(second.withColumnRenamed("request_id", "docket_id"), "docket_id", "left")
-    ok = F.col("stage1").isNotNull() & (F.col("status") == "ok")
-    return both.select(
-        "docket_id", F.when(ok, "ok").otherwise("error").alias("status"),
-        F.when(~ok, F.coalesce("error1", "error", F.lit("stage one produced no artifact"))).alias("error"),
-        F.when(ok, replace_case_facts(F.col("stage1"), F.col("raw_output"))).alias("artifact_json"))
-
-
 ToolFn = Callable[[DataFrame], DataFrame]
 
 TOOL_RESULT_SCHEMA = "case_id string, step int, call_no int, tool string, query string, status string, result string"
+TOOL_RESULT_COLUMNS = [column.split()[0] for column in TOOL_RESULT_SCHEMA.split(", ")]
 
 
 def run_tools(requests: DataFrame, tools: Mapping[str, ToolFn]) -> DataFrame:
     """Answer tool requests (``case_id, step, call_no, tool, query``) with the
-    registered lookup jobs; blank queries and unknown tools become error rows."""
+    registered lookup jobs; blank queries and unknown tools become error rows.
+    Only tools that are asked for run."""
     known = list(tools)
     req = requests.withColumn("bad", F.when(is_blank("query"), "error: blank query")
                               .when(~F.col("tool").isin(known), F.concat(F.lit("error: unknown tool "), F.col("tool"))))
     results = req.filter(F.col("bad").isNotNull()).select(
         "case_id", "step", "call_no", "tool", "query", F.lit("error").alias("status"), F.col("bad").alias("result"))
     valid = req.filter(F.col("bad").isNull()).drop("bad")
-    for name, fn in tools.items():
-        answered = fn(valid.filter(F.col("tool") == name))
+    for name in sorted(r.tool for r in valid.select("tool").distinct().collect()):
+        answered = tools[name](valid.filter(F.col("tool") == name))
         results = results.unionByName(answered.select("case_id", "step", "call_no", "tool", "query", "status", "result"))
     return results
 
 
-def retrieve_in_rounds(cases: DataFrame, policy: Callable[[DataFrame, int], DataFrame],
+def retrieve_in_rounds(cases: DataFrame, policy: Callable[[DataFrame, int, DataFrame], DataFrame],
                        tools: Mapping[str, ToolFn], max_steps: int, exhausted: str = "empty") -> DataFrame:
     """Advance all open cases one tool round at a time.
 
-    ``policy(open_state, step)`` returns ``case_id, action, tool, query,
-    answer`` rows (``action`` is ``tool`` or ``answer``; several tool rows per
-    case are calls of the same round).  Tool results of a round are appended to
-    the case history; a case closes when it answers.  After ``max_steps``
-    rounds the open cases end with an empty answer (``exhausted='empty'``) or
-    an error (``'error'``).  Returns one row per case: ``case_id, status,
+    ``policy(open_cases, step, results)`` returns ``case_id, action, tool,
+    query, answer`` rows (``action`` is ``tool`` or ``answer``; several tool
+    rows per case are calls of the same round).  ``results`` holds the tool
+    results of all rounds so far (``TOOL_RESULT_SCHEMA``).  Each round appends its own to that table, and
+    nothing that earlier rounds wrote is read again unless the policy asks for
+    it.  A case closes when it answers.  After ``max_steps`` rounds the open
+    cases end with an empty answer (``exhausted='empty'``) or an error
+    (``'error'``).  Returns one row per case: ``case_id, status, outcome,
     answer, steps, history``.
     """
-    hist_t = T.ArrayType(T.StructType([T.StructField(f, T.StringType() if f not in ("step", "call_no")
-                                                     else T.IntegerType())
-                                       for f in ("step", "call_no", "tool", "query", "status", "result")]))
-    state = cases.select("case_id", F.lit(False).alias("done"), F.lit(None).cast("string").alias("answer"),
-                         F.lit(0).alias("steps"), F.array().cast(hist_t).alias("history"))
-    checkpoint_dir(cases.sparkSession)
-    state = state.checkpoint(eager=True)
-    for step in range(1, max_steps + 1):
-        open_state = state.filter(~F.col("done"))
-        if open_state.isEmpty():
+    spark = cases.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/rounds-{uuid.uuid4().hex}"
+    kinds = {"results": TOOL_RESULT_SCHEMA, "answers": "case_id string, step int, answer string"}
+    known = {name: spark.createDataFrame([], kind) for name, kind in kinds.items()}
+
+    def append(name: str, rows: DataFrame, step: int) -> None:
+        rows.drop("step").write.parquet(f"{folder}/{name}/step={step}")
+        known[name] = spark.read.schema(kinds[name]).parquet(f"{folder}/{name}").select(*rows.columns)
+
+    asked = cases.select("case_id").checkpoint(eager=True)
+    step = 0
+    while step < max_steps:
+        open_cases = asked.join(known["answers"], "case_id", "left_anti")
+        if open_cases.isEmpty():
             break
-        actions = policy(open_state, step)
-        answers = (actions.filter(F.col("action") == "answer").groupBy("case_id")
-                   .agg(F.first("answer", ignorenulls=True).alias("new_answer")))
+        step += 1
+        # A policy may answer differently when it is run again, so its actions are stored before they are used.
+        actions = policy(open_cases, step, known["results"]).checkpoint(eager=True)
         calls = (actions.filter(F.col("action") == "tool")
                  .withColumn("call_no", F.row_number().over(
                      Window.partitionBy("case_id").orderBy("tool", "query")).cast("int"))
                  .select("case_id", F.lit(step).alias("step"), "call_no", "tool", "query"))
-        results = (run_tools(calls, tools)
-                   .groupBy("case_id").agg(F.array_sort(F.collect_list(F.struct(
-                       "step", "call_no", "tool", "query", "status", "result"))).alias("new")))
-        nxt = (state.join(answers, "case_id", "left").join(results, "case_id", "left")
-               .select("case_id",
-                       (F.col("done") | F.col("new_answer").isNotNull()).alias("done"),
-                       F.coalesce("answer", "new_answer").alias("answer"),
-                       F.when(~F.col("done"), F.lit(step)).otherwise(F.col("steps")).alias("steps"),
-                       F.when(F.col("new").isNotNull(), F.concat("history", "new")).otherwise(F.col("history"))
-                       .alias("history")))
-        state = nxt.checkpoint(eager=True)
-    final_status = F.when(F.col("done"), "answered").otherwise("exhausted")
-    answer = F.when(F.col("done"), F.col("answer")).otherwise(F.lit("" if exhausted == "empty" else None))
-    status = F.when(F.col("done"), "ok").otherwise("ok" if exhausted == "empty" else "error")
-    return state.select("case_id", status.alias("status"), final_status.alias("outcome"), answer.alias("answer"),
-                        "steps", "history")
+        append("results", run_tools(calls, tools).select(*TOOL_RESULT_COLUMNS), step)
+        append("answers", actions.filter("action = 'answer' and answer is not null").groupBy("case_id").agg(
+            F.min("answer").alias("answer")).select("case_id", F.lit(step).alias("step"), "answer"), step)
+    history = known["results"].groupBy("case_id").agg(F.array_sort(F.collect_list(F.struct(*TOOL_RESULT_COLUMNS[1:]))).alias("history"))
+    done = F.col("step").isNotNull()
+    return (asked.join(known["answers"], "case_id", "left").join(history, "case_id", "left")
+            .select("case_id", F.when(done, "ok").otherwise("ok" if exhausted == "empty" else "error").alias("status"),
+                    F.when(done, "answered").otherwise("exhausted").alias("outcome"),
+                    F.when(done, F.col("answer")).otherwise(F.lit("" if exhausted == "empty" else None)).alias("answer"),
+                    F.coalesce("step", F.lit(step)).alias("steps"),
+                    F.coalesce("history", F.array().cast("array<struct<step:int,call_no:int,tool:string,query:string,status:string,result:string>>"))
+                    .alias("history")))
 
 
 def replay_rounds(cases: DataFrame, actions: DataFrame, tools: Mapping[str, ToolFn], max_steps: int,

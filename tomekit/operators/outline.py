@@ -169,7 +169,7 @@ def guideline_sections(lines: DataFrame, max_title_lines: int = 2) -> DataFrame:
                 F.regexp_extract("citation", r"^([0-9])", 1).cast("int").alias("chapter"),
                 F.regexp_extract("citation", r"^[0-9]([A-Z])", 1).alias("part"),
                 F.regexp_extract("citation", r"^([0-9][A-Z][0-9]+\.)", 1).alias("prefix"),
-                "page_start", "page_end", "n_blocks",
+                "page_start", "page_end", "n_blocks", F.col("bs")[0]["block"].alias("place"),
                 F.array_join(F.filter(F.transform("bs", lambda b: b["block_text"]), lambda x: x != ""), "\n\n")
                 .alias("text")))
 
@@ -311,22 +311,24 @@ def contents_tree(lines: DataFrame) -> DataFrame:
     chapters = staged.filter(F.col("prev").rlike(r"^CHAPTER ([A-Z]+|[0-9]+)$")).select(
         "path", "edition", F.last("chapter").over(Window.partitionBy("path").orderBy("line_no")).alias("chapter"),
         F.lit(None).cast("string").alias("part"), F.lit(None).cast("int").alias("subheading"),
-        F.lit("chapter").alias("kind"), F.col("t").alias("title"), F.lit(None).cast("int").alias("page"))
+        F.lit("chapter").alias("kind"), F.col("t").alias("title"), F.lit(None).cast("int").alias("page"),
+        F.concat_ws(". ", "prev", "t").alias("heading"), "line_no")
     parts = staged.filter(F.col("part_letter") != "").select(
         "path", "edition", "chapter", F.col("part_letter").alias("part"), F.lit(None).cast("int").alias("subheading"),
-        F.lit("part").alias("kind"), F.col("part_title").alias("title"), F.lit(None).cast("int").alias("page"))
+        F.lit("part").alias("kind"), F.col("part_title").alias("title"), F.lit(None).cast("int").alias("page"),
+        F.col("t").alias("heading"), "line_no")
     subs = (staged.filter(F.col("part").isNotNull() & (F.col("part") != ""))
             .groupBy("path", "edition", "chapter", "part", "sub_group")
             .agg(F.min_by(F.struct("sub_no", "sub_title"), "line_no").alias("h"),
                  F.array_sort(F.collect_list(F.when(~F.col("is_page") & (F.col("sub_no") == ""), F.struct("line_no", "t"))))
                  .alias("more"),
-                 F.min(F.when(F.col("is_page"), F.col("t").cast("int"))).alias("page"))
+                 F.min(F.when(F.col("is_page"), F.col("t").cast("int"))).alias("page"), F.min("line_no").alias("line_no"))
             .filter(F.col("h.sub_no") != "")
             .select("path", "edition", "chapter", "part", F.col("h.sub_no").cast("int").alias("subheading"),
                     F.lit("subheading").alias("kind"),
                     collapse_ws(F.concat_ws(" ", F.col("h.sub_title"),
                                             F.array_join(F.transform("more", lambda x: x["t"]), " "))).alias("title"),
-                    "page"))
+                    "page", "line_no").withColumn("heading", F.concat_ws(". ", "subheading", "title")))
     rows = chapters.unionByName(parts).unionByName(subs)
     counts_part = subs.groupBy("path", "chapter", "part").agg(F.count("*").cast("int").alias("n_sub"))
     counts_chap = parts.groupBy("path", "chapter").agg(F.count("*").cast("int").alias("n_parts"))
@@ -334,7 +336,7 @@ def contents_tree(lines: DataFrame) -> DataFrame:
                     F.concat(F.col("chapter").cast("string"), F.col("part"), F.col("subheading").cast("string"), F.lit(".")))
     return (rows.join(counts_part, ["path", "chapter", "part"], "left").join(counts_chap, ["path", "chapter"], "left")
             .select("path", "edition", "kind", "chapter", "part", "subheading", "title", "page",
-                    prefix.alias("prefix"),
+                    prefix.alias("prefix"), "heading", "line_no",
                     F.when(F.col("kind") == "chapter", F.coalesce("n_parts", F.lit(0)))
                     .when(F.col("kind") == "part", F.coalesce("n_sub", F.lit(0))).otherwise(F.lit(0))
                     .cast("int").alias("child_count")))

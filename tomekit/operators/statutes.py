@@ -86,6 +86,16 @@ def segment_statutes(files: DataFrame) -> DataFrame:
     )
 
 
+def statute_headings(files: DataFrame) -> DataFrame:
+    """``path, edition, place, level, heading``: title, part, chapter and section headings (levels 0 to 3) in document order."""
+    found = files.filter(F.col("media_type") == "text/html").select("path", "edition", F.posexplode(F.arrays_zip(
+        F.regexp_extract_all("content", F.lit(CLASSED_HEADING), 3).alias("classes"),
+        F.regexp_extract_all("content", F.lit(CLASSED_HEADING), 4).alias("inner"))).alias("place", "h"))
+    level = F.coalesce(*[F.when(_has_class(F.col("h.classes"), name), F.lit(i))
+                         for i, name in enumerate(("usc-title-head", "part-head", "chapter-head", "section-head"))])
+    return found.select("path", "edition", "place", level.alias("level"), html_to_text("h.inner").alias("heading")).filter("level is not null")
+
+
 def slugify(c: Column) -> Column:
     """Characters outside ``A-Za-z0-9_-`` become hyphens; hyphens trimmed at both
     ends; cut to 187 characters; trailing hyphens removed."""

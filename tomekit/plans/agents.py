@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from tomekit.operators import hierarchy as H
 from tomekit.operators import inference as I
 from tomekit.operators import outline as O
 from tomekit.operators import traces as TR
-from tomekit.operators.retrieval import bm25_top_k, build_postings, scope_of, scopes_of
 from tomekit.operators.segment import extract_section_items
 from tomekit.sources.manuals import paged_json_lines
 from tomekit.sources.tables import table
+from tomekit.plans import browsing as BR
 from tomekit.plans import manual_tables as MT
+from tomekit.plans import passages as P
 from tomekit.session import checkpoint_dir
 
 # Prompt variants of the evaluation runs and the instruction each appends.
@@ -67,7 +70,9 @@ def manual_tools(spark: SparkSession, root: str, years: DataFrame | None = None)
     """Lookup jobs the agents call, each mapping request rows to result rows.
 
     ``years`` has one ``case_id, year`` per case: its guideline lookups keep to that edition.  Cases without a year
-    search all editions, and open a section in the newest that has it.
+    search all editions, and open a section in the newest that has it.  With a ``domain`` (``coding`` or
+    ``sentencing``) a case searches and browses the manuals of that domain alone, else all of them.  Searches return
+    the passages found, with their text.
     """
     checkpoint_dir(spark)
     files = table(spark, root, "manual_files")
@@ -76,10 +81,8 @@ def manual_tools(spark: SparkSession, root: str, years: DataFrame | None = None)
     lines = G.drop_page_furniture(paged_json_lines(files))
     sections = O.guideline_sections(lines).checkpoint(eager=True)
     editions = [r.edition for r in sections.select("edition").distinct().collect() if r.edition is not None]
-    docs = sections.select(F.concat_ws(":", "path", "citation").alias("chunk_id"), "edition",
-                           F.concat_ws(" ", "citation", "title", "text").alias("text"),
-                           scopes_of(F.col("edition"), F.lit(None).cast("string")).alias("scopes"))
-    postings = build_postings(docs).checkpoint(eager=True)
+    passages = P.all_passages(files)
+    library: list[DataFrame] = []
     index = G.statute_cross_reference(paged_json_lines(files)).checkpoint(eager=True)
 
     def keyed(req: DataFrame) -> DataFrame:
@@ -87,9 +90,11 @@ def manual_tools(spark: SparkSession, root: str, years: DataFrame | None = None)
                                                  F.col("call_no").cast("string")))
 
     def dated(req: DataFrame) -> DataFrame:
-        if years is None:
-            return keyed(req).withColumn("year", F.lit(None).cast("int"))
-        return keyed(req).join(years.select("case_id", F.col("year").cast("int").alias("year")), "case_id", "left")
+        known = {} if years is None else {c: years[c] for c in ("year", "domain") if c in years.columns}
+        missing = [F.lit(None).cast(kind).alias(c) for c, kind in (("year", "int"), ("domain", "string")) if c not in known]
+        if not known:
+            return keyed(req).select("*", *missing)
+        return keyed(req).join(years.select("case_id", *known.values()), "case_id", "left").select("*", *missing)
 
     def finish(req: DataFrame, found: DataFrame) -> DataFrame:
         return (req.join(found, "rid", "left")
@@ -98,14 +103,22 @@ def manual_tools(spark: SparkSession, root: str, years: DataFrame | None = None)
                         "result"))
 
     def search(req: DataFrame) -> DataFrame:
-        r = dated(req)
-        hits = bm25_top_k(r.select(F.col("rid").alias("query_id"), F.col("query").alias("text"),
-                                   scope_of(F.col("year"), F.lit(None).cast("string")).alias("scope")), postings, 8)
+        r = dated(req).checkpoint(eager=True)
+        # Code manuals have one edition; a case's year chooses among the others.
+        hits = P.find_passages(r.select(F.col("rid").alias("query_id"), F.col("query").alias("text"), F.col("year").cast("int").alias("edition"), "domain"), passages)
+        block = F.concat(F.lit("["), F.col("rank").cast("string"), F.lit("] "), "chunk_id", F.lit("\n"), "text")
         found = hits.groupBy(F.col("query_id").alias("rid")).agg(
-            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "chunk_id"))),
-                                     lambda x: x["chunk_id"]), "; ").alias("result"))
+            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", block.alias("b")))), lambda x: x["b"]), "\n\n").alias("result"))
         return finish(r, found)
 
+    def from_library(answer: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+        def tool(req: DataFrame) -> DataFrame:
+            if not library:  # built when an agent first browses
+                library.append(BR.manual_library(files))
+            r = dated(req)
+            return finish(r, answer(r, library[0]))
+        return tool
+
     def browse(req: DataFrame) -> DataFrame:
         r = keyed(req).withColumn("letter", F.upper(F.substring(strip_ws("query"), 1, 1))) \
             .withColumn("prefix", F.lower(strip_ws("query")))
@@ -140,7 +153,8 @@ def manual_tools(spark: SparkSession, root: str, years: DataFrame | None = None)
         return finish(r, r.join(agg, "query").select("rid", "result"))
 
     return {"search_guidelines": search, "browse_index": browse, "describe_code": describe,
-            "list_children": children, "open_section": open_section, "match_citation": citation}
+            "list_children": children, "open_section": open_section, "match_citation": citation,
+            "open_entry": from_library(BR.open_entries), "list_entries": from_library(BR.list_entries)}
 
 
 def recorded_actions(trace_spans: DataFrame) -> DataFrame:
@@ -172,8 +186,8 @@ def recorded_policy(trace_spans: DataFrame):
     checkpoint_dir(trace_spans.sparkSession)
     acts = recorded_actions(trace_spans).checkpoint(eager=True)
 
-    def policy(open_state: DataFrame, step: int) -> DataFrame:
-        return (acts.filter(F.col("step") == step).join(open_state.select("case_id"), "case_id", "left_semi")
+    def policy(open_cases: DataFrame, step: int, results: DataFrame) -> DataFrame:
+        return (acts.filter(F.col("step") == step).join(open_cases.select("case_id"), "case_id", "left_semi")
                 .drop("step"))
 
     return policy

@@ -10,6 +10,7 @@ recomputed call may answer differently.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tomekit.plans import agents as A
 from tomekit.plans import cohort as C
 from tomekit.plans import indexes as X
 from tomekit.operators import chunks as CH
-from tomekit.operators import filings as FL
+from tomekit.plans import jobs as J
 from tomekit.plans import review as R
 from tomekit.session import checkpoint_dir
 from tomekit.sources.tables import table
@@ -110,22 +111,28 @@ def legal_single_pass(spark: SparkSession, root: str, model: Callable[[dict], st
     return _summary(scored, "metric")
 
 
+#: The agent methods: searching passages, and browsing the manuals, in both domains.
+AGENT_METHODS = {"icd_agentic_rag": "coding", "icd_react_v2": "coding", "legal_agentic_rag": "sentencing", "legal_react_v2": "sentencing"}
+
+
 def agentic(spark: SparkSession, root: str, policy_factory: Callable[[DataFrame], Callable],
-            answer_model: Callable[[dict], str], max_steps: int = 30) -> DataFrame:
-    """Search-agent baselines of both domains: every open case advances one tool
-    round at a time (``policy_factory(cases)`` builds the policy), then the
-    answer is parsed and scored; one summary row per method."""
+            answer_model: Callable[[dict], str], max_steps: int = 60) -> DataFrame:
+    """Search and browsing agents of both domains; one summary row per method.
+
+    The open cases of all methods advance together, one tool round at a time.
+    ``policy_factory(cases)`` builds the policy from ``case_id, method, domain,
+    text, year``; the answers are then parsed and scored.
+    """
     notes = C.sample_cases(spark, root).select(
-        F.concat(F.lit("icd:"), F.col("hadm_id").cast("string")).alias("case_id"),
-        F.col("input_text").alias("text"), F.to_json("output_icd_codes").alias("expected"),
-        F.lit("icd_agentic_rag").alias("method"), F.lit(None).cast("int").alias("year"))
+        F.lit("coding").alias("domain"), F.col("hadm_id").cast("string").alias("case"), F.col("input_text").alias("text"),
+        F.to_json("output_icd_codes").alias("expected"), F.lit(None).cast("int").alias("year"))
     legal = R.attach_year(spark, root).select(
-        F.concat(F.lit("legal:"), F.col("docket_id")).alias("case_id"), F.col("input").alias("text"),
-        F.col("output").cast("string").alias("expected"), F.lit("legal_agentic_rag").alias("method"),
-        F.col("year").cast("int").alias("year"))
-    cases = _stored(notes.unionByName(legal))
-    outcome = I.retrieve_in_rounds(cases.select("case_id", "text"), policy_factory(cases),
-                                   A.manual_tools(spark, root, cases.select("case_id", "year")), max_steps)
+        F.lit("sentencing").alias("domain"), F.col("docket_id").alias("case"), F.col("input").alias("text"),
+        F.col("output").cast("string").alias("expected"), F.col("year").cast("int").alias("year"))
+    methods = F.array(*[F.struct(F.lit(m).alias("method"), F.lit(d).alias("d")) for m, d in AGENT_METHODS.items()])
+    cases = _stored(notes.unionByName(legal).select("*", F.inline(methods)).filter("d = domain")
+                    .withColumn("case_id", F.concat_ws(":", "method", "case")).drop("d"))
+    outcome = I.retrieve_in_rounds(cases, policy_factory(cases), A.manual_tools(spark, root, cases.select("case_id", "year", "domain")), max_steps)
     answered = outcome.join(cases, "case_id").withColumn("request_id", F.col("case_id"))
     preds = _stored(I.predict(answered.withColumn("prompt", F.col("answer")), answer_model, attempts=1,
                               pass_columns=("prompt", "method")))
@@ -143,30 +150,11 @@ def agentic(spark: SparkSession, root: str, policy_factory: Callable[[DataFrame]
 def generate_review_artifacts(spark: SparkSession, root: str, stage_one: Callable[[dict], str],
                               stage_two: Callable[[dict], str], version: int = 1,
                               mode: str = "refresh") -> DataFrame:
-    """Annotate every pending docket's bundle in two model stages and gate the
-    results: artifact rows with status and first error, plus whether each
-    passes into the final dataset."""
-    pending = R.pending_dockets(spark, root, version=version, mode=mode)
-    bundles = (FL.bundle_documents(table(spark, root, "filing_exports"))
-               .select(F.col("docket_key").cast("string").alias("docket_id"), "summary")
-               .join(pending, "docket_id"))
-    stored = None
-    if mode == "refresh":
-        arts = table(spark, root, "review_artifacts")
-        stored = (arts.filter(F.coalesce("review_version", F.lit(0)) == version)
-                  .select(F.trim("docket_id").alias("docket_id"), "artifact_json", "updated_at_utc")
-                  .groupBy("docket_id").agg(F.max_by("artifact_json", "updated_at_utc").alias("artifact_json")))
-    out = I.annotate_two_stage(bundles, stored, stage_one, stage_two)
-    from tomekit.operators.review import gate_artifacts as gate
-    records = out.filter(F.col("status") == "ok").select(
-        "docket_id", F.lit("2021-01-01T00:00:00+00:00").alias("generated_at_utc"),
-        F.lit("2021-01-01T00:00:00+00:00").alias("updated_at_utc"), F.lit(2019).alias("guideline_year"),
-        F.lit("").alias("docket_support_status"), F.lit("").alias("queue_label"),
-        F.lit(None).cast("int").alias("final_total_offense_level"),
-        F.lit(0).alias("selected_document_count"), F.lit(0).alias("offense_level_step_count"),
-        F.lit(0).alias("case_facts_count"), F.lit(version).alias("review_version"),
-        F.lit("generated").alias("source_run_id"), "artifact_json")
-    gated = gate(records).select("docket_id", F.lit(True).alias("gated"))
-    return (out.join(gated, "docket_id", "left")
-            .select("docket_id", "status", "error", "artifact_json",
-                    F.coalesce("gated", F.lit(False)).alias("in_final_dataset")))
+    """Annotate every pending docket's bundle in two model stages, store artifacts and gated final rows, and return the
+    stored artifacts with their final rows, and the dockets that failed with their error."""
+    store = f"{checkpoint_dir(spark).rstrip('/')}/generation-{uuid.uuid4().hex}"
+    report = J.generation_job(spark, root, store, stage_one, stage_two, version, mode=mode, run="generated")
+    keys = ["docket_id", "review_version"]
+    final = spark.read.parquet(report["final_rows"]).filter("source_run_id = 'generated'").select(*keys, "input_case_facts_text", "ground_truth_offense_level")
+    stored = spark.read.parquet(report["artifacts"]).filter("source_run_id = 'generated'").drop("source_run_id", "generated_at_utc", "updated_at_utc")
+    return stored.join(final, keys, "left").unionByName(spark.read.parquet(report["failed_dockets"]), allowMissingColumns=True)
