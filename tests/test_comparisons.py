@@ -7,13 +7,21 @@ from tomekit.operators import cohort, evaluate, filings, statutes, traces
 
 def test_assessments_become_rows(spark):
     infos = spark.createDataFrame([
-        ("t", '[{"assessment_id": "1", "name": "n", "value": 0.437, "span_id": "s", "source": {"source_type": "HUMAN"}, "valid": true}, '
+        ("t", '[{"assessment_id": "1", "name": "n", "value": 0.50, "span_id": "s", "source": {"source_type": "HUMAN"}, "valid": true}, '
               '{"assessment_id": "2", "value": true, "error": {"error_code": "E"}}, {"value": "x", "span_id": "?"}]'),
         ("u", "[]"), ("v", None), ("w", '[{"value": 1}')], "trace_id string, assessments string")
     spans = spark.createDataFrame([("t", "s", "call"), ("t", "s", "call")], "trace_id string, span_id string, name string")
     rows = sorted(traces.flatten_assessments(infos, spans).collect(), key=lambda r: r.assessment_no)
     assert [(r.trace_id, r.assessment_no, r.value, r.span_name, r.source_type, r.valid, r.error_code) for r in rows] == [
-        ("t", 1, "0.437", "call", "HUMAN", True, None), ("t", 2, "true", None, None, None, "E"), ("t", 3, "x", None, None, None, None)]
+        ("t", 1, "0.50", "call", "HUMAN", True, None), ("t", 2, "true", None, None, None, "E"), ("t", 3, "x", None, None, None, None)]
+
+
+def test_assessments_keep_numbers_as_written(spark):
+    values = ["1e3", "-12345678901234567890.125", "7", '"0.50"', '"say \\"value\\": 1.0"']
+    infos = spark.createDataFrame([("t", "[" + ", ".join(f'{{"value":  {v}, "valid": true}}' for v in values) + "]")], "trace_id string, assessments string")
+    spans = spark.createDataFrame([], "trace_id string, span_id string, name string")
+    rows = sorted(traces.flatten_assessments(infos, spans).collect(), key=lambda r: r.assessment_no)
+    assert [r.value for r in rows] == ["1e3", "-12345678901234567890.125", "7", "0.50", 'say "value": 1.0']
 
 
 def test_methods_are_compared_on_shared_cases(spark):

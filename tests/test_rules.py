@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tomekit.functions.text import parse_json
-from tomekit.operators import filings, guidelines, hierarchy, outline, retrieval
+from tomekit.operators import evaluate, filings, guidelines, hierarchy, outline, retrieval
 from tomekit.plans import agents
 from tomekit.session import checkpoint_dir
-from tomekit.sources.manuals import change_list_violations
+from tomekit.sources.manuals import change_list_violations, page_numbers, paged_json_lines
 from tomekit.sources.stored import derived_table
+from tomekit.sources.tables import table
 
 
 @pytest.mark.parametrize("text, value", [
@@ -123,3 +124,28 @@ def test_excerpts_reach_from_before_the_subsection_to_after_it(spark):
     texts = spark.createDataFrame([("1", "2019", "see 2b1.1(b)(2)"), ("2", "2019", "none")], "text_id string, edition string, text string")
     rows = {r.text_id: r for r in outline.link_citations(texts, sections).collect()}
     assert rows["1"].excerpt == "x" * 20 + "(b)" + "y" * 257 and rows["2"].status == "unsupported_query"
+
+
+def test_paged_manuals_are_read_only_if_all_of_the_file_is_json(spark):
+    files = spark.createDataFrame([("a", '{"pages": ["x\\ny", {"page_number": 7, "text": "z"}]}'), ("b", '{"pages":["a"]} trailing'), ("c", '{"pages": 3}'), ("d", "")],
+                                  "path string, content string").withColumns({"edition": F.lit(2019), "media_type": F.lit("application/json")})
+    assert [tuple(r) for r in paged_json_lines(files).orderBy("line_no").collect()] == [("a", 2019, 1, 1, "x"), ("a", 2019, 1, 2, "y"), ("a", 2019, 2, 3, "z")]
+    assert {(r.path, r.page_no, r.page_number) for r in page_numbers(files).collect()} == {("a", 1, None), ("a", 2, 7)}
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark, tmp_path):
+    spark.createDataFrame([('{"predicted_icd_codes": ["A1"], "predicted_icd_codes": ["B2"]}',)], "raw_output string").write.parquet(f"{tmp_path}/t.parquet")
+    rows = table(spark, str(tmp_path), "t").withColumns({"method": F.lit("icd_rag"), "status": F.lit("ok"), "expected": F.lit("[]"), "variant": F.lit("v"), "case_id": F.lit("1")})
+    found = evaluate.parse_predictions(rows).first()
+    assert (found.parse_status, found.predicted_codes) == ("ok", ["B2"])
+
+
+def test_section_titles_take_all_their_wrapped_lines(spark):
+    lines = ["§2B1.1. Larceny, Embezzlement,", "and Other Forms of Theft;", "Offenses Involving Stolen Property;", "Property Damage", "(a) Base Offense Level: 7",
+             "Text of the rule", "§2B1.1", "Goes on without a full stop", "§2B1.2", "Title below the number", "Commentary", "Words"]
+    rows = spark.createDataFrame([("guidelines/2019/manual.json", 2019, 1 + (i > 5), i + 1, line) for i, line in enumerate(lines)],
+                                 "path string, edition int, page_no int, line_no int, line string")
+    found = {r.citation: (r.title, r.text) for r in outline.guideline_sections(rows).collect()}
+    assert found == {"2B1.1": ("Larceny, Embezzlement, and Other Forms of Theft; Offenses Involving Stolen Property; Property Damage",
+                               "(a) Base Offense Level: 7\nText of the rule\n\nGoes on without a full stop"),
+                     "2B1.2": ("Title below the number", "Commentary\nWords")}

@@ -72,6 +72,11 @@ def _carry(df: DataFrame, level_col: str, text_col: str, levels: int, prefix: st
     return out
 
 
+# Lines that open a part of a guideline section below its rule.
+SECTION_PARTS = ("commentary", "application notes", "application note", "background", "introductory commentary", "historical note",
+                 "statutory provisions")
+
+
 def body_pages(lines: DataFrame) -> DataFrame:
     """``path, body_page``: the first body page of each paged manual.
 
@@ -119,13 +124,13 @@ def heading_segments(lines: DataFrame, rules: Sequence[tuple[int, str]]) -> Data
                     F.array_join(path, " > ").alias("context_header")))
 
 
-def guideline_sections(lines: DataFrame, max_title_lines: int = 2) -> DataFrame:
+def guideline_sections(lines: DataFrame) -> DataFrame:
     """Citation-keyed sections of the guideline manuals.
 
     A citation line starts a section only when the citation is followed by
     nothing, a capital letter or ``[``.  The title is the rest of the line
-    plus wrapped lines of the same page up to the first ``(`` line or heading
-    (at most ``max_title_lines`` lines, none ending a sentence).  A later bare
+    plus all wrapped lines of the same page up to the first ``(`` line, heading
+    or line that ends a sentence.  A later bare
     citation (a continuation on another page) merges into the same section as
     a new block.
     """
@@ -139,14 +144,15 @@ def guideline_sections(lines: DataFrame, max_title_lines: int = 2) -> DataFrame:
               .withColumn("block", F.sum(is_cite.cast("int")).over(run))
               .filter(F.col("block") > 0))
     marked = marked.withColumn("citation", F.last("cite", ignorenulls=True).over(run))
-    stop = F.col("t").startswith("(") | F.col("t").rlike(r"^(CHAPTER|PART|APPENDIX)\b") | F.col("t").endswith(".")
+    stop = (F.col("t").startswith("(") | F.col("t").rlike(r"^(CHAPTER|PART|APPENDIX)\b") | F.col("t").endswith(".")
+            | F.lower("t").isin(*SECTION_PARTS))
     in_block = Window.partitionBy("path", "block").orderBy("line_no")
     marked = (marked.withColumn("stop", stop & F.col("cite").isNull())
-              .withColumn("k", F.row_number().over(in_block) - 1)
               .withColumn("stopped", F.max(F.col("stop").cast("int")).over(
                   in_block.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("first_block", F.min("block").over(Window.partitionBy("path", "citation")))
               .withColumn("block_page", F.first("page_no").over(in_block)))
-    is_title = (F.col("cite").isNull() & (F.col("stopped") == 0) & (F.col("k") <= max_title_lines)
+    is_title = (F.col("cite").isNull() & (F.col("stopped") == 0) & (F.col("block") == F.col("first_block"))
                 & (F.col("page_no") == F.col("block_page")))
     blocks = marked.withColumn("is_title", is_title)
     per_block = blocks.groupBy("path", "edition", "citation", "block").agg(

@@ -168,10 +168,12 @@ _ASSESSMENT = ("assessment_id string, name string, value string, source struct<s
 def flatten_assessments(trace_infos: DataFrame, trace_spans: DataFrame) -> DataFrame:
     """One row per assessment stored with a trace, with the name of the span that it judges.
 
-    Numbers stand in their shortest form. Null, invalid and empty lists give no rows; an assessment of the whole trace
+    Numbers stand as they are written in the JSON. Null, invalid and empty lists give no rows; an assessment of the whole trace
     or of an unknown span has no span name.
     """
-    listed = F.when(parse_json("assessments").isNotNull(), F.from_json("assessments", f"array<struct<{_ASSESSMENT}>>"))
+    # Numbers are put in quotes first, so that reading them doesn't change how they are written.
+    written = F.regexp_replace("assessments", r'("value"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    listed = F.when(parse_json("assessments").isNotNull(), F.from_json(written, f"array<struct<{_ASSESSMENT}>>"))
     rows = (trace_infos.select("trace_id", F.posexplode(listed).alias("place", "a")).filter("a is not null")
             .select("trace_id", (F.col("place") + 1).cast("int").alias("assessment_no"), "a.*"))
     names = trace_spans.groupBy("trace_id", "span_id").agg(F.min("name").alias("span_name"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomekit.functions.text import split_lines, strip_ws
+from tomekit.functions.text import parse_json, split_lines, strip_ws
 
 # Labels that open a line of a yearly code change list, as written in the files.
 CHANGE_LABELS = ["Add", "Delete", "Revise from", "Revise to"]
@@ -96,7 +96,7 @@ def change_list_violations(files: DataFrame) -> DataFrame:
 
 def page_numbers(files: DataFrame) -> DataFrame:
     """The printed number of each page of the paged exports: ``path, page_no, page_number`` (null if none)."""
-    pages = F.try_variant_get(F.try_parse_json("content"), "$.pages", "array<variant>")
+    pages = F.try_variant_get(parse_json("content"), "$.pages", "array<variant>")
     return (files.filter(F.col("media_type") == "application/json").select("path", F.posexplode(pages).alias("pos", "page"))
             .select("path", (F.col("pos") + 1).alias("page_no"), F.try_variant_get("page", "$.page_number", "int").alias("page_number")))
 
@@ -112,7 +112,7 @@ def paged_json_lines(files: DataFrame) -> DataFrame:
     """
     page_lines = F.expr(r"""
         flatten(transform(
-            try_variant_get(try_parse_json(content), '$.pages', 'array<variant>'),
+            try_variant_get(doc, '$.pages', 'array<variant>'),
             (p, i) -> transform(
                 split(coalesce(
                     try_variant_get(p, '$.text', 'string'),
@@ -121,7 +121,7 @@ def paged_json_lines(files: DataFrame) -> DataFrame:
                     ''), '\\r\\n|\\r|\\n', -1),
                 l -> named_struct('page_no', i + 1, 'line', l))))""")
     return (
-        files.filter(F.col("media_type") == "application/json")
+        files.filter(F.col("media_type") == "application/json").withColumn("doc", parse_json("content"))
         .select("path", "edition", F.posexplode(page_lines).alias("pos", "pl"))
         .select("path", "edition", F.col("pl.page_no").cast("int").alias("page_no"),
                 (F.col("pos") + 1).cast("int").alias("line_no"), F.col("pl.line").alias("line"))

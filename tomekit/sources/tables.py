@@ -19,7 +19,11 @@ class MissingColumnsError(ValueError):
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under the folder ``root``."""
+    """The Parquet table ``name`` under the folder ``root``.
+
+    Jobs that start here read JSON objects that repeat a key as most parsers do: the last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
