@@ -182,10 +182,16 @@ def test_coder_round_trips():
     draw = np.random.default_rng(1)
     for ids in ([], [7], [0, 2 ** 32 - 1], [5] * 5000, draw.integers(0, 50_000, 9_000), draw.integers(0, 2 ** 32, 5_000), draw.zipf(1.4, 20_000) % 60_000):
         assert np.array_equal(decode(encode(np.array(ids, np.uint32))), np.array(ids, np.uint32))
-    frame = bytearray(encode(np.arange(5000, dtype=np.uint32)))
-    frame[-9] ^= 1  # a deliberately damaged byte
-    with pytest.raises(DamagedBlock):
-        decode(bytes(frame))
+    for ids in (np.array([], np.uint32), np.arange(5000, dtype=np.uint32) % 90):
+        frame = encode(ids)
+        for at in range(len(frame)) if len(frame) < 4000 else [*range(1200), *range(1200, len(frame), 37)]:
+            damaged = bytearray(frame)
+            damaged[at] ^= 1 << at % 8  # a deliberately damaged bit
+            with pytest.raises(DamagedBlock):
+                decode(bytes(damaged))
+        for end in (0, 7, 15, len(frame) - 1):
+            with pytest.raises(DamagedBlock):
+                decode(frame[:end])
 
 
 def test_token_files_give_back_every_document(spark, monkeypatch):

@@ -6,8 +6,8 @@ are mixed for every id: the id that last followed the same two ids (order 2), th
 (order 1), and how often each id occurs in the frame (order 0, stored in its head).  How far orders 2 and 1 are trusted
 adapts to how often they were right in the block so far.
 
-Frame: magic, number of ids, number of distinct ids, the distinct ids and their 16-bit frequencies, the length and
-CRC-32 of each block, the blocks.  All integers are little-endian.
+Frame: magic, CRC-32 of the head; the head: number of ids, number of distinct ids, the distinct ids and their 16-bit
+frequencies, the length and CRC-32 of each block; the blocks.  All integers are little-endian.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def encode(ids: np.ndarray) -> bytes:
     """The frame of an array of unsigned 32-bit ids; ``decode`` gives them back."""
     ids = np.ascontiguousarray(ids, np.uint32)
     if not len(ids):
-        return np.array([MAGIC, 0, 0], "<u4").tobytes()
+        return _framed(np.array([0, 0], "<u4").tobytes(), [])
     known, share, places = _shares(ids)
     bits = _U(_total(len(known)).bit_length() - 1)
     begin = (np.cumsum(share, dtype=np.uint64) - share)
@@ -123,8 +123,11 @@ def encode(ids: np.ndarray) -> bytes:
         filled += 1
     parts = [row[:n].tobytes() for row, n in zip(words, filled.tolist())]
     checks = np.array([[len(p), zlib.crc32(p)] for p in parts], "<u4")
-    return b"".join([np.array([MAGIC, len(ids), len(known)], "<u4").tobytes(), known.tobytes(), share.tobytes(),
-                     checks.tobytes(), *parts])
+    return _framed(b"".join([np.array([len(ids), len(known)], "<u4").tobytes(), known.tobytes(), share.tobytes(), checks.tobytes()]), parts)
+
+
+def _framed(head: bytes, blocks: list[bytes]) -> bytes:
+    return b"".join([np.array([MAGIC, zlib.crc32(head)], "<u4").tobytes(), head, *blocks])
 
 
 def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
@@ -139,22 +142,24 @@ def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
 
 
 class DamagedBlock(ValueError):
-    """A block doesn't match its checksum."""
+    """A block or the head of a frame doesn't match its checksum."""
 
 
 def decode(frame: bytes) -> np.ndarray:
-    """The ids of a frame; raises ``DamagedBlock`` if any block was changed."""
-    magic, total, distinct = (int(x) for x in np.frombuffer(frame, "<u4", 3))
-    if magic != MAGIC:
+    """The ids of a frame; raises ``DamagedBlock`` if any part of it was changed."""
+    if len(frame) < 16 or int.from_bytes(frame[:4], "little") != MAGIC:
         raise DamagedBlock("not a frame of token ids")
+    check, total, distinct = (int(x) for x in np.frombuffer(frame, "<u4", 3, 4))
+    if zlib.crc32(frame[8:16 + 8 * (distinct - (-total // BLOCK_IDS))]) != check:
+        raise DamagedBlock("head of the frame")
     if not total:
         return np.empty(0, np.uint32)
-    known, share = np.frombuffer(frame, "<u4", 2 * distinct, 12).reshape(2, -1)
+    known, share = np.frombuffer(frame, "<u4", 2 * distinct, 16).reshape(2, -1)
     bits = _U(_total(distinct).bit_length() - 1)
     begin = np.cumsum(share, dtype=np.uint64) - share
     slots = np.repeat(np.arange(distinct, dtype=np.int32), share)
     blocks = -(-total // BLOCK_IDS)
-    at = 12 + 8 * distinct
+    at = 16 + 8 * distinct
     checks = np.frombuffer(frame, "<u4", 2 * blocks, at).reshape(-1, 2)
     ends = at + 8 * blocks + np.cumsum(checks[:, 0], dtype=np.int64)
     words = np.zeros((blocks, int(checks[:, 0].max()) // 2 + 8), "<u2")
