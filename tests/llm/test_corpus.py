@@ -262,6 +262,16 @@ def test_main_text_keeps_what_stands_around_the_largest_part(spark):
     assert text(0) in found[5] and found[5] == found[6]
 
 
+def test_main_text_drops_comments_and_keeps_repeated_paragraphs(spark):
+    names = ["commentlist", "reader-comments", "user-comments", "cookie-consent", "ad-slot", "comment-list", "site-footer", "main-menu"]
+    aside = "".join(f"<div class='{name}'><p>{name} on page {{n}}: {'word ' * 60}</p></div>" for name in names)
+    page = ("<html><body><article class='has-sidebar'><h1>Title {n}</h1><div class=a><p>First part {n}</p></div><div class=note><p>Prices include tax.</p></div>"
+            "<div class=b><p>Last part {n}</p></div></article>" + aside + "</body></html>")
+    rows = [(i, "https://shop.example/", page.format(n=i)) for i in range(6)]
+    found = {r.page_id: r.text for r in mainpage.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nFirst part {i}\n\nPrices include tax.\n\nLast part {i}" for i in range(6)}
+
+
 def test_held_out_accuracy(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "labels.parquet"))

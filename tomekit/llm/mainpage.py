@@ -32,18 +32,23 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquot
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are not part of an article.  A form is, if it wraps the page.
 ASIDE = frozenset("nav header footer aside button select menu dialog".split())
-#: A class, id or role marks what is not part of an article if it consists of these words, with or without those of PLACES.
+#: A class, id or role marks what is not part of an article if it begins or ends with one of these words, also in one with
+#: a word of PLACES.  Names that say what a part has next to it (``with-sidebar``) mark nothing.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "disqus footer menu nav navbar navigation newsletter notice popup promo related share sharing "
                         "sidebar social sponsored subscribe toolbar widget".split())
 PLACES = frozenset("area bar box global links list main primary secondary section site".split())
+BESIDE = frozenset("with without has no".split())
+_ASIDE_WORD = re.compile(f"(?:{'|'.join(sorted(ASIDE_NAMES, key=len, reverse=True))})(?:{'|'.join(sorted(PLACES))})?")
 
 
 def _names_aside(attributes: str) -> bool:
     for names in _NAMES.findall(attributes):
         for name in names.strip("\"'").lower().split():
-            words = set(re.findall(r"[a-z]+", name))
-            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PLACES:
+            words = re.findall(r"[a-z]+", name)
+            # In ``site-footer`` and ``main-menu-links`` words of place stand around the one that counts.
+            telling = [word for word in words if word not in PLACES]
+            if telling and not BESIDE.intersection(words) and any(_ASIDE_WORD.fullmatch(word) for word in (telling[0], telling[-1])):
                 return True
     return False
 
@@ -149,8 +154,15 @@ def article(html: str, winner: tuple[str, ...] | None, repeated: set[int]) -> st
         winner = common_path(paths)
     depth = len(winner) + 1
     parts = {path[:depth] for path in paths}
-    return "\n\n".join(text for (path, text, linked), mine in zip(blocks, own) if mine or path[:depth - 1] == winner and (
-        len(path) < depth or path[:depth] in parts or _measure(text, linked)[0] not in repeated))
+    first, last = (own.index(True), len(own) - own[::-1].index(True)) if any(own) else (0, 0)
+
+    def belongs(place: int, path: tuple[str, ...], text: str, linked: int) -> bool:
+        """Inside the container: text of its own, in a part that has such text, or between two blocks of it."""
+        key, size = _measure(text, linked)
+        return len(path) < depth or path[:depth] in parts or key not in repeated or first < place < last and size > 0
+
+    return "\n\n".join(text for i, ((path, text, linked), mine) in enumerate(zip(blocks, own))
+                       if mine or path[:depth - 1] == winner and belongs(i, path, text, linked))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
