@@ -270,3 +270,39 @@ def compare_methods(code_scores: DataFrame, offense_scores: DataFrame) -> DataFr
     return (a.join(b, ["domain", "case_id"]).filter("method_a < method_b").groupBy("domain", "method_a", "method_b")
             .agg(F.count("*").alias("n_cases"), F.avg("a").alias("mean_a"), F.avg("b").alias("mean_b"), F.count_if(lead > 1e-9).alias("wins_a"),
                  F.count_if(lead < -1e-9).alias("wins_b"), F.count_if(F.abs(lead) <= 1e-9).alias("ties")))
+
+
+def answer_cost(code_scores: DataFrame, offense_scores: DataFrame, usage: DataFrame) -> DataFrame:
+    """What the answers of each method and variant cost: time, tokens and tool calls beside their score.
+
+    Both scores also have ``trace_id`` and ``runtime_ms``; ``usage`` has one ``trace_id, input_tokens, output_tokens,
+    tool_calls`` per trace.  Every answer bears the whole cost of its trace.  Answers without a known trace count for
+    score and time only; sentencing rows without a target don't count.  ``tokens_per_point`` divides all tokens of the traced answers by
+    the sum of their scores.
+    """
+    kept = ["method", "variant", "trace_id", "runtime_ms"]
+    scores = code_scores.select(*kept, F.col("f1").alias("score")).unionByName(
+        offense_scores.filter("target is not null").select(*kept, F.coalesce(F.col("match").cast("double"), F.lit(0.0)).alias("score")))
+    rows = scores.join(usage.withColumn("known", F.lit(True)), "trace_id", "left")
+    points = F.sum(F.when(F.col("known"), F.col("score")))
+    return rows.groupBy("method", "variant").agg(
+        F.count("*").alias("answers"), F.count("known").alias("traced"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("runtime_ms") / 1000).alias("mean_seconds"), F.avg("input_tokens").alias("mean_input_tokens"),
+        F.avg("output_tokens").alias("mean_output_tokens"), F.avg("tool_calls").alias("mean_tool_calls"),
+        F.when(points > 0, F.sum(F.col("input_tokens") + F.col("output_tokens")) / points).alias("tokens_per_point"))
+
+
+def score_rankings(rankings: DataFrame, relevant: DataFrame) -> DataFrame:
+    """``method, queries, hit_rate, recall, mrr`` of ranked hits against the items that each query should find.
+
+    ``rankings`` has ``method, query_id, rank, item``, ``relevant`` distinct ``query_id, item``.  Queries without a
+    relevant item are left out; those without hits count as misses for every method.
+    """
+    wanted = relevant.groupBy("query_id").agg(F.count("*").alias("n"))
+    found = (rankings.join(relevant, ["query_id", "item"]).groupBy("method", "query_id")
+             .agg(F.countDistinct("item").alias("found"), F.min("rank").alias("first")))
+    methods = F.array(*[F.lit(r.method) for r in rankings.select("method").distinct().collect()]).cast("array<string>")
+    every = wanted.withColumn("method", F.explode(methods))
+    return every.join(found, ["method", "query_id"], "left").groupBy("method").agg(
+        F.count("*").alias("queries"), F.avg(F.col("found").isNotNull().cast("int")).alias("hit_rate"),
+        F.avg(F.coalesce(F.col("found") / F.col("n"), F.lit(0.0))).alias("recall"), F.avg(F.coalesce(1 / F.col("first"), F.lit(0.0))).alias("mrr"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tomekit.functions.text import collapse_ws, is_blank, parse_json, strip_ws
+from tomekit.operators.outline import link_citations
 from tomekit.sources.tables import require_columns
 
 # Phrases whose presence in a case fact leaks the label (the offense level
@@ -164,6 +165,34 @@ def artifact_records(artifacts: DataFrame) -> DataFrame:
                       "n_documents", "n_steps", "n_facts", same.alias("consistent"))
 
 
+def review_cards(artifacts: DataFrame, sections: DataFrame) -> DataFrame:
+    """One row per offense-level step: its claim, the guideline text it cites, and the sum of the steps so far.
+
+    ``sections`` are guideline sections; each reference is read in the artifact's ``guideline_year``.  ``adds_up`` says
+    whether all included steps make the artifact's total (null without one).
+    """
+    step = lambda s, name, kind: F.try_variant_get(s, f"$.{name}", kind)
+    items = F.transform(F.try_variant_get("doc", "$.offense_level_steps", "array<variant>"), lambda s: F.struct(
+        step(s, "step_name", "string").alias("step_name"), step(s, "claim", "string").alias("claim"), step(s, "proposed_adjustment", "int").alias("adjustment"),
+        F.coalesce(step(s, "included_in_total_offense_level", "boolean"), F.lit(False)).alias("included"),
+        F.coalesce(step(s, "guideline_reference", "string"), F.lit("")).alias("reference")))
+    total = lambda steps: F.aggregate(steps, F.lit(0), lambda a, s: a + F.when(s["included"], F.coalesce(s["adjustment"], F.lit(0))).otherwise(0))
+    rows = (parsed_artifacts(artifacts).withColumn("steps", items)
+            .withColumn("adds_up", total(F.col("steps")) == F.try_variant_get("doc", "$.final_total_offense_level", "int"))
+            .select(F.col("docket").alias("docket_id"), F.col("version").alias("review_version"), "source_run_id", "guideline_year", "steps", "adds_up",
+                    F.posexplode("steps").alias("place", "s"))
+            .withColumn("running_total", total(F.slice("steps", F.lit(1), F.col("place") + 1))))
+    # Equal references of one edition are resolved once.
+    asked = rows.select("guideline_year", "s.reference").distinct()
+    texts = asked.select(F.concat_ws("|", F.coalesce(F.col("guideline_year").cast("string"), F.lit("")), "reference").alias("text_id"),
+                         F.col("guideline_year").alias("edition"), F.col("reference").alias("text"))
+    linked = link_citations(texts, sections).select("text_id", F.col("section").alias("citation"), F.col("status").alias("guideline_status"), F.col("excerpt").alias("guideline_text"))
+    key = F.concat_ws("|", F.coalesce(F.col("guideline_year").cast("string"), F.lit("")), "s.reference")
+    return rows.withColumn("text_id", key).join(linked, "text_id").select(
+        "docket_id", "review_version", "source_run_id", (F.col("place") + 1).cast("int").alias("step_no"), "s.step_name", "s.claim", "s.adjustment",
+        "s.included", "citation", "guideline_status", "guideline_text", "running_total", "adds_up")
+
+
 # --------------------------------------------------------------------------- upserts
 
 def align_to_schema(df: DataFrame, target: DataFrame) -> DataFrame:

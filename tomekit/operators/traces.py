@@ -161,6 +161,14 @@ def flatten_messages(trace_spans: DataFrame) -> DataFrame:
                     (F.col("turn_no") == F.col("_last")).alias("is_answer")))
 
 
+def trace_usage(trace_spans: DataFrame) -> DataFrame:
+    """``trace_id, input_tokens, output_tokens, tool_calls`` of every trace; 0 where its model turns tell nothing."""
+    turn = F.col("span_type") == "CHAT_MODEL"
+    tokens = spans(trace_spans).groupBy("trace_id").agg(*[
+        F.coalesce(F.sum(F.when(turn, F.col(c))), F.lit(0)).alias(c) for c in ("input_tokens", "output_tokens")])
+    return tokens.join(tool_usage(trace_spans).select("trace_id", "tool_calls"), "trace_id", "left").fillna(0, ["tool_calls"])
+
+
 _ASSESSMENT = ("assessment_id string, name string, value string, source struct<source_type: string, source_id: string>, span_id string, "
                "rationale string, valid boolean, error struct<error_code: string>")
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomekit.functions.text import parse_json
 from tomekit.operators import evaluate as E
 from tomekit.operators.cohort import select_by_partial_key
+from tomekit.operators.traces import trace_usage
+from tomekit.plans import retrieval as RP
 from tomekit.plans.cohort import build_icd10_cohort, sample_cases
 from tomekit.sources.tables import table
 
@@ -14,6 +17,9 @@ from tomekit.sources.tables import table
 CODING_METHODS = ["icd_rag", "icd_agentic_rag", "icd_react_v2"]
 PROMPT_VARIANTS = ["v1", "v2", "v3", "v4"]
 
+# A charge under the federal criminal code: its section without what follows in parentheses.
+CHARGED_SECTION = r"(?i)^\s*18\s*U\.\s*S\.\s*C\.\s*§\s*([0-9]+[a-z]*)\s*(?:\(.*)?$"
+
 OUTPUT_KEYS = ["run_id", "variant", "case_id", "created_at"]
 
 
@@ -85,6 +91,30 @@ def compare_methods(spark: SparkSession, root: str) -> DataFrame:
     return E.compare_methods(E.score_code_sets(parsed), E.score_offense_exact(parsed))
 
 
+def measure_answer_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Score, run time, tokens and tool calls per answer of every method and prompt variant."""
+    parsed = _parsed(spark, root)
+    return E.answer_cost(E.score_code_sets(parsed), E.score_offense_exact(parsed), trace_usage(table(spark, root, "trace_spans")))
+
+
+def evaluate_retrieval(spark: SparkSession, root: str) -> DataFrame:
+    """How well each kind of search finds the statute sections that a docket is charged under."""
+    corpus = RP.statute_corpus(spark, root)
+    statute = F.regexp_extract(F.try_variant_get("charge", "$.statute", "string"), CHARGED_SECTION, 1)
+    charges = (table(spark, root, "case_sources")
+               .select(F.col("docket_id").cast("string").alias("query_id"),
+                       F.explode(F.try_variant_get(parse_json("charges_or_offense_json"), "$", "array<variant>")).alias("charge"))
+               .select("query_id", F.lower(statute).alias("item")).filter("item <> ''").distinct())
+    sections = corpus.select("chunk_id", F.lower("section_no").alias("item")).filter("item is not null").distinct()
+    relevant = charges.join(sections.select("item").distinct(), "item", "left_semi").join(
+        RP.case_queries(spark, root).select("query_id"), "query_id", "left_semi")
+    keyword, vector, hybrid = RP.all_rankings(spark, root)
+    rankings = [hits.select(F.lit(name).alias("method"), "query_id", "rank", "chunk_id")
+                for name, hits in (("keyword", keyword), ("vector", vector), ("hybrid", hybrid))]
+    ranked = rankings[0].unionByName(rankings[1]).unionByName(rankings[2]).join(sections, "chunk_id").drop("chunk_id")
+    return E.score_rankings(ranked.checkpoint(eager=True), relevant.checkpoint(eager=True))
+
+
 def select_coding_cases(spark: SparkSession, root: str) -> DataFrame:
     """Cohort cases that recorded coding runs name by stay id alone, and the ids that the cohort lacks."""
     named = F.trim("case_id")

@@ -70,6 +70,13 @@ def _hybrid(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return RT.reciprocal_rank_fusion(_keyword(docs, queries, 8), _vector(docs, queries, 8, "exact"), k=k)
 
 
+def all_rankings(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The keyword, vector and fused rankings of the statute chunks for every case summary, eight each."""
+    docs, queries = _stored(_docs(statute_corpus(spark, root))), _stored(case_queries(spark, root))
+    keyword, vector = _stored(_keyword(docs, queries, 8)), _stored(_vector(docs, queries, 8, "exact"))
+    return keyword, vector, RT.reciprocal_rank_fusion(keyword, vector)
+
+
 def hybrid_top_k(spark: SparkSession, root: str, k: int = 8, edition: int | None = None) -> DataFrame:
     """Reciprocal-rank fusion of the keyword and vector rankings."""
     docs = _stored(_docs(statute_corpus(spark, root), edition))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tomekit.functions.text import strip_ws
 from tomekit.operators import review as R
 from tomekit.operators import cases as K
+from tomekit.operators import guidelines as G
+from tomekit.operators import outline as O
+from tomekit.sources.manuals import paged_json_lines
 from tomekit.sources.tables import table
 
 # Time at which decisions are applied and claims are assigned.
@@ -154,3 +157,9 @@ def overlay_votes(spark: SparkSession, root: str) -> DataFrame:
     """Case rows with deduplicated classification votes overlaid."""
     sources = table(spark, root, "case_sources")
     return K.overlay_votes_from_sources(sources)
+
+
+def build_review_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One card per offense-level step of every artifact, with the guideline text that it cites."""
+    sections = O.guideline_sections(G.drop_page_furniture(paged_json_lines(table(spark, root, "manual_files"))))
+    return R.review_cards(_artifacts(spark, root), sections)
