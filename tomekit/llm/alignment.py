@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from tomekit.llm.bytebpe import token_bytes
 from tomekit.llm.scratch import Scratch
-from tomekit.llm.tokens import ODD_SPACE, RUNS, encoder
+from tomekit.llm.tokens import ODD_SPACE, RUNS, Encoder
 
 SPACE = "▁"
-CACHED_RUNS = 400_000
+#: Aligned runs kept per Python worker, and token ids of runs, which are asked for only while a run is new.
+CACHED_RUNS, CACHED_IDS = 150_000, 20_000
 LONGEST_CACHED = 64
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 128
 #: A text with more than one in so many of all documents is hot: there are fewer such texts than this.
 HOT_TEXTS = 1000
 #: Tasks that share the documents of a hot text.
@@ -64,7 +65,7 @@ class Aligner:
     def __init__(self, tokenizers: Tokenizers):
         from sentencepiece import SentencePieceProcessor
 
-        self._encoder = encoder(tokenizers.a)
+        self._encoder = Encoder(tokenizers.a, CACHED_IDS)
         self._bytes_a = token_bytes(tokenizers.a)
         self._pieces = SentencePieceProcessor(model_proto=tokenizers.b)
         pieces = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]

@@ -43,7 +43,7 @@ def read_tokenizer(path: str | None, name: str) -> str:
 class Encoder:
     """Encodes texts to unsigned 32-bit ids in the machine's (little-endian) order; strings of special tokens count as ordinary text."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, cached: int = CACHED_RUNS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -52,6 +52,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._cached = cached
         self._model = self._tokenizer.model
         self._form = self._word_form()
 
@@ -101,7 +102,7 @@ class Encoder:
         """The ids of each text; null is empty."""
         runs = [[t] if ODD_SPACE.search(t) else RUNS.findall(t) for t in (t or "" for t in texts)]
         known = self._known
-        if len(known) > CACHED_RUNS:
+        if len(known) > self._cached:
             known.clear()
         new = self._learn(list(set().union(*runs).difference(known)))
         known.update(new)
