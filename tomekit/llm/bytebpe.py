@@ -83,10 +83,10 @@ def decode_ids(rows: DataFrame, tokenizer: str, ids_col: str = "ids", bytes_col:
     Lists of ids may be cut anywhere, also inside a character: bytes of successive lists join to the bytes of the whole.
     Null ids give null; an id that the tokenizer lacks raises an error.  Other columns pass through.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = rows.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))  # tasks need no tokenizer to decode
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held = token_bytes(shared.value)
+        held = shared.value
         for lists in batches:
             yield pa.array([None if ids is None else b"".join(map(held.__getitem__, np.frombuffer(ids, "<u4").tolist()))
                             for ids in (i.as_py() for i in lists)], pa.binary())
@@ -105,11 +105,11 @@ def character_spans(rows: DataFrame, tokenizer: str, ids_col: str = "ids", spans
     ``ids_col`` holds a whole text's ids.  Ids that share a character both name it, so spans may overlap by one.  Null
     ids give null.  Other columns pass through.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = rows.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))  # tasks need no tokenizer to decode
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def located(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held = token_bytes(shared.value)
+        held = shared.value
         for lists in batches:
             yield pa.array([None if ids is None else spans([held[i] for i in np.frombuffer(ids, "<u4").tolist()])
                             for ids in (i.as_py() for i in lists)], kind)
