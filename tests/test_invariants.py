@@ -3,6 +3,7 @@ and results that do not depend on partitioning."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -62,6 +63,32 @@ def test_review_state_stream_equals_batch(spark, sf001):
     assert same(tuple(streamed), tuple(batch))
 
 
+def test_review_stream_resumes_with_late_and_repeated_events(spark, tmp_path):
+    # made-up events for the test: (event_id, docket, type, token, minute), in the order of arrival
+    arrivals = [
+        [(2, "1", "claim", "b", 10), (3, "2", "claim", "a", 5), (5, "3", "submit", "c", 30)],
+        [(1, "1", "claim", "a", 0), (2, "1", "claim", "b", 10), (4, "2", "release", "a", 7)],
+        [(6, "3", "submit", "d", 20), (7, "3", "claim", "d", 40), (8, None, "claim", "a", None)],
+    ]
+    schema = ("event_id long, docket_id string, event_type string, claim_token string, event_time timestamp, "
+              "review_version int, reviewer_name string, review_decision string, review_notes string")
+    start = dt.datetime(2020, 1, 1)
+    source, out, seen = str(tmp_path / "events"), str(tmp_path / "state"), None
+    for rows in arrivals:
+        batch = spark.createDataFrame(
+            [(i, docket, kind, token, None if at is None else start + dt.timedelta(minutes=at), 1, token.upper(), None, None)
+             for i, docket, kind, token, at in rows], schema)
+        batch.coalesce(1).write.mode("append").parquet(source)
+        S.run_review_state_stream(spark, source, out).awaitTermination()
+        seen = batch if seen is None else seen.unionByName(batch)
+        got, want = ({(r.docket_id, r.review_version): tuple(r) for r in df.collect()}
+                     for df in (S.review_state_result(spark, out), R.replay_events(seen)))
+        assert got == want
+    assert got["1", 1][3] == "A" and got["2", 1][2] == "available" and got["3", 1][3] == "C"
+    changed = spark.read.parquet(f"{out}/changes").groupBy("epoch").agg(F.sort_array(F.collect_set("docket_id")).alias("d"))
+    assert [r.d for r in changed.orderBy("epoch").collect()] == [["1", "2", "3"], ["1", "2"], ["3"]]
+
+
 def test_span_profile_stream_equals_batch(spark, sf001):
     spans = table(spark, sf001, "trace_spans")
     src = tempfile.mkdtemp(prefix="spans-")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tomekit.operators import inference, review
 from tomekit.plans import jobs
 from tomekit.plans import retrieval
-from tomekit.sources.sinks import assert_not_reading, latest_snapshot, write_snapshot
+from tomekit.sources.sinks import assert_not_reading, latest_snapshot, write_dataset, write_snapshot
 
 
 def test_snapshots_never_overwrite_what_they_read(spark, sf001):
@@ -27,6 +27,29 @@ def test_snapshots_never_overwrite_what_they_read(spark, sf001):
         assert_not_reading(again, first)
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "json", "csv", "table"])
+def test_datasets_count_the_rows_of_each_write(spark, tmp_path, fmt):
+    target = f"written_{uuid.uuid4().hex}" if fmt == "table" else str(tmp_path / "data")
+    rows = spark.range(5).select("id", F.concat(F.lit("a, \"b\" "), "id").alias("text"))
+
+    def stored():
+        found = spark.table(target) if fmt == "table" else spark.read.schema(rows.schema).option("header", True).option(
+            "escape", '"' if fmt == "json" else "\\").format(fmt).load(target)
+        return sorted((r.id, r.text) for r in found.collect())
+
+    want = [(i, f'a, "b" {i}') for i in range(5)]
+    assert write_dataset(rows, target, fmt) == {"rows": 5, "path": target, "dry_run": False} and stored() == want
+    with pytest.raises(Exception, match="(?i)already.exists"):
+        write_dataset(rows, target, fmt)
+    assert write_dataset(rows.limit(2), target, fmt, "append")["rows"] == 2 and stored() == sorted(want + want[:2])
+    assert write_dataset(rows, target, fmt, "ignore")["rows"] == 0 and len(stored()) == 7
+    assert write_dataset(rows.filter("id > 2"), target, fmt, "overwrite")["rows"] == 2 and stored() == want[3:]
+    assert write_dataset(rows.filter("id > 9"), target, fmt, "overwrite")["rows"] == 0 and stored() == []
+    assert write_dataset(rows, target, fmt, dry_run=True) == {"rows": 5, "path": None, "dry_run": True} and stored() == []
+    if fmt == "table":
+        spark.sql(f"DROP TABLE {target}")
+
+
 def test_decisions_release_and_claims(spark, sf001):
     store = tempfile.mkdtemp(prefix="store-")
     report = jobs.apply_decisions_job(spark, sf001, store, "2021-01-01T00:00:00+00:00")

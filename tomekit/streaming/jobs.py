@@ -4,10 +4,9 @@ Both read a folder of Parquet files as a stream, so files that land later are
 picked up by the next micro-batch.  Late and repeated rows are handled
 without a watermark (nothing is dropped for lateness):
 
-* Review state: each micro-batch appends its events to an event log, then
-  recomputes the state of only the (docket, version) keys it touched from
-  their full event history (repeated ``event_id`` values count once), and
-  writes the changed rows plus a new state snapshot.
+* Review state: Spark's keyed state holds, per (docket, version), the events
+  that can still matter.  A micro-batch reads its new events and the held ones
+  of the keys it touches, never older input, and writes the changed rows.
 * Span profile: spans are deduplicated on ``(trace_id, span_id)`` across
   micro-batches by Spark's streaming deduplication state, and the per-type
   sums are kept by a streaming aggregation.
@@ -22,13 +21,50 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tomekit.operators import review as R
 from tomekit.operators.traces import spans as span_rows
 
 STATE_KEYS = ["docket_id", "review_version"]
+HELD_EVENT = ("event_id bigint, event_type string, claim_token string, reviewer_name string, event_micros bigint, "
+              "review_decision string, review_notes string")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class HeldEvents(StatefulProcessor):
+    """Keeps each key's events and returns those of the touched keys.
+
+    A submit settles a review whatever claims and releases surround it, so
+    from the first submit on only the latest one is held.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.held = handle.getListState("held", HELD_EVENT)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        events = {event[0]: tuple(event) for event in self.held.get()}
+        for row in rows:
+            events.setdefault(row.event_id, tuple(row)[len(STATE_KEYS):])
+        submits = [event for event in events.values() if event[1] == "submit"]
+        held_row = Row(*STATE_KEYS, *(field.split()[0] for field in HELD_EVENT.split(", ")))
+        kept = [max(submits, key=_event_order)] if submits else list(events.values())
+        self.held.put(kept)
+        for event in kept:
+            yield held_row(*key, *event)
+
+    def close(self) -> None:
+        pass
+
+
+def _event_order(event: tuple) -> tuple:
+    """By time, then id; events without a time come first."""
+    return event[4] is not None, event[4] or 0, event[0]
 
 
 def _source(spark: SparkSession, folder: str, file_glob: str, max_files: int) -> DataFrame:
@@ -37,9 +73,8 @@ def _source(spark: SparkSession, folder: str, file_glob: str, max_files: int) ->
             .option("maxFilesPerTrigger", max_files).parquet(folder))
 
 
-def _latest_epoch(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """The snapshot under the highest ``epoch=`` sub-folder (below ``before``
-    when given), or None."""
+def _latest_epoch(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The snapshot under the highest ``epoch=`` sub-folder, or None."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -48,8 +83,6 @@ def _latest_epoch(spark: SparkSession, folder: str, before: int | None = None) -
         return None
     epochs = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
               if s.isDirectory() and s.getPath().getName().startswith("epoch=")]
-    if before is not None:
-        epochs = [e for e in epochs if e < before]
     if not epochs:
         return None
     return spark.read.parquet(f"{folder}/epoch={max(epochs)}")
@@ -58,40 +91,46 @@ def _latest_epoch(spark: SparkSession, folder: str, before: int | None = None) -
 def run_review_state_stream(spark: SparkSession, source_folder: str, output: str,
                             file_glob: str = "*.parquet", max_files: int = 1,
                             available_now: bool = True):
-    """Maintain the review state table from a stream of reviewer events.
+    """Maintain the review state from a stream of reviewer events.
 
-    Writes ``<output>/events``, ``<output>/changes`` and ``<output>/state``
-    (snapshots by epoch) with its checkpoint in ``<output>/_checkpoint``.
-    Returns the started query.
+    Each micro-batch writes the rows it changed to ``<output>/changes``, to be
+    upserted by docket and version; its progress and held events are in
+    ``<output>/_checkpoint``.  Returns the started query.
     """
-    events_dir, changes_dir, state_dir = (f"{output}/events", f"{output}/changes", f"{output}/state")
-
-    def apply_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{events_dir}/epoch={epoch}")
-        log = spark.read.parquet(events_dir)
-        touched = batch.select(*STATE_KEYS).distinct()
-        history = log.join(touched, STATE_KEYS, "left_semi")
-        changed = R.replay_events(history)
-        changed.write.mode("overwrite").parquet(f"{changes_dir}/epoch={epoch}")
-        changed = spark.read.parquet(f"{changes_dir}/epoch={epoch}")
-        previous = _latest_epoch(spark, state_dir, before=epoch)
-        state = changed if previous is None else (
-            previous.join(changed.select(*STATE_KEYS), STATE_KEYS, "left_anti").unionByName(changed))
-        state.write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch}")
-
-    stream = _source(spark, source_folder, file_glob, max_files)
-    writer = (stream.writeStream.foreachBatch(apply_batch)
+    def write_changes(batch: DataFrame, epoch: int) -> None:
+        # Kept while it is read several times, so that the keyed state is worked on once.
+        events = batch.withColumn("event_time", F.timestamp_micros("event_micros")).persist()
+        R.replay_events(events).write.mode("overwrite").parquet(f"{output}/changes/epoch={epoch}")
+        events.unpersist()
+
+    events = _source(spark, source_folder, file_glob, max_files).select(
+        *STATE_KEYS, "event_id", "event_type", "claim_token", "reviewer_name",
+        F.unix_micros(F.col("event_time").cast("timestamp")).alias("event_micros"), "review_decision", "review_notes")
+    held = events.groupBy(*STATE_KEYS).transformWithState(
+        HeldEvents(), f"docket_id string, review_version int, {HELD_EVENT}", "Update", "None")
+    writer = (held.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", f"{output}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start_with_rocksdb(spark, writer)
+
+
+def _start_with_rocksdb(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose keyed state needs RocksDB.  A query copies the settings as it starts, so the session gets its own back."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def review_state_result(spark: SparkSession, output: str) -> DataFrame:
-    """The current review state written by ``run_review_state_stream``."""
-    state = _latest_epoch(spark, f"{output}/state")
-    if state is None:
+    """The current review state: the newest change of every docket and version."""
+    if _latest_epoch(spark, f"{output}/changes") is None:
         raise ValueError(f"no review state written under {output}")
-    return state
+    changes = spark.read.parquet(f"{output}/changes")
+    newest = F.max_by(F.struct(*R.REVIEW_STATE_FIELDS), "epoch").alias("row")
+    return changes.groupBy(*STATE_KEYS).agg(newest).select(*STATE_KEYS, "row.*")
 
 
 def run_span_profile_stream(spark: SparkSession, source_folder: str, output: str,
