@@ -38,10 +38,11 @@ def documents(spark, texts):
 def test_ids_equal_those_of_the_rank_file(spark, by_rank):
     texts = made_up_texts(300)
     own = tiktoken.Encoding("own", pat_str=bytebpe.PATTERN, mergeable_ranks=bytebpe.read_ranks(), special_tokens={})
-    rows = bytebpe.decode_ids(bytebpe.encode_texts(documents(spark, texts), by_rank), by_rank)
-    assert rows.columns == ["doc_id", "text", "digest", "n_a", "ids", "decoded"]
-    found = {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in rows.collect()}
-    assert found == {i: (own.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
+    docs = documents(spark, texts)
+    for rows in (bytebpe.decode_ids(bytebpe.encode_texts(docs, by_rank), by_rank), bytebpe.encode_and_decode(docs, by_rank)):
+        assert rows.columns == ["doc_id", "text", "digest", "n_a", "ids", "decoded"]
+        found = {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in rows.collect()}
+        assert found == {i: (own.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
 
 
 def test_every_character_class_is_split_alike(by_rank):

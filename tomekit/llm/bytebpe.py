@@ -71,8 +71,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_co
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([ids for at in range(0, len(texts), TEXTS_AT_ONCE)
-                            for ids in encoder(shared.value).encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())], pa.binary())
+            yield _encoded(texts, shared.value)
 
     return docs.withColumn(ids_col, F.arrow_udf(encoded, "binary")(F.col(text_col)))
 
@@ -86,14 +85,39 @@ def decode_ids(rows: DataFrame, tokenizer: str, ids_col: str = "ids", bytes_col:
     shared = rows.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))  # tasks need no tokenizer to decode
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held = shared.value
         for lists in batches:
-            yield pa.array([None if ids is None else b"".join(map(held.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                            for ids in (i.as_py() for i in lists)], pa.binary())
+            yield _decoded(lists, shared.value)
 
     return rows.withColumn(bytes_col, F.arrow_udf(decoded, "binary")(F.col(ids_col)))
 
 
+def _encoded(texts: pa.Array, tokenizer: str) -> pa.Array:
+    return pa.array([ids for at in range(0, len(texts), TEXTS_AT_ONCE)
+                     for ids in encoder(tokenizer).encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())], pa.binary())
+
+
+def _decoded(lists: pa.Array, held: dict[int, bytes]) -> pa.Array:
+    return pa.array([None if ids is None else b"".join(map(held.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                     for ids in (i.as_py() for i in lists)], pa.binary())
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids",
+                      bytes_col: str = "decoded") -> DataFrame:
+    """``docs`` with the columns of ``encode_texts`` and of ``decode_ids`` on its ids, from one Python worker per task.
+
+    Each step on its own needs a worker, so this takes about half their memory.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, token_bytes(tokenizer)))
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = _encoded(texts, shared.value[0])
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, shared.value[1])], ["ids", "decoded"])
+
+    found = F.arrow_udf(both, "struct<ids binary, decoded binary>")(F.col(text_col))
+    return docs.withColumns({ids_col: found["ids"], bytes_col: found["decoded"]})
+
+
 def readable(decoded: Column) -> Column:
     """Decoded bytes as text; what is left of a character that was cut off shows as U+FFFD."""
     return F.make_valid_utf8(decoded.cast("string"))

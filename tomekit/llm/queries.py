@@ -81,7 +81,7 @@ def byte_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Token ids of every document by a rank file, and the bytes that they decode to."""
     tokenizer = bytebpe.tokenizer_of_ranks(bytebpe.read_ranks())
     docs = table(spark, tables, "documents").select("doc_id", "text")
-    found = bytebpe.decode_ids(bytebpe.encode_texts(docs, tokenizer), tokenizer)
+    found = bytebpe.encode_and_decode(docs, tokenizer)
     return found.select("doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
