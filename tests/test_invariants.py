@@ -14,7 +14,7 @@ from tomekit.functions.ranking import global_rank, grouped_rank
 from tomekit.operators import retrieval as RT
 from tomekit.operators import review as R
 from tomekit.operators import traces as TR
-from tomekit.plans import cohort, retrieval
+from tomekit.plans import cohort, retrieval, review, streams
 from tomekit.sources.tables import table
 from tomekit.streaming import jobs as S
 
@@ -147,3 +147,20 @@ def test_ranks_with_null_order_values(spark):
         "n", F.row_number().over(Window.partitionBy("k").orderBy("v", "id"))).collect()}
     got = {(r.k, r.id): r.n for r in grouped_rank(df, ["k"], ["v", "id"], "n", num_partitions=6).collect()}
     assert got == want
+
+
+def _in_files(df, root, name: str) -> None:
+    # a table as a folder of files whose names don't tell the table
+    df.repartition(3).write.parquet(str(root / f"{name}.parquet"))
+
+
+def test_review_state_of_a_table_of_several_files(spark, tmp_path):
+    # made-up events for the test
+    _in_files(spark.range(40).selectExpr(
+        "id div 2 event_id", "string(id div 2 % 5) docket_id", "1 review_version", "'claim' event_type", "string(id div 2) claim_token",
+        "timestamp_seconds(id div 2 * 600) event_time", "'A' reviewer_name", "string(null) review_decision", "string(null) review_notes"),
+        tmp_path, "review_events")
+    spark.range(1).write.parquet(str(tmp_path / "other.parquet"))
+    streamed, batch = (sorted(map(tuple, plan(spark, str(tmp_path)).collect()), key=str)
+                       for plan in (streams.stream_review_state, review.apply_review_events))
+    assert len(streamed) == 5 and streamed == batch

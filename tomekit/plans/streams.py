@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tomekit.session import checkpoint_dir
 from tomekit.streaming import jobs as S
 
+#: Files that one micro-batch takes from a table, so that a table of many small files isn't one batch for each.
+FILES_AT_ONCE = 32
+
 
 def stream_review_state(spark: SparkSession, root: str) -> DataFrame:
     """Review state maintained from the reviewer-event stream."""
     out = S.run_folder(checkpoint_dir(spark), "review-state")
-    query = S.run_review_state_stream(spark, root, out, file_glob="review_events.parquet")
+    query = S.run_review_state_stream(spark, output=out, max_files=FILES_AT_ONCE, **S.table_files(spark, root, "review_events"))
     query.awaitTermination()
     return S.review_state_result(spark, out)
 
