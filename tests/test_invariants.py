@@ -14,7 +14,7 @@ from tomekit.functions.ranking import global_rank, grouped_rank
 from tomekit.operators import retrieval as RT
 from tomekit.operators import review as R
 from tomekit.operators import traces as TR
-from tomekit.plans import cohort, retrieval, review, streams
+from tomekit.plans import cohort, retrieval, review, streams, traces
 from tomekit.sources.tables import table
 from tomekit.streaming import jobs as S
 
@@ -164,3 +164,14 @@ def test_review_state_of_a_table_of_several_files(spark, tmp_path):
     streamed, batch = (sorted(map(tuple, plan(spark, str(tmp_path)).collect()), key=str)
                        for plan in (streams.stream_review_state, review.apply_review_events))
     assert len(streamed) == 5 and streamed == batch
+
+
+def test_span_profile_of_a_table_of_several_files(spark, tmp_path):
+    # made-up spans for the test, each of them twice
+    _in_files(spark.range(80).selectExpr(
+        "string(id div 2 % 7) trace_id", "string(id div 2) span_id", "if(id div 2 < 7, null, '0') parent_span_id",
+        "if(id div 2 % 3 = 0, 'LLM', 'TOOL') span_type", "0L start_time_unix_nano", "(id div 2 + 1) * 1000000000 end_time_unix_nano",
+        """'{"usage":{"input_tokens":2,"output_tokens":1}}' attributes"""), tmp_path, "trace_spans")
+    streamed, batch = (sorted(map(tuple, plan(spark, str(tmp_path)).collect()))
+                       for plan in (streams.stream_span_profile, traces.profile_span_types))
+    assert [row[1] for row in streamed] == [14, 26] and same(tuple(streamed), tuple(batch))

@@ -27,6 +27,6 @@ def stream_review_state(spark: SparkSession, root: str) -> DataFrame:
 def stream_span_profile(spark: SparkSession, root: str) -> DataFrame:
     """Span-type time profile maintained from the trace-span stream."""
     out = S.run_folder(checkpoint_dir(spark), "span-profile")
-    query = S.run_span_profile_stream(spark, root, out, file_glob="trace_spans.parquet")
+    query = S.run_span_profile_stream(spark, output=out, max_files=FILES_AT_ONCE, **S.table_files(spark, root, "trace_spans"))
     query.awaitTermination()
     return S.span_profile_result(spark, out)
