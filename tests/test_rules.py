@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import weakref
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,25 @@ def test_exports_are_stored_and_skipped_next_time(spark):
     assert {(r.source_pdf_path, *r.pages) for r in kept.collect()} == {("/a.pdf", "x", "end"), ("/c.pdf", "yz", "end")}
 
 
+def test_export_holds_few_texts_at_a_time(spark):
+    files = spark.range(600).selectExpr("'1' docket_id", "string(id) source_pdf_path").coalesce(1)
+
+    def extract(row: dict) -> list[str]:
+        held = extract.__dict__.setdefault("held", weakref.WeakSet())
+
+        class Page(str):
+            __hash__ = object.__hash__
+
+        page = Page(row["source_pdf_path"])
+        held.add(page)
+        if len(held) > 100:
+            raise MemoryError(len(held))
+        return [page]
+
+    done = filings.export_corpus(files, extract, f"{checkpoint_dir(spark)}/export-{uuid.uuid4().hex}")
+    assert [tuple(r) for r in done.groupBy("status").count().collect()] == [("exported", 600)]
+
+
 def test_derived_tables_follow_what_the_source_selects(spark):
     folder = f"{checkpoint_dir(spark)}/source-{uuid.uuid4().hex}"
     spark.range(10).write.parquet(folder)

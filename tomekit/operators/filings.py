@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,6 +147,11 @@ def pack_texts(df: DataFrame, key: str, text: str, max_chars: int = 12000) -> Da
 
 # --------------------------------------------------------------------------- incremental export
 
+#: Files whose rows and texts a task holds as Python values at a time.
+FILES_AT_ONCE = 32
+STORED_FILE = pa.schema([("source_pdf_path", pa.string()), ("pages", pa.list_(pa.string())), ("failure", pa.string()), ("run", pa.string())])
+
+
 def export_corpus(files: DataFrame, extractor: Callable[[dict], list[str]], store: str, overwrite: bool = False) -> DataFrame:
     """Extract the text of every filing that ``store`` lacks, keep it there, and report on all files.
 
@@ -163,23 +168,23 @@ def export_corpus(files: DataFrame, extractor: Callable[[dict], list[str]], stor
     run_id = uuid.uuid4().hex
     stored_type = "source_pdf_path string, pages array<string>, failure string, run string"
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, FILES_AT_ONCE) for batch in batches for at in range(0, len(batch), FILES_AT_ONCE)):
             rows = []
-            for record in batch.to_dict("records"):
+            for record in part.to_pylist():
                 try:
                     pages, failure = list(extractor(record)), None
                 except Exception as error:  # one unreadable file doesn't end the run
                     pages, failure = None, f"{type(error).__name__}: {error}"
-                rows.append((record["source_pdf_path"], pages, failure, run_id))
-            yield pd.DataFrame(rows, columns=["source_pdf_path", "pages", "failure", "run"])
+                rows.append({"source_pdf_path": record["source_pdf_path"], "pages": pages, "failure": failure, "run": run_id})
+            yield pa.RecordBatch.from_pylist(rows, STORED_FILE)
 
     folder = spark._jvm.org.apache.hadoop.fs.Path(store)
     todo = files
     if not overwrite and folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         done = spark.read.schema(stored_type).parquet(store).filter("failure is null").select("source_pdf_path")
         todo = files.join(done, "source_pdf_path", "left_anti")
-    todo.mapInPandas(extract, stored_type).write.mode("append").parquet(store)
+    todo.mapInArrow(extract, stored_type).write.mode("append").parquet(store)
     text = F.array_join("pages", "\n\n")
     now = F.col("run") == run_id
     kept = (spark.read.schema(stored_type).parquet(store).filter(now | F.col("failure").isNull())

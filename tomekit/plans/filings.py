@@ -38,7 +38,8 @@ def pack_blocks(spark: SparkSession, root: str, max_chars: int = 12000) -> DataF
 def export_filing_text(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Extract every filing from its page export into ``store`` (a new folder by default) and report on each."""
     store = store or f"{checkpoint_dir(spark)}/filing-text-{uuid.uuid4().hex}"
-    return FL.export_corpus(_filings(spark, root), FL.stored_pages_extractor, store)
+    files = _filings(spark, root).select("docket_id", "source_pdf_path", "pages")
+    return FL.export_corpus(files, FL.stored_pages_extractor, store)
 
 
 def verify_evidence(spark: SparkSession, root: str) -> DataFrame:
