@@ -47,6 +47,14 @@ def documents(spark, texts):
     return spark.createDataFrame([(i * 3 + 1, t, "x", 5) for i, t in enumerate(texts)], "doc_id long, text string, score string, n long")
 
 
+def test_sets_that_share_many_keys_meet_once(spark):
+    holders = {**{key: (1, 2) for key in range(30)}, **{key: (1, 2, 3) for key in range(30, 50)}, 50: (4,), 51: (3, 5)}
+    postings = spark.createDataFrame([(doc, key) for key, docs in holders.items() for doc in docs], "doc_id long, key long")
+    met = setjoin._meetings(postings).groupBy("meeting", "n").agg(F.sort_array(F.collect_list("doc_id")).alias("docs")).collect()
+    assert sorted((r.n, *r.docs) for r in met) == [(2, 1, 2), (2, 3, 5), (3, 1, 2, 3)]
+
+
+
 @pytest.mark.parametrize("words, percent", [(5, 80), (2, 50)])
 def test_near_duplicates_equal_brute_force(spark, words, percent):
     texts = made_up_texts()

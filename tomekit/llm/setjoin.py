@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomekit.llm.bytetext import mix, shingle_hashes, text_pieces, word_hashes
@@ -183,16 +183,25 @@ def _parity(found: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def _meetings(postings: DataFrame) -> DataFrame:
+    """``doc_id, meeting, n``: the groups of ``n`` sets that share a key, once each however many keys they share.
+
+    Near copies share dozens of keys, and each row of a group carries a sketch from here on.
+    """
+    key, member = Window.partitionBy("key"), F.xxhash64("doc_id")
+    members = F.xxhash64(F.sum(member.bitwiseAND(0xFFFFFFFF)).over(key), F.sum(F.shiftrightunsigned(member, 32)).over(key), "n")
+    return (postings.withColumn("n", F.count("*").over(key)).withColumn("meeting", members).filter("n > 1")
+            .select("doc_id", "meeting", "n").repartition("doc_id").distinct())
+
+
 def _candidates(distinct: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Edges ``a, b`` that connect all sets which may be linked."""
-    postings = distinct.select("doc_id", F.explode("keys").alias("key"))
-    shared = postings.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    met = scratch.store(postings.join(shared, "key"), "postings")
+    met = scratch.store(_meetings(distinct.select("doc_id", F.explode("keys").alias("key"))), "meetings")
     below = F.pow(F.lit(2), F.col("level") - 1)
     both = (F.col("level") > 6) & (F.col("n_shingles") * percent <= below * 100)
     sized = distinct.select("doc_id", "n_shingles", "sketch", F.explode(
         F.when(both, F.array("level", F.col("level") - 1)).otherwise(F.array("level"))).alias("level"))
-    rows = _in_blocks(met.join(sized, "doc_id"), ["key", "level"], F.col("n"))
+    rows = _in_blocks(met.join(sized, "doc_id"), ["meeting", "level"], F.col("n"))
 
     def connect(cells: pa.Table) -> pa.Table:
         own, node = np.unique(cells["doc_id"].to_numpy(), return_inverse=True)
