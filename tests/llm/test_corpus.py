@@ -18,7 +18,7 @@ from tomekit.llm import contamination, language, licences, mainpage, packing, qu
 from tomekit.llm.coder import DamagedBlock, decode, encode
 from tomekit.llm.components import connected_components
 from tomekit.llm.scratch import Scratch
-from tomekit.llm.tokens import encoder, read_tokenizer
+from tomekit.llm.tokens import Encoder, encoder, read_tokenizer
 from tomekit.llm.training import labelled_texts
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -186,6 +186,25 @@ def test_cached_encoding_equals_the_library(name):
     assert [np.frombuffer(b, "<u4").tolist() for b in own.encode(texts)] == [e.ids for e in expected]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_between_marks_are_learned_once(name):
+    own = Encoder(read_tokenizer(None, name))
+    texts = [f"So house{mark} house\nhouse{mark}\nhouse" for mark in (".", "***", "$$", "!?", ")")]
+    own.encode(texts)
+    assert sorted(own._known) == sorted([b"So", b" house", b"house", b"\n", b".", b"***", b"$$", b"!?", b")"])
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cut_texts_have_the_ids_of_the_library(name):
+    own = Encoder(read_tokenizer(None, name), cached=500)
+    draw = np.random.default_rng(5)
+    parts = ["a", "Word", " ", " ", "\n", "\t", "\r\n", "'", "'s", "'t", ".", "***", "<", "e\u0301", "\u0338", "\u00df", "\u0130", "\u6f22\u5b57", "12", "_", "-", "\x1c", "\xa0",
+             "\u3000", "\u2019", "<|endoftext|>", "\xad", "</w>", "\0"]
+    texts = ["".join(draw.choice(parts, size)) for size in draw.integers(0, 12, 5000)]  # made up, to join every pair of parts
+    expected = [e.ids for e in own._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for at in range(0, 5000, 100) for ids in own.encode(texts[at:at + 100])] == expected
+
+
 def test_coder_round_trips():
     draw = np.random.default_rng(1)
     for ids in ([], [7], [0, 2 ** 32 - 1], [5] * 5000, draw.integers(0, 50_000, 9_000), draw.integers(0, 2 ** 32, 5_000), draw.zipf(1.4, 20_000) % 60_000):
