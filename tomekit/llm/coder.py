@@ -34,29 +34,25 @@ class _Model:
         self.after_one, self.after_two = (np.zeros(blocks << CONTEXT_BITS, np.uint32) for _ in range(2))
         self.last = self.before = np.zeros(blocks, np.uint32)
         #: By block and by whether both orders agree: share of right guesses of order 2, and of order 1 among the rest.
-        self.trust = np.full((2, blocks * 2), ONE // 4, np.int64)
+        self.trust_two, self.trust_one = (np.full(blocks * 2, ONE // 4, np.int64) for _ in range(2))
         self.row = np.arange(blocks) * 2
 
     def expect(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(guess of order 2, guess of order 1, and the share of the range that each gets)"""
+        """(guess of order 2, guess of order 1, the share of the range of order 2, and that of both)"""
         one = self.last * np.uint32(2654435761)
         self.at_one = self.base + (one >> np.uint32(32 - CONTEXT_BITS))
         self.at_two = self.base + (((one ^ self.before) * np.uint32(2246822519)) >> np.uint32(32 - CONTEXT_BITS))
-        first, second = self.after_two[self.at_two], self.after_one[self.at_one]
-        self.agree = first == second
-        self.state = self.row + self.agree
-        high = self.trust[0, self.state]
-        low = self.trust[1, self.state] * (ONE - high) >> 16
-        low[self.agree] = 0
-        return first, second, high.astype(_U), low.astype(_U)
+        first, second = self.after_two.take(self.at_two), self.after_one.take(self.at_one)
+        self.differ = first != second
+        self.state = self.row + ~self.differ
+        self.two, self.one = self.trust_two.take(self.state), self.trust_one.take(self.state)
+        both = self.two + (self.one * (ONE - self.two) >> 16) * self.differ
+        return first, second, self.two.view(_U), both.view(_U)
 
     def learn(self, ids: np.ndarray, hit_two: np.ndarray, hit_one: np.ndarray) -> None:
-        now = self.trust[0, self.state]
-        self.trust[0, self.state] = now + ((hit_two * (FAITH - DOUBT) + DOUBT - now) >> 5)
-        open_to_one = np.flatnonzero(~(hit_two | self.agree))
-        state = self.state[open_to_one]
-        now = self.trust[1, state]
-        self.trust[1, state] = now + ((hit_one[open_to_one] * (FAITH - DOUBT) + DOUBT - now) >> 5)
+        self.trust_two[self.state] = self.two + ((hit_two * (FAITH - DOUBT) + DOUBT - self.two) >> 5)
+        open_to_one = self.differ & ~hit_two
+        self.trust_one[self.state] = self.one + ((hit_one * (FAITH - DOUBT) + DOUBT - self.one) >> 5) * open_to_one
         self.after_one[self.at_one] = self.after_two[self.at_two] = ids
         self.before, self.last = self.last, ids
 
@@ -86,44 +82,49 @@ def encode(ids: np.ndarray) -> bytes:
         return _framed(np.array([0, 0], "<u4").tobytes(), [])
     known, share, places = _shares(ids)
     bits = _U(_total(len(known)).bit_length() - 1)
-    begin = (np.cumsum(share, dtype=np.uint64) - share)
+    begin = np.cumsum(share, dtype=np.uint64) - share
+    share = share.astype(_U)
     blocks = -(-len(ids) // BLOCK_IDS)
     padded = np.full(blocks * BLOCK_IDS, places[-1], np.uint32)
     padded[:len(ids)] = places
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS)[:, :len(ids)].T)
     model, low, width = _Model(blocks), np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
-    words = np.zeros((blocks, len(steps) * 3 + 8), "<u2")
-    filled = np.zeros(blocks, np.int64)
+    # words of equal place in their blocks lie together, as all blocks advance at about the same pace
+    words = np.zeros((len(steps) * 3 + 8, blocks), "<u2")
+    flat, filled = words.reshape(-1), np.arange(blocks)
     for now in steps:
-        first, second, high, next_high = model.expect()
+        first, second, high, both = model.expect()
         hit_two = now == first
         hit_one = (now == second) & ~hit_two
         model.learn(now, hit_two, hit_one)
         unit = width >> _U(16)
-        guessed = high + next_high
-        low += unit * np.where(hit_two, _U(0), np.where(hit_one, high, guessed))
-        width = unit * np.where(hit_two, high, np.where(hit_one, next_high, _U(ONE) - guessed))
-        rest = np.flatnonzero(~(hit_two | hit_one))
-        place = now[rest]
-        unit = width[rest] >> bits
-        low[rest] += unit * begin[place]
-        width[rest] = unit * share[place]
+        # every id as if no guess were right, then the few that were guessed
+        rest = unit * (_U(ONE) - both)
+        part = rest >> bits
+        hits = np.flatnonzero(hit_two | hit_one)
+        own_unit, own_high, own_both, by_two = unit[hits], high[hits], both[hits], hit_two[hits]
+        own_low = low[hits] + own_unit * np.where(by_two, _U(0), own_high)
+        low += unit * both + part * begin.take(now)
+        width = part * share.take(now)
+        low[hits] = own_low
+        width[hits] = own_unit * np.where(by_two, own_high, own_both - own_high)
         ready = np.flatnonzero(_settled(low, width))
         while len(ready):
             own_low, own_width = low[ready], width[ready]
-            words[ready, filled[ready]] = own_low >> _U(48)
-            filled[ready] += 1
+            at = filled[ready]
+            flat[at] = own_low >> _U(48)
+            filled[ready] = at + blocks
             low[ready] = own_low = own_low << _U(16)
             own_width <<= _U(16)
             more = _settled(own_low, own_width)
             width[ready] = own_width
             ready = ready[more]
     for shift in (48, 32, 16, 0):
-        words[np.arange(blocks), filled] = (low >> _U(shift)) & _U(0xFFFF)
-        filled += 1
-    parts = [row[:n].tobytes() for row, n in zip(words, filled.tolist())]
+        flat[filled] = (low >> _U(shift)) & _U(0xFFFF)
+        filled += blocks
+    parts = [row[:n].tobytes() for row, n in zip(words[:filled.max() // blocks].T.copy(), (filled // blocks).tolist())]
     checks = np.array([[len(p), zlib.crc32(p)] for p in parts], "<u4")
-    return _framed(b"".join([np.array([len(ids), len(known)], "<u4").tobytes(), known.tobytes(), share.tobytes(), checks.tobytes()]), parts)
+    return _framed(b"".join([np.array([len(ids), len(known)], "<u4").tobytes(), known.tobytes(), share.astype("<u4").tobytes(), checks.tobytes()]), parts)
 
 
 def _framed(head: bytes, blocks: list[bytes]) -> bytes:
@@ -157,7 +158,8 @@ def decode(frame: bytes) -> np.ndarray:
     known, share = np.frombuffer(frame, "<u4", 2 * distinct, 16).reshape(2, -1)
     bits = _U(_total(distinct).bit_length() - 1)
     begin = np.cumsum(share, dtype=np.uint64) - share
-    slots = np.repeat(np.arange(distinct, dtype=np.int32), share)
+    wide = share.astype(_U)
+    slots = np.repeat(np.arange(distinct, dtype=np.uint32), share)
     blocks = -(-total // BLOCK_IDS)
     at = 16 + 8 * distinct
     checks = np.frombuffer(frame, "<u4", 2 * blocks, at).reshape(-1, 2)
@@ -173,29 +175,34 @@ def decode(frame: bytes) -> np.ndarray:
     code = np.zeros(blocks, _U)
     for i in range(4):
         code = (code << _U(16)) | words[:, i]
-    read = np.full(blocks, 4)
+    flat, read = words.T.reshape(-1), np.arange(blocks) + 4 * blocks
+    last_slot = _U(len(slots) - 1)
     for now in steps:
-        first, second, high, next_high = model.expect()
+        first, second, high, both = model.expect()
         unit = width >> _U(16)
-        value = (code - low) // unit
-        guessed = high + next_high
-        hit_two = value < high
-        hit_one = ~hit_two & (value < guessed)
-        low += unit * np.where(hit_two, _U(0), np.where(hit_one, high, guessed))
-        width = unit * np.where(hit_two, high, np.where(hit_one, next_high, _U(ONE) - guessed))
-        now[:] = np.where(hit_two, first, second)
-        rest = np.flatnonzero(~(hit_two | hit_one))
-        unit = width[rest] >> bits
-        place = slots[np.minimum((code[rest] - low[rest]) // unit, _U(len(slots) - 1))]
-        low[rest] += unit * begin[place]
-        width[rest] = unit * share[place]
-        now[rest] = place
-        model.learn(now, hit_two, hit_one)
+        ahead = code - low
+        to_two, to_both = unit * high, unit * both
+        hit_two = ahead < to_two
+        hit = ahead < to_both
+        # every id as if no guess were right, then the few that were guessed
+        part = unit * (_U(ONE) - both) >> bits
+        place = slots.take(np.minimum((ahead - to_both) // part, last_slot).view(np.int64))
+        hits = np.flatnonzero(hit)
+        by_two, own_two = hit_two[hits], to_two[hits]
+        own_low = low[hits] + np.where(by_two, _U(0), own_two)
+        place[hits] = np.where(by_two, first[hits], second[hits])
+        low += to_both + part * begin.take(place)
+        width = part * wide.take(place)
+        low[hits] = own_low
+        width[hits] = np.where(by_two, own_two, to_both[hits] - own_two)
+        now[:] = place
+        model.learn(place, hit_two, hit & ~hit_two)
         ready = np.flatnonzero(_settled(low, width))
         while len(ready):
             own_low, own_width = low[ready] << _U(16), width[ready] << _U(16)
-            code[ready] = (code[ready] << _U(16)) | words[ready, read[ready]]
-            read[ready] += 1
+            at = read[ready]
+            code[ready] = (code[ready] << _U(16)) | flat[at]
+            read[ready] = at + blocks
             more = _settled(own_low, own_width)
             low[ready], width[ready] = own_low, own_width
             ready = ready[more]

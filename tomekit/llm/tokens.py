@@ -41,7 +41,7 @@ def byte_letters() -> dict[int, str]:
 
 _BYTE_LETTERS = byte_letters()
 #: Pieces kept per Python worker.
-CACHED_RUNS = 400_000
+CACHED_RUNS = 1_000_000
 LONGEST_CACHED = 64
 
 
