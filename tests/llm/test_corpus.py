@@ -221,6 +221,24 @@ def test_coder_round_trips():
                 decode(frame[:end])
 
 
+def test_frames_stay_the_same():
+    """Files written earlier must stay readable: frames of more and of fewer than 65,536 distinct ids."""
+    few, many = (np.arange(90_000, dtype=np.uint64) ** 2 % n for n in (977, 2 ** 31 - 1))
+    assert [zlib.crc32(encode(ids.astype(np.uint32))) for ids in (few, many)] == [2882169022, 1757669943]
+
+
+def test_texts_are_encoded_together(monkeypatch):
+    """Short texts share one look-up of their words, however many they are; long ones are divided."""
+    def portions(texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())], ["doc_id", "text"])
+        return [part.column(0).to_pylist() for part in tokenfiles._portions(batch)]
+
+    assert portions(["a few words", None, ""] * 1000) == [list(range(3000))]
+    monkeypatch.setattr(tokenfiles, "TEXT_BYTES", 10)
+    assert portions(["x" * 4, None, "y" * 8, "z" * 30, "", "u"]) == [[0, 1, 2], [3], [4, 5]]
+    assert portions([]) == []
+
+
 def test_token_files_give_back_every_document(spark, monkeypatch):
     monkeypatch.setattr(tokenfiles, "FRAME_IDS", 500)
     tokenizer = read_tokenizer(None, "word_bpe_49k.json")

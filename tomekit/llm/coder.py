@@ -24,37 +24,46 @@ CONTEXT_BITS = 8
 DOUBT, FAITH = 256, (1 << 16) - 4096
 ONE = 1 << 16
 _U = np.uint64
+_DOUBT, _FAITH = np.int32(DOUBT), np.int32(FAITH)
+_MIX_ONE, _MIX_TWO, _CONTEXT_SHIFT = np.uint32(2654435761), np.uint32(2246822519), np.uint32(32 - CONTEXT_BITS)
+_WORD, _TOP, _ONE = _U(16), _U(48), _U(ONE)
+_NONE, _FIXED, _NARROW = _U(0), _U(1 << 48), _U(1 << 42)
 
 
 class _Model:
-    """What all blocks expect next, as places among the distinct ids; coding and decoding make the same calls in the same order."""
+    """What all blocks expect next, as places among the distinct ids; coding and decoding make the same calls in the same order.
 
-    def __init__(self, blocks: int):
-        self.base = np.arange(blocks) << CONTEXT_BITS
-        self.after_one, self.after_two = (np.zeros(blocks << CONTEXT_BITS, np.uint32) for _ in range(2))
+    Steps keep to one kind of number, of 32 bits or less where they can, as numpy is much slower when kinds are mixed.
+    """
+
+    def __init__(self, blocks: int, place_kind: type):
+        self.base = np.arange(blocks, dtype=np.uint32) << CONTEXT_BITS
+        self.after_one, self.after_two = np.zeros((2, blocks << CONTEXT_BITS), place_kind)
         self.last = self.before = np.zeros(blocks, np.uint32)
-        #: By block and by whether both orders agree: share of right guesses of order 2, and of order 1 among the rest.
-        self.trust_two, self.trust_one = (np.full(blocks * 2, ONE // 4, np.int64) for _ in range(2))
-        self.row = np.arange(blocks) * 2
+        #: By block: share of right guesses of order 2 where order 1 differs and where both agree, and of order 1 among the rest.
+        self.trust_apart, self.trust_agreed, self.trust_one = (np.full(blocks, ONE // 4, np.int32) for _ in range(3))
 
     def expect(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(guess of order 2, guess of order 1, the share of the range of order 2, and that of both)"""
-        one = self.last * np.uint32(2654435761)
-        self.at_one = self.base + (one >> np.uint32(32 - CONTEXT_BITS))
-        self.at_two = self.base + (((one ^ self.before) * np.uint32(2246822519)) >> np.uint32(32 - CONTEXT_BITS))
-        first, second = self.after_two.take(self.at_two), self.after_one.take(self.at_one)
+        one = self.last * _MIX_ONE
+        self.at_one = (self.base + (one >> _CONTEXT_SHIFT)).astype(np.int64)
+        self.at_two = (self.base + ((one ^ self.before) * _MIX_TWO >> _CONTEXT_SHIFT)).astype(np.int64)
+        first, second = self.after_two.take(self.at_two, mode="clip"), self.after_one.take(self.at_one, mode="clip")
         self.differ = first != second
-        self.state = self.row + ~self.differ
-        self.two, self.one = self.trust_two.take(self.state), self.trust_one.take(self.state)
-        both = self.two + (self.one * (ONE - self.two) >> 16) * self.differ
-        return first, second, self.two.view(_U), both.view(_U)
+        self.two = np.where(self.differ, self.trust_apart, self.trust_agreed)
+        rest = (self.trust_one.view(np.uint32) * (ONE - self.two).view(np.uint32) >> 16).view(np.int32)
+        both = np.where(self.differ, self.two + rest, self.two)
+        return first, second, self.two.astype(_U), both.astype(_U)
 
     def learn(self, ids: np.ndarray, hit_two: np.ndarray, hit_one: np.ndarray) -> None:
-        self.trust_two[self.state] = self.two + ((hit_two * (FAITH - DOUBT) + DOUBT - self.two) >> 5)
-        open_to_one = self.differ & ~hit_two
-        self.trust_one[self.state] = self.one + ((hit_one * (FAITH - DOUBT) + DOUBT - self.one) >> 5) * open_to_one
-        self.after_one[self.at_one] = self.after_two[self.at_two] = ids
-        self.before, self.last = self.last, ids
+        two = self.two + (np.where(hit_two, _FAITH, _DOUBT) - self.two >> 5)
+        self.trust_apart = np.where(self.differ, two, self.trust_apart)
+        self.trust_agreed = np.where(self.differ, self.trust_agreed, two)
+        one = self.trust_one + (np.where(hit_one, _FAITH, _DOUBT) - self.trust_one >> 5)
+        self.trust_one = np.where(self.differ & ~hit_two, one, self.trust_one)
+        self.after_one[self.at_one] = ids
+        self.after_two[self.at_two] = ids
+        self.before, self.last = self.last, ids.astype(np.uint32)
 
 
 def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,13 +71,18 @@ def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if ids.max() < 1 << 22:  # counting is faster than sorting where ids are as small as those of tokenizers
         count = np.bincount(ids)
         known = np.flatnonzero(count)
-        place, count = (np.cumsum(count > 0) - 1)[ids], count[known]
+        place, count = (np.cumsum(count > 0) - 1).astype(np.uint32)[ids], count[known]
     else:
         known, place, count = np.unique(ids, return_inverse=True, return_counts=True)
     total = _total(len(known))
     share = 1 + (count * (total - len(known)) // count.sum())
     share[np.argmax(share)] += total - share.sum()
-    return known.astype("<u4"), share.astype("<u4"), place.astype(np.uint32)
+    return known.astype("<u4"), share.astype("<u4"), place.astype(np.uint32, copy=False)
+
+
+def _least_kind(count: int) -> type:
+    """The smallest kind of number that tells ``count`` things apart."""
+    return np.uint16 if count <= 1 << 16 else np.uint32
 
 
 def _total(distinct: int) -> int:
@@ -85,46 +99,50 @@ def encode(ids: np.ndarray) -> bytes:
     begin = np.cumsum(share, dtype=np.uint64) - share
     share = share.astype(_U)
     blocks = -(-len(ids) // BLOCK_IDS)
-    padded = np.full(blocks * BLOCK_IDS, places[-1], np.uint32)
+    place_kind = _least_kind(len(known))
+    padded = np.full(blocks * BLOCK_IDS, places[-1], place_kind)
     padded[:len(ids)] = places
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS)[:, :len(ids)].T)
-    model, low, width = _Model(blocks), np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
-    # words of equal place in their blocks lie together, as all blocks advance at about the same pace
-    words = np.zeros((len(steps) * 3 + 8, blocks), "<u2")
-    flat, filled = words.reshape(-1), np.arange(blocks)
+    model, low, width = _Model(blocks, place_kind), np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
+    # 16-bit words in the order in which they are fixed, and the block of each
+    words, owners = [], []
+    owner_kind = _least_kind(blocks)
     for now in steps:
         first, second, high, both = model.expect()
         hit_two = now == first
         hit_one = (now == second) & ~hit_two
         model.learn(now, hit_two, hit_one)
-        unit = width >> _U(16)
+        unit = width >> _WORD
         # every id as if no guess were right, then the few that were guessed
-        rest = unit * (_U(ONE) - both)
-        part = rest >> bits
+        part = unit * (_ONE - both) >> bits
         hits = np.flatnonzero(hit_two | hit_one)
-        own_unit, own_high, own_both, by_two = unit[hits], high[hits], both[hits], hit_two[hits]
-        own_low = low[hits] + own_unit * np.where(by_two, _U(0), own_high)
-        low += unit * both + part * begin.take(now)
-        width = part * share.take(now)
+        own_unit, own_high, own_both, by_two = (x.take(hits, mode="clip") for x in (unit, high, both, hit_two))
+        own_low = low.take(hits, mode="clip") + own_unit * np.where(by_two, _NONE, own_high)
+        place = now.astype(np.int64)
+        low += unit * both
+        low += part * begin.take(place, mode="clip")
+        width = part * share.take(place, mode="clip")
         low[hits] = own_low
         width[hits] = own_unit * np.where(by_two, own_high, own_both - own_high)
         ready = np.flatnonzero(_settled(low, width))
         while len(ready):
-            own_low, own_width = low[ready], width[ready]
-            at = filled[ready]
-            flat[at] = own_low >> _U(48)
-            filled[ready] = at + blocks
-            low[ready] = own_low = own_low << _U(16)
-            own_width <<= _U(16)
+            own_low, own_width = low.take(ready, mode="clip"), width.take(ready, mode="clip") << _WORD
+            words.append((own_low >> _TOP).astype("<u2"))
+            owners.append(ready.astype(owner_kind))
+            own_low <<= _WORD
+            low[ready] = own_low
             more = _settled(own_low, own_width)
             width[ready] = own_width
             ready = ready[more]
     for shift in (48, 32, 16, 0):
-        flat[filled] = (low >> _U(shift)) & _U(0xFFFF)
-        filled += blocks
-    parts = [row[:n].tobytes() for row, n in zip(words[:filled.max() // blocks].T.copy(), (filled // blocks).tolist())]
+        words.append((low >> _U(shift)).astype("<u2"))
+        owners.append(np.arange(blocks, dtype=owner_kind))
+    owner = np.concatenate(owners)
+    body = memoryview(np.concatenate(words)[np.argsort(owner, kind="stable")].tobytes())
+    ends = 2 * np.cumsum(np.bincount(owner))
+    parts = [body[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
     checks = np.array([[len(p), zlib.crc32(p)] for p in parts], "<u4")
-    return _framed(b"".join([np.array([len(ids), len(known)], "<u4").tobytes(), known.tobytes(), share.astype("<u4").tobytes(), checks.tobytes()]), parts)
+    return _framed(b"".join([np.array([len(ids), len(known)], "<u4").tobytes(), known.tobytes(), share.astype("<u4").tobytes(), checks.tobytes()]), [body])
 
 
 def _framed(head: bytes, blocks: list[bytes]) -> bytes:
@@ -133,8 +151,8 @@ def _framed(head: bytes, blocks: list[bytes]) -> bytes:
 
 def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
     """Which blocks' next 16 bits are fixed; a range that is too narrow across a carry is cut short to fix them."""
-    same = (low ^ (low + width)) < _U(1 << 48)
-    narrow = np.flatnonzero((width < _U(1 << 42)) & ~same)
+    same = (low ^ (low + width)) < _FIXED
+    narrow = np.flatnonzero((width < _NARROW) & ~same)
     if len(narrow):
         cut = (~low[narrow] + _U(1)) & _U((1 << 42) - 1)
         width[narrow] = np.where(cut == 0, _U((1 << 42) - 1), cut)
@@ -159,51 +177,55 @@ def decode(frame: bytes) -> np.ndarray:
     bits = _U(_total(distinct).bit_length() - 1)
     begin = np.cumsum(share, dtype=np.uint64) - share
     wide = share.astype(_U)
-    slots = np.repeat(np.arange(distinct, dtype=np.uint32), share)
+    place_kind = _least_kind(distinct)
+    slots = np.repeat(np.arange(distinct, dtype=place_kind), share)
     blocks = -(-total // BLOCK_IDS)
     at = 16 + 8 * distinct
     checks = np.frombuffer(frame, "<u4", 2 * blocks, at).reshape(-1, 2)
-    ends = at + 8 * blocks + np.cumsum(checks[:, 0], dtype=np.int64)
-    words = np.zeros((blocks, int(checks[:, 0].max()) // 2 + 8), "<u2")
+    at += 8 * blocks
+    ends = at + np.cumsum(checks[:, 0], dtype=np.int64)
+    whole = memoryview(frame)
     for i, (end, (size, check)) in enumerate(zip(ends.tolist(), checks.tolist())):
-        part = frame[end - size:end]
+        part = whole[end - size:end]
         if len(part) != size or zlib.crc32(part) != check:
             raise DamagedBlock(f"block {i} of {blocks}")
-        words[i, :size // 2] = np.frombuffer(part, "<u2")
-    steps = np.empty((min(BLOCK_IDS, total), blocks), np.uint32)
-    model, low, width = _Model(blocks), np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
+    words, read = np.frombuffer(frame, "<u2", (int(ends[-1]) - at) // 2, at), (ends - checks[:, 0] - at) // 2
+    steps = np.empty((min(BLOCK_IDS, total), blocks), place_kind)
+    model, low, width = _Model(blocks, place_kind), np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
     code = np.zeros(blocks, _U)
-    for i in range(4):
-        code = (code << _U(16)) | words[:, i]
-    flat, read = words.T.reshape(-1), np.arange(blocks) + 4 * blocks
+    for _ in range(4):
+        code = (code << _WORD) | words[read]
+        read += 1
     last_slot = _U(len(slots) - 1)
     for now in steps:
         first, second, high, both = model.expect()
-        unit = width >> _U(16)
+        unit = width >> _WORD
         ahead = code - low
         to_two, to_both = unit * high, unit * both
         hit_two = ahead < to_two
         hit = ahead < to_both
         # every id as if no guess were right, then the few that were guessed
-        part = unit * (_U(ONE) - both) >> bits
-        place = slots.take(np.minimum((ahead - to_both) // part, last_slot).view(np.int64))
+        part = unit * (_ONE - both) >> bits
+        slots.take(np.minimum((ahead - to_both) // part, last_slot).view(np.int64), out=now, mode="clip")
         hits = np.flatnonzero(hit)
-        by_two, own_two = hit_two[hits], to_two[hits]
-        own_low = low[hits] + np.where(by_two, _U(0), own_two)
-        place[hits] = np.where(by_two, first[hits], second[hits])
-        low += to_both + part * begin.take(place)
-        width = part * wide.take(place)
+        by_two, own_two = hit_two.take(hits, mode="clip"), to_two.take(hits, mode="clip")
+        own_low = low.take(hits, mode="clip") + np.where(by_two, _NONE, own_two)
+        now[hits] = np.where(by_two, first.take(hits, mode="clip"), second.take(hits, mode="clip"))
+        place = now.astype(np.int64)
+        low += to_both
+        low += part * begin.take(place, mode="clip")
+        width = part * wide.take(place, mode="clip")
         low[hits] = own_low
-        width[hits] = np.where(by_two, own_two, to_both[hits] - own_two)
-        now[:] = place
-        model.learn(place, hit_two, hit & ~hit_two)
+        width[hits] = np.where(by_two, own_two, to_both.take(hits, mode="clip") - own_two)
+        model.learn(now, hit_two, hit & ~hit_two)
         ready = np.flatnonzero(_settled(low, width))
         while len(ready):
-            own_low, own_width = low[ready] << _U(16), width[ready] << _U(16)
-            at = read[ready]
-            code[ready] = (code[ready] << _U(16)) | flat[at]
-            read[ready] = at + blocks
+            own_low, own_width = low.take(ready, mode="clip") << _WORD, width.take(ready, mode="clip") << _WORD
+            at = read.take(ready, mode="clip")
+            code[ready] = (code.take(ready, mode="clip") << _WORD) | words.take(at, mode="clip")
+            read[ready] = at + 1
             more = _settled(own_low, own_width)
-            low[ready], width[ready] = own_low, own_width
+            low[ready] = own_low
+            width[ready] = own_width
             ready = ready[more]
     return known[steps.T.reshape(-1)[:total]]

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,21 @@ from tomekit.llm.coder import decode, encode
 from tomekit.llm.tokens import encoder
 
 #: Ids after which a frame is closed; a longer document has a frame of its own.
-FRAME_IDS = 1 << 22
-TEXTS_AT_ONCE = 256
+FRAME_IDS = 1 << 23
+#: Bytes of text that are encoded together: words that come up again among them are looked up once.
+TEXT_BYTES = 1 << 22
 _FRAMES = "part int, frame int, n_ids long, doc_ids array<long>, lengths array<long>, ids binary"
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts whose texts begin within the same ``TEXT_BYTES``."""
+    size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff((np.cumsum(size) - size) // TEXT_BYTES)) + 1
+    bounds = np.unique([0, *cuts, len(batch)]).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        yield batch.slice(start, end - start)
+
+
 def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_col: str = "doc_id",
                      text_col: str = "text") -> None:
     """Write the ids of every text, each with ``end_id`` last, to a new folder ``path`` in ascending order of ids.
@@ -43,8 +54,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2
                                               ["part", "frame", "n_ids", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(at, TEXTS_AT_ONCE)
+            for some in _portions(batch):
                 for doc, ids in zip(some.column(0).to_pylist(), encoder(shared.value).encode(some.column(1).to_pylist())):
                     held.append((doc, ids + end))
                     size += len(ids) // 4 + 1
